@@ -30,7 +30,7 @@ from duelboard.functions.columns import md5_prefix_int, nan_to_null, nearest_ran
 from duelboard.operators.bradley_terry import fit_pair_counts
 from duelboard.operators.elo import elo_ratings
 from duelboard.operators.pairwise import outcome_cells, pair_counts
-from duelboard.session import checkpoint_dir
+from duelboard.session import cut_lineage
 
 DEFAULT_START = 1000.0
 LOW_Q = 0.025
@@ -46,8 +46,7 @@ def index_in_order(df: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]
     numbered as partition offset + position within the partition.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = cut_lineage(df.orderBy(*order))
     located = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()
     )

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duelboard.operators import matches as M
+from duelboard.session import use_utc
 from duelboard.sources.arena import ArenaTables, load_enriched
 
 
 def tables(spark: SparkSession, data_dir: str) -> ArenaTables:
+    """The arena tables of a folder; the session is switched to UTC, which every job assumes."""
+    use_utc(spark)
     return ArenaTables(spark, data_dir)
 
 

@@ -18,6 +18,7 @@ from duelboard.operators import matches as M
 from duelboard.operators import pairwise as P
 from duelboard.operators import preferences as PR
 from duelboard.plans.common import enriched_votes, known_reactions, match_table, tables
+from duelboard.session import cut_lineage
 from duelboard.sources.schemas import FEEDBACK_FLAGS
 
 SEED = 0
@@ -157,7 +158,7 @@ def report(
 def final_report(spark: SparkSession, data_dir: str, replicates: int = LEADERBOARD_REPLICATES) -> DataFrame:
     t = tables(spark, data_dir)
     m = match_table(t)
-    board = bt_leaderboard(m, replicates).checkpoint(eager=True)
+    board = cut_lineage(bt_leaderboard(m, replicates))
     prefs = PR.combined_preferences(
         PR.vote_preferences(enriched_votes(t)), PR.reaction_preferences(known_reactions(t))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,12 @@ RECOMMENDED_CONF = {
 OUTPUT_DIR_CONF = "spark.duelboard.outputDir"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """All times are UTC instants; date parts, months and ISO text are taken in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def apply_recommended_conf(spark: SparkSession) -> None:
     """Set the runtime settings above on an existing session."""
     for key, value in RECOMMENDED_CONF.items():
@@ -40,9 +47,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder shared by the cluster"
+            )
+        # a single-machine session has no shared folder to name; a fresh local one serves
+        configured = tempfile.mkdtemp(prefix="duelboard-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -59,3 +69,13 @@ def output_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path for one run of a job (never reused, never removed)."""
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise a DataFrame as a reliable checkpoint in the shared checkpoint folder.
+
+    Used where a result is read several times (so it is computed once) or where its
+    partition contents must stay fixed between reads.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
