@@ -25,7 +25,9 @@ def vote_dedup(votes: DataFrame) -> DataFrame:
     aggregate runs partially on the map side, so repeated copies and busy pairs collapse
     before the shuffle and no pair's rows are ever sorted in one task.
     """
-    first = F.min(F.struct(*[F.col(c) for c in VOTE_KEEP])).alias("v")
+    # struct fields compare left to right: timestamp first, then id
+    order_first = ["timestamp", "id"] + [c for c in VOTE_KEEP if c not in ("timestamp", "id")]
+    first = F.min(F.struct(*[F.col(c) for c in order_first])).alias("v")
     return (
         votes.groupBy("conversation_pair_id")
         .agg(first)

@@ -176,3 +176,164 @@ def flag_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def combined_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.combined_preferences(vote_flags(spark, data_dir), reaction_flags(spark, data_dir))
 
+
+
+# ---- reference SQL -------------------------------------------------------------------
+# The same results stated in plain SQL over the raw tables (views named arena_votes,
+# arena_reactions, arena_pairs, ...); tests run these in DuckDB and compare.
+
+_PAIR_ATTRIBUTES_SQL = """
+SELECT conversation_pair_id, model_a_name AS pair_model_a, model_b_name AS pair_model_b, categories,
+       model_a_active_params, model_b_active_params,
+       CASE WHEN isnan(total_conv_a_output_tokens) THEN NULL ELSE total_conv_a_output_tokens END AS total_conv_a_output_tokens,
+       CASE WHEN isnan(total_conv_a_kwh) THEN NULL ELSE total_conv_a_kwh END AS total_conv_a_kwh,
+       CASE WHEN isnan(total_conv_b_output_tokens) THEN NULL ELSE total_conv_b_output_tokens END AS total_conv_b_output_tokens,
+       CASE WHEN isnan(total_conv_b_kwh) THEN NULL ELSE total_conv_b_kwh END AS total_conv_b_kwh
+FROM arena_pairs
+"""
+
+_ATTRIBUTE_COLUMNS_SQL = """pa.categories, pa.model_a_active_params, pa.model_b_active_params,
+       pa.total_conv_a_output_tokens, pa.total_conv_a_kwh, pa.total_conv_b_output_tokens, pa.total_conv_b_kwh"""
+
+ENRICHED_VOTES_SQL = f"""
+SELECT v.*, {_ATTRIBUTE_COLUMNS_SQL}
+FROM arena_votes v JOIN ({_PAIR_ATTRIBUTES_SQL}) pa USING (conversation_pair_id)
+"""
+
+FIRST_VOTES_SQL = """
+SELECT conversation_pair_id, id, timestamp, model_a_name, model_b_name, chosen_model_name, both_equal
+FROM (
+  SELECT v.*, row_number() OVER (PARTITION BY conversation_pair_id ORDER BY timestamp, id) AS rn
+  FROM arena_votes v
+  WHERE conversation_pair_id IN (SELECT conversation_pair_id FROM arena_pairs)
+)
+WHERE rn = 1
+"""
+
+SCORED_VOTES_SQL = f"""
+SELECT * FROM (
+  SELECT fv.conversation_pair_id, 'vote' AS source, fv.timestamp AS ts,
+         fv.model_a_name AS model_a, fv.model_b_name AS model_b,
+         CAST(CASE WHEN fv.both_equal THEN 1
+                   WHEN fv.chosen_model_name = fv.model_a_name THEN 2
+                   WHEN fv.chosen_model_name = fv.model_b_name THEN 0 END AS INTEGER) AS score,
+         {_ATTRIBUTE_COLUMNS_SQL}
+  FROM ({FIRST_VOTES_SQL}) fv JOIN ({_PAIR_ATTRIBUTES_SQL}) pa USING (conversation_pair_id)
+  WHERE fv.model_a_name IS NOT NULL AND fv.model_b_name IS NOT NULL
+)
+WHERE score IS NOT NULL
+"""
+
+# one reaction decides by its side and like; two decide by sides, likes and message ranks
+SCORED_REACTIONS_SQL = f"""
+WITH known AS (
+  SELECT DISTINCT ON (id) *
+  FROM arena_reactions
+  WHERE model_pos IS NOT NULL
+    AND conversation_pair_id IN (SELECT conversation_pair_id FROM arena_pairs)
+),
+ordered AS (
+  SELECT conversation_pair_id, msg_rank, model_pos, coalesce(liked, false) AS liked,
+         row_number() OVER (PARTITION BY conversation_pair_id ORDER BY msg_rank, id) AS rn,
+         count(*) OVER (PARTITION BY conversation_pair_id) AS n,
+         min(timestamp) OVER (PARTITION BY conversation_pair_id) AS first_ts
+  FROM known
+),
+firsts AS (
+  SELECT r1.conversation_pair_id, r1.n, r1.first_ts,
+         r1.model_pos AS s1, r1.liked AS l1, r1.msg_rank AS k1,
+         r2.model_pos AS s2, r2.liked AS l2, r2.msg_rank AS k2
+  FROM ordered r1
+  LEFT JOIN ordered r2 ON r2.conversation_pair_id = r1.conversation_pair_id AND r2.rn = 2
+  WHERE r1.rn = 1 AND r1.n <= 2
+),
+scored AS (
+  SELECT conversation_pair_id, first_ts,
+    CAST(CASE
+      WHEN n = 1 THEN (CASE WHEN (s1 = 'a') = l1 THEN (CASE WHEN s1 IN ('a', 'b') THEN 2 END)
+                            ELSE (CASE WHEN s1 IN ('a', 'b') THEN 0 END) END)
+      WHEN l1 AND l2 AND s1 = s2 THEN (CASE s1 WHEN 'a' THEN 2 WHEN 'b' THEN 0 END)
+      WHEN l1 AND l2 AND k1 = k2 THEN 1
+      WHEN l1 AND l2 THEN (CASE s1 WHEN 'a' THEN 2 WHEN 'b' THEN 0 END)
+      WHEN NOT l1 AND NOT l2 AND s1 = s2 THEN (CASE s1 WHEN 'a' THEN 0 WHEN 'b' THEN 2 END)
+      WHEN NOT l1 AND NOT l2 AND k1 = k2 THEN 1
+      WHEN NOT l1 AND NOT l2 THEN (CASE s1 WHEN 'a' THEN 0 WHEN 'b' THEN 2 END)
+      WHEN s1 <> s2 AND l1 THEN (CASE s1 WHEN 'a' THEN 2 WHEN 'b' THEN 0 END)
+      WHEN s1 <> s2 THEN (CASE s2 WHEN 'a' THEN 2 WHEN 'b' THEN 0 END)
+      WHEN l1 AND k1 < k2 THEN (CASE s1 WHEN 'a' THEN 2 WHEN 'b' THEN 0 END)
+      ELSE (CASE s1 WHEN 'a' THEN 0 WHEN 'b' THEN 2 END)
+    END AS INTEGER) AS score
+  FROM firsts
+)
+SELECT s.conversation_pair_id, 'reaction' AS source, s.first_ts AS ts,
+       pa.pair_model_a AS model_a, pa.pair_model_b AS model_b, s.score, {_ATTRIBUTE_COLUMNS_SQL}
+FROM scored s JOIN ({_PAIR_ATTRIBUTES_SQL}) pa USING (conversation_pair_id)
+WHERE s.score IS NOT NULL AND pa.pair_model_a IS NOT NULL AND pa.pair_model_b IS NOT NULL
+"""
+
+MATCH_TABLE_SQL = f"""
+SELECT * FROM ({SCORED_VOTES_SQL})
+UNION ALL
+SELECT * FROM ({SCORED_REACTIONS_SQL})
+"""
+
+_SIDES_SQL = f"""
+WITH m AS ({MATCH_TABLE_SQL})
+SELECT model_a AS model_name, total_conv_a_output_tokens AS output_tokens FROM m
+UNION ALL
+SELECT model_b AS model_name, total_conv_b_output_tokens AS output_tokens FROM m
+"""
+
+ROSTER_SQL = f"""
+SELECT model_name, count(*) AS n_matches FROM ({_SIDES_SQL}) WHERE model_name IS NOT NULL GROUP BY model_name
+"""
+
+MATCH_COUNTS_SQL = f"""
+SELECT model_name, count(*) AS n_match FROM ({_SIDES_SQL}) GROUP BY model_name
+"""
+
+OUTPUT_TOKENS_SQL = f"""
+SELECT model_name, CAST(coalesce(sum(output_tokens), 0) AS DOUBLE) AS total_output_tokens
+FROM ({_SIDES_SQL}) GROUP BY model_name
+"""
+
+PAIR_COUNTS_SQL = f"""
+WITH m AS (SELECT * FROM ({MATCH_TABLE_SQL}) WHERE model_a <> model_b),
+oriented AS (
+  SELECT model_a AS x, model_b AS y, score = 2 AS x_won, score = 0 AS y_won, score = 1 AS drew FROM m
+  UNION ALL
+  SELECT model_b AS x, model_a AS y, score = 0 AS x_won, score = 2 AS y_won, score = 1 AS drew FROM m
+)
+SELECT x AS model_a, y AS model_b,
+       count(*) FILTER (WHERE x_won) AS a_wins,
+       count(*) FILTER (WHERE y_won) AS b_wins,
+       count(*) FILTER (WHERE drew) AS draws,
+       count(*) AS n
+FROM oriented GROUP BY x, y
+"""
+
+_FLAG_NAMES = ("useful", "creative", "complete", "clear_formatting", "incorrect", "superficial",
+               "instructions_not_followed")
+
+
+def _side_flags_sql(side: str) -> str:
+    flags = ", ".join(f"coalesce(conv_{f}_{side}, false) AS {f}" for f in _FLAG_NAMES)
+    return f"SELECT model_{side}_name AS model_name, {flags} FROM votes"
+
+
+VOTE_FLAGS_SQL = f"""
+WITH votes AS (
+  SELECT DISTINCT ON (id) *
+  FROM arena_votes
+  WHERE conversation_pair_id IN (SELECT conversation_pair_id FROM arena_pairs)
+),
+sides AS ({_side_flags_sql("a")} UNION ALL {_side_flags_sql("b")}),
+counts AS (
+  SELECT model_name, {", ".join(f"count(*) FILTER (WHERE {f}) AS {f}" for f in _FLAG_NAMES)}
+  FROM sides WHERE model_name IS NOT NULL GROUP BY model_name
+)
+SELECT *, {" + ".join(_FLAG_NAMES)} AS total_prefs,
+       CAST(useful + creative + complete + clear_formatting AS DOUBLE)
+         / nullif({" + ".join(_FLAG_NAMES)}, 0) AS positive_prefs_ratio
+FROM counts
+"""

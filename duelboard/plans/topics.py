@@ -127,3 +127,82 @@ def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(F.broadcast(labels), "final_topic", "left")
         .select("id", "opening_msg", "topic", "strength", "final_topic", "label")
     )
+
+
+# ---- reference SQL -------------------------------------------------------------------
+# The category-topic results stated in plain SQL over the raw tables; tests run these in
+# DuckDB and compare.
+
+_STOP_WORDS_SQL = "[" + ", ".join(f"'{w}'" for w in TP.DEFAULT_STOP_WORDS) + "]"
+
+DEDUPLICATED_PROMPTS_SQL = """
+SELECT id, conversation_pair_id, opening_msg, lower(opening_msg) AS opening_msg_lower
+FROM (
+  SELECT v.*, row_number() OVER (PARTITION BY opening_msg ORDER BY timestamp, id) AS rn
+  FROM arena_votes v WHERE opening_msg IS NOT NULL
+)
+WHERE rn = 1
+"""
+
+CLEANED_PROMPTS_SQL = f"""
+SELECT id, opening_msg,
+       array_to_string(list_filter(regexp_split_to_array(opening_msg, '[ \\t\\n\\x0B\\f\\r]+'),
+                                   lambda p: p <> '' AND NOT list_contains({_STOP_WORDS_SQL}, p)), ' ') AS cleaned
+FROM ({DEDUPLICATED_PROMPTS_SQL})
+"""
+
+_LABELLED_SQL = f"""
+SELECT p.id, p.opening_msg, p.opening_msg_lower,
+       CAST(CASE WHEN p.id % 10 = 0 THEN -1 WHEN v.position IS NOT NULL THEN v.position - 1 ELSE -1 END AS INTEGER) AS topic
+FROM ({DEDUPLICATED_PROMPTS_SQL}) p
+LEFT JOIN arena_pairs ap USING (conversation_pair_id)
+LEFT JOIN category_vocab v ON v.category = ap.categories[1]
+"""
+
+CATEGORY_TERM_COUNTS_SQL = f"""
+WITH toks AS (
+  SELECT id, topic,
+         list_filter(regexp_extract_all(opening_msg_lower, '[\\p{{L}}\\p{{N}}]{{2,}}'),
+                     lambda t: NOT list_contains({_STOP_WORDS_SQL}, t)) AS toks
+  FROM ({_LABELLED_SQL})
+),
+grams AS (
+  SELECT t.topic, array_to_string(t.toks[g.i : g.i + w.n - 1], ' ') AS term
+  FROM toks t
+  CROSS JOIN (VALUES (1), (2), (3)) w(n)
+  CROSS JOIN LATERAL generate_series(1, len(t.toks) - w.n + 1) g(i)
+),
+counts AS (SELECT topic, term, count(*) AS count FROM grams GROUP BY topic, term)
+SELECT topic, term, count FROM counts
+WHERE term IN (SELECT term FROM counts GROUP BY term HAVING count(*) >= 2)
+"""
+
+_TERM_WEIGHTS_SQL = f"""
+WITH c AS ({CATEGORY_TERM_COUNTS_SQL}),
+per_topic AS (SELECT topic, sum(count) AS topic_total FROM c GROUP BY topic),
+per_term AS (SELECT term, sum(count) AS f FROM c GROUP BY term),
+avg_total AS (SELECT CAST(sum(topic_total) AS DOUBLE) / count(*) AS a FROM per_topic)
+SELECT c.topic, c.term, (CAST(c.count AS DOUBLE) / pt.topic_total) * ln(1 + avg_total.a / pf.f) AS weight
+FROM c JOIN per_topic pt USING (topic) JOIN per_term pf USING (term), avg_total
+"""
+
+CATEGORY_TOP_TERMS_SQL = f"""
+SELECT topic, position, term, weight FROM (
+  SELECT topic, term, weight,
+         CAST(row_number() OVER (PARTITION BY topic ORDER BY weight DESC, term) AS INTEGER) AS position
+  FROM ({_TERM_WEIGHTS_SQL})
+)
+WHERE position <= 10
+"""
+
+CATEGORY_SIZES_SQL = f"""
+WITH sizes AS (
+  SELECT topic, count(*) AS n_prompts FROM ({_LABELLED_SQL})
+  WHERE topic BETWEEN 0 AND 99 GROUP BY topic
+),
+labels AS (
+  SELECT topic, string_agg(term, ', ' ORDER BY position) AS label
+  FROM ({CATEGORY_TOP_TERMS_SQL}) WHERE position <= 9 GROUP BY topic
+)
+SELECT s.topic, s.n_prompts, coalesce(l.label, '') AS label FROM sizes s LEFT JOIN labels l USING (topic)
+"""
