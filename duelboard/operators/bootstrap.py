@@ -191,9 +191,14 @@ def multinomial_bt_bootstrap(
             fit = _fit_cells(a, b, score, counts)
             fit["replicate"] = r
             outs.append(fit)
-        if not outs:
-            return pd.DataFrame({c: [] for c in by + ["replicate", "model_name", "rating"]})
-        out = pd.concat(outs, ignore_index=True)
+        out = pd.concat(outs, ignore_index=True) if outs else pd.DataFrame()
+        if out.empty:
+            # typed empty columns: an untyped empty column would be float and fail the
+            # conversion to a date or string group column
+            empty = {c: pd.Series([], dtype=object) for c in by + ["model_name"]}
+            empty["replicate"] = pd.Series([], dtype="int32")
+            empty["rating"] = pd.Series([], dtype="float64")
+            return pd.DataFrame(empty)[by + ["replicate", "model_name", "rating"]]
         for c, v in zip(by, key):
             out[c] = v
         return out[by + ["replicate", "model_name", "rating"]]
