@@ -337,3 +337,111 @@ SELECT *, {" + ".join(_FLAG_NAMES)} AS total_prefs,
          / nullif({" + ".join(_FLAG_NAMES)}, 0) AS positive_prefs_ratio
 FROM counts
 """
+
+# both orientations of every match: (x, y) with x's outcome, self-matches on the diagonal
+_HEAD_TO_HEAD_RECORDS_SQL = f"""
+WITH m AS ({MATCH_TABLE_SQL})
+SELECT model_a AS x, model_b AS y, score = 2 AS won, score = 0 AS lost, score = 1 AS drew FROM m
+UNION ALL
+SELECT model_b AS x, model_a AS y, score = 0 AS won, score = 2 AS lost, score = 1 AS drew FROM m
+"""
+
+# win ratio to 2 places, half up, in integer arithmetic: (200 w + d) div (2 d) / 100
+HEAD_TO_HEAD_SQL = f"""
+WITH counts AS (
+  SELECT x AS model_a, y AS model_b,
+         count(*) FILTER (WHERE won) AS a_wins,
+         count(*) FILTER (WHERE lost) AS b_wins,
+         count(*) FILTER (WHERE drew) AS draws
+  FROM ({_HEAD_TO_HEAD_RECORDS_SQL}) GROUP BY x, y
+)
+SELECT model_a, model_b, a_wins, b_wins, draws, a_wins + b_wins + draws AS count,
+       CASE WHEN a_wins + b_wins > 0
+            THEN ((200 * a_wins + a_wins + b_wins) // (2 * (a_wins + b_wins))) / 100.0 END AS a_win_ratio
+FROM counts
+"""
+
+WEIGHTED_WIN_RATE_SQL = f"""
+WITH h AS (SELECT * FROM ({HEAD_TO_HEAD_SQL}) WHERE a_win_ratio IS NOT NULL),
+roles AS (
+  SELECT model_a AS model_name, a_win_ratio * count AS weighted, count FROM h
+  UNION ALL
+  SELECT model_b AS model_name, (1 - a_win_ratio) * count AS weighted, count FROM h
+)
+SELECT model_name, sum(weighted) AS final_weighted_sum, sum(count) AS final_total_count,
+       sum(weighted) / sum(count) AS win_rate
+FROM roles GROUP BY model_name
+"""
+
+ENERGY_SQL = f"""
+WITH m AS ({MATCH_TABLE_SQL}),
+sides AS (
+  SELECT model_a AS model_name, total_conv_a_output_tokens AS tokens, total_conv_a_kwh AS kwh FROM m
+  UNION ALL
+  SELECT model_b AS model_name, total_conv_b_output_tokens AS tokens, total_conv_b_kwh AS kwh FROM m
+),
+totals AS (
+  SELECT model_name, CAST(coalesce(sum(tokens), 0) AS DOUBLE) AS total_output_tokens,
+         CAST(coalesce(sum(kwh), 0) AS DOUBLE) AS conso_all_conv, count(*) AS n_match
+  FROM sides WHERE model_name IS NOT NULL GROUP BY model_name
+)
+SELECT model_name, total_output_tokens, conso_all_conv, n_match,
+       conso_all_conv / n_match AS mean_conso_per_match,
+       CASE WHEN total_output_tokens <> 0 THEN conso_all_conv / total_output_tokens END AS mean_conso_per_token
+FROM totals
+WHERE NOT (total_output_tokens = 0 AND conso_all_conv = 0)
+"""
+
+ACTIVE_PARAMS_SQL = f"""
+WITH m AS ({MATCH_TABLE_SQL}),
+records AS (
+  SELECT model_a AS model_name, model_a_active_params AS active_params, ts, conversation_pair_id, source, 0 AS side FROM m
+  UNION ALL
+  SELECT model_b AS model_name, model_b_active_params AS active_params, ts, conversation_pair_id, source, 1 AS side FROM m
+)
+SELECT model_name, active_params FROM (
+  SELECT model_name, active_params,
+         row_number() OVER (PARTITION BY model_name ORDER BY ts, conversation_pair_id, source, side) AS rn
+  FROM records WHERE active_params IS NOT NULL AND model_name IS NOT NULL
+)
+WHERE rn = 1
+"""
+
+_KNOWN_REACTIONS_SQL = """
+SELECT DISTINCT ON (id) *
+FROM arena_reactions
+WHERE conversation_pair_id IN (SELECT conversation_pair_id FROM arena_pairs)
+"""
+
+_REACTION_FLAG_COUNTS = ", ".join(
+    [f"count(*) FILTER (WHERE liked AND {f}) AS {f}" for f in _FLAG_NAMES[:4]]
+    + [f"count(*) FILTER (WHERE disliked AND {f}) AS {f}" for f in _FLAG_NAMES[4:]]
+)
+
+REACTION_FLAGS_SQL = f"""
+WITH counts AS (
+  SELECT refers_to_model AS model_name, {_REACTION_FLAG_COUNTS}
+  FROM ({_KNOWN_REACTIONS_SQL}) WHERE refers_to_model IS NOT NULL GROUP BY refers_to_model
+)
+SELECT *, {" + ".join(_FLAG_NAMES)} AS total_prefs,
+       CAST(useful + creative + complete + clear_formatting AS DOUBLE)
+         / nullif({" + ".join(_FLAG_NAMES)}, 0) AS positive_prefs_ratio
+FROM counts
+"""
+
+_NET_SIGNAL_SQL = " + ".join(
+    f"CAST(coalesce({f}, false) AS INTEGER)" for f in ("liked", "useful", "creative", "clear_formatting")
+) + " - " + " - ".join(
+    f"CAST(coalesce({f}, false) AS INTEGER)" for f in ("disliked", "incorrect", "superficial", "instructions_not_followed")
+)
+
+NET_SCORES_SQL = f"""
+WITH signals AS (
+  SELECT conversation_pair_id, model_a_name, model_b_name, model_pos, {_NET_SIGNAL_SQL} AS s
+  FROM ({_KNOWN_REACTIONS_SQL})
+)
+SELECT conversation_pair_id, model_a_name, model_b_name,
+       CAST(coalesce(sum(s) FILTER (WHERE model_pos = 'a'), 0) AS BIGINT) AS score_a,
+       CAST(coalesce(sum(s) FILTER (WHERE model_pos = 'b'), 0) AS BIGINT) AS score_b
+FROM signals GROUP BY conversation_pair_id, model_a_name, model_b_name
+"""
