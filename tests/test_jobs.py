@@ -105,3 +105,18 @@ def test_outliers_move_to_the_most_similar_topic(spark):
     got = {r.id: r for r in TP.outliers_by_similarity(labelled, weights).collect()}
     assert got[10].new_topic == 0 and got[10].similarity > 0.1
     assert got[20].new_topic == -1 and got[20].similarity == 0.0
+
+
+def test_stream_resumes_after_a_stop(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    t = tables(spark, folder)
+    votes = t.votes()
+    cut = votes.selectExpr("percentile_approx(received_at, 0.5) AS c").first().c
+    source = str(tmp_path / "votes")
+    checkpoint = str(tmp_path / "checkpoint")
+    votes.where(F.col("received_at") < F.lit(cut)).write.parquet(source)
+    elo_stream.run_stream(spark, source, t.pairs(), checkpoint)
+    votes.where(F.col("received_at") >= F.lit(cut)).write.mode("append").parquet(source)
+    resumed = elo_stream.run_stream(spark, source, t.pairs(), checkpoint)
+    batch = elo_stream.batch_reference(votes, t.pairs())
+    assert spark_rows(resumed.select(*batch.columns), 9) == spark_rows(batch, 9)
