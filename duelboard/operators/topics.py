@@ -194,12 +194,27 @@ def seeded_strength(id_col: Column) -> Column:
 
 
 def topic_samples(
-    labelled: DataFrame, strength: Column, k: int = 20, quantile: float = 0.8, min_words: int = 5, seed: int = 20
+    labelled: DataFrame,
+    strength: Column,
+    k: int = 20,
+    quantile: float = 0.8,
+    min_words: int = 5,
+    seed: int = 20,
+    exact_quantile: bool = True,
 ) -> DataFrame:
     """Up to k prompts per non-outlier topic with at least `min_words` words and a strength at
-    or above the global `quantile`, picked in seeded-hash order (ties by id)."""
+    or above the global `quantile`, picked in seeded-hash order (ties by id).
+
+    The exact quantile (linear interpolation) keeps one count per distinct strength value, so
+    it suits strengths with few distinct values; for a continuous strength pass
+    `exact_quantile=False`, which uses a bounded-memory approximate quantile.
+    """
     scored = labelled.withColumn("strength", strength)
-    threshold = scored.agg(F.percentile("strength", quantile).alias("_thr"))
+    if exact_quantile:
+        thr = F.percentile("strength", quantile)
+    else:
+        thr = F.percentile_approx("strength", quantile, 10000).cast("double")
+    threshold = scored.agg(thr.alias("_thr"))
     words = F.size(F.filter(F.split(F.col("opening_msg"), WHITESPACE), lambda p: p != F.lit("")))
     eligible = (
         scored.crossJoin(F.broadcast(threshold))

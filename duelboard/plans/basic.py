@@ -13,7 +13,7 @@ from duelboard.operators import matches as M
 from duelboard.operators import netscores as N
 from duelboard.operators import pairwise as P
 from duelboard.operators import preferences as PR
-from duelboard.plans.common import enriched_votes, known_reactions, match_table, tables
+from duelboard.plans.common import enriched_votes, known_reactions, match_table, shared_match_table, tables
 from duelboard.sources.arena import load_enriched
 
 DEFAULT_CATEGORY = "coding"
@@ -144,7 +144,7 @@ def log_cost(spark: SparkSession, data_dir: str, mean_how: str = "token") -> Dat
 
 def cost_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
-    m = match_table(t)
+    m = shared_match_table(t)
     ratings = P.closed_form_ratings(m).withColumnRenamed("rating", "median")
     cost = C.normalized_log_cost(C.model_energy(m), "token")
     return C.cost_adjusted_rating(ratings, cost, t.catalog())
@@ -154,7 +154,7 @@ def rating_and_cost(
     spark: SparkSession, data_dir: str, license: str | None = None, organization: str | None = None
 ) -> DataFrame:
     t = tables(spark, data_dir)
-    m = match_table(t)
+    m = shared_match_table(t)
     ratings = P.closed_form_ratings(m).withColumnRenamed("rating", "median")
     return C.rating_vs_cost(ratings, C.model_energy(m), t.catalog(), license, organization)
 
@@ -445,3 +445,63 @@ SELECT conversation_pair_id, model_a_name, model_b_name,
        CAST(coalesce(sum(s) FILTER (WHERE model_pos = 'b'), 0) AS BIGINT) AS score_b
 FROM signals GROUP BY conversation_pair_id, model_a_name, model_b_name
 """
+
+NET_WINNERS_SQL = f"""
+SELECT *, CASE WHEN score_a > score_b THEN model_a_name ELSE model_b_name END AS model_name
+FROM ({NET_SCORES_SQL}) WHERE score_a <> score_b
+"""
+
+NET_MATCHES_SQL = f"""
+WITH scores AS ({NET_SCORES_SQL}),
+first_ts AS (
+  SELECT conversation_pair_id, model_a_name, model_b_name, min(timestamp) AS ts
+  FROM ({_KNOWN_REACTIONS_SQL}) GROUP BY conversation_pair_id, model_a_name, model_b_name
+)
+SELECT s.conversation_pair_id, f.ts, s.model_a_name AS model_a, s.model_b_name AS model_b,
+       CAST(CASE WHEN s.score_a > s.score_b THEN 2 WHEN s.score_a = s.score_b THEN 1 ELSE 0 END AS INTEGER) AS score
+FROM scores s JOIN first_ts f
+  ON f.conversation_pair_id = s.conversation_pair_id
+ AND f.model_a_name = s.model_a_name AND f.model_b_name = s.model_b_name
+WHERE s.model_a_name IS NOT NULL AND s.model_b_name IS NOT NULL
+"""
+
+DECISIVE_WIN_RATE_SQL = f"""
+WITH w AS ({NET_WINNERS_SQL}),
+sides AS (SELECT model_a_name AS m FROM w UNION ALL SELECT model_b_name AS m FROM w),
+played AS (SELECT m AS model_name, count(*) AS matches FROM sides WHERE m IS NOT NULL GROUP BY m),
+won AS (SELECT model_name, count(*) AS wins FROM w WHERE model_name IS NOT NULL GROUP BY model_name)
+SELECT p.model_name, p.matches, coalesce(won.wins, 0) AS wins,
+       100.0 * coalesce(won.wins, 0) / p.matches AS winrate
+FROM played p LEFT JOIN won USING (model_name)
+"""
+
+FLAG_RATIOS_SQL = f"""
+SELECT model_name, 'vote' AS source, total_prefs, positive_prefs_ratio FROM ({VOTE_FLAGS_SQL})
+UNION ALL
+SELECT model_name, 'reaction' AS source, total_prefs, positive_prefs_ratio FROM ({REACTION_FLAGS_SQL})
+"""
+
+COMBINED_FLAGS_SQL = f"""
+WITH both_sources AS (
+  SELECT model_name, {", ".join(_FLAG_NAMES)} FROM ({VOTE_FLAGS_SQL})
+  UNION ALL
+  SELECT model_name, {", ".join(_FLAG_NAMES)} FROM ({REACTION_FLAGS_SQL})
+),
+summed AS (
+  SELECT model_name, {", ".join(f"CAST(sum({f}) AS BIGINT) AS {f}" for f in _FLAG_NAMES)}
+  FROM both_sources GROUP BY model_name
+)
+SELECT *, {" + ".join(_FLAG_NAMES)} AS total_prefs,
+       CAST(useful + creative + complete + clear_formatting AS DOUBLE)
+         / nullif({" + ".join(_FLAG_NAMES)}, 0) AS positive_prefs_ratio
+FROM summed
+"""
+
+CATALOGUED_MODELS_SQL = f"""
+SELECT r.model_name, c.name, c.organization, c.license
+FROM ({ROSTER_SQL}) r JOIN model_catalog c ON c.model_name = r.model_name
+"""
+
+CODING_MATCHES_SQL = f"""
+SELECT * FROM ({MATCH_TABLE_SQL}) WHERE list_contains(categories, 'coding')
+"""

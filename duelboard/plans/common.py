@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duelboard.operators import matches as M
-from duelboard.session import use_utc
+from duelboard.session import cut_lineage, use_utc
 from duelboard.sources.arena import ArenaTables, load_enriched
 
 
@@ -24,6 +24,18 @@ def match_table(
     )
 
 
+def shared_match_table(
+    t: ArenaTables, include_votes: bool = True, include_reactions: bool = True
+) -> DataFrame:
+    """The match table computed once and stored as a checkpoint in the shared folder.
+
+    For jobs that read the match table more than once (ratings and energy, bootstrap and
+    head-to-head): the raw logs are scanned and joined once, and every later read is a scan
+    of the far smaller stored table.
+    """
+    return cut_lineage(match_table(t, include_votes, include_reactions))
+
+
 def enriched_votes(t: ArenaTables) -> DataFrame:
     return load_enriched(t.votes(), t.pairs())
 

@@ -17,7 +17,7 @@ from duelboard.operators import cost as C
 from duelboard.operators import matches as M
 from duelboard.operators import pairwise as P
 from duelboard.operators import preferences as PR
-from duelboard.plans.common import enriched_votes, known_reactions, match_table, tables
+from duelboard.plans.common import enriched_votes, known_reactions, match_table, shared_match_table, tables
 from duelboard.session import cut_lineage
 from duelboard.sources.schemas import FEEDBACK_FLAGS
 
@@ -36,7 +36,8 @@ def bt_summary(
 ) -> DataFrame:
     """Bootstrap summary per model (and group) from Bradley-Terry fits of resampled cells."""
     by = list(by)
-    ratings = BS.multinomial_bt_bootstrap(matches, replicates, seed, by)
+    # B x models rows, read by the fill and both interval steps: fitted once, then stored
+    ratings = cut_lineage(BS.multinomial_bt_bootstrap(matches, replicates, seed, by))
     grid = BS.bootstrap_fill(ratings, replicates, by)
     return BS.rank_intervals(grid, by)
 
@@ -44,7 +45,7 @@ def bt_summary(
 def elo_summary(matches: DataFrame, replicates: int, seed: int = SEED) -> DataFrame:
     """Bootstrap summary per model from Elo replays of exact hashed draws."""
     draws = BS.bootstrap_resample(matches, replicates, seed)
-    ratings = BS.bootstrap_elo(draws).select("replicate", "model_name", "rating")
+    ratings = cut_lineage(BS.bootstrap_elo(draws).select("replicate", "model_name", "rating"))
     return BS.rank_intervals(BS.bootstrap_fill(ratings, replicates))
 
 
@@ -62,11 +63,11 @@ def bt_leaderboard(matches: DataFrame, replicates: int = LEADERBOARD_REPLICATES)
 
 
 def leaderboard(spark: SparkSession, data_dir: str, replicates: int = LEADERBOARD_REPLICATES) -> DataFrame:
-    return bt_leaderboard(match_table(tables(spark, data_dir)), replicates)
+    return bt_leaderboard(shared_match_table(tables(spark, data_dir)), replicates)
 
 
 def elo_leaderboard(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES) -> DataFrame:
-    m = match_table(tables(spark, data_dir))
+    m = shared_match_table(tables(spark, data_dir))
     return with_energy(elo_summary(m, replicates), C.model_energy(m))
 
 
@@ -79,7 +80,7 @@ def category_leaderboard(
 ) -> DataFrame:
     """One category's leaderboard; energy from all matches unless `energy_from_category`."""
     t = tables(spark, data_dir)
-    m = match_table(t)
+    m = shared_match_table(t)
     cm = M.category_matches(m, t.vocab(), category)
     energy = C.model_energy(cm if energy_from_category else m)
     return with_energy(bt_summary(cm, replicates), energy)
@@ -122,7 +123,7 @@ def category_leaderboards_with_energy(
 ) -> DataFrame:
     """Every qualifying category's leaderboard, energy figures from all matches."""
     t = tables(spark, data_dir)
-    m = match_table(t)
+    m = shared_match_table(t)
     tagged = matches_by_category(m, t.vocab(), min_matches)
     summary = bt_summary(tagged, replicates, by=["category"])
     return with_energy(summary, C.model_energy(m), by=["category"])
@@ -157,7 +158,7 @@ def report(
 
 def final_report(spark: SparkSession, data_dir: str, replicates: int = LEADERBOARD_REPLICATES) -> DataFrame:
     t = tables(spark, data_dir)
-    m = match_table(t)
+    m = shared_match_table(t)
     board = cut_lineage(bt_leaderboard(m, replicates))
     prefs = PR.combined_preferences(
         PR.vote_preferences(enriched_votes(t)), PR.reaction_preferences(known_reactions(t))
@@ -174,9 +175,9 @@ def method_comparison(
     """Median bootstrap ratings per model for each method and feedback source, side by side."""
     t = tables(spark, data_dir)
     sources = {
-        "votes": match_table(t, include_reactions=False),
-        "reactions": match_table(t, include_votes=False),
-        "both": match_table(t),
+        "votes": shared_match_table(t, include_reactions=False),
+        "reactions": shared_match_table(t, include_votes=False),
+        "both": shared_match_table(t),
     }
     parts = []
     for name, m in sources.items():

@@ -12,7 +12,7 @@ from duelboard.operators import bradley_terry as BT
 from duelboard.operators import elo as E
 from duelboard.operators import netscores as N
 from duelboard.operators import pairwise as P
-from duelboard.plans.common import known_reactions, match_table, tables
+from duelboard.plans.common import known_reactions, match_table, shared_match_table, tables
 from duelboard.session import fresh_dir
 from duelboard.sources import schemas
 
@@ -50,7 +50,7 @@ def elo_incremental(
     Each state version is written to its own folder under the job's output root; the
     returned table is the updated state as stored.
     """
-    m = match_table(tables(spark, data_dir))
+    m = shared_match_table(tables(spark, data_dir))
     cut_lit = F.lit(cut).cast("timestamp")
     root = fresh_dir(spark, "elo-state")
     saved = write_ratings(E.elo_ratings(m.where(F.col("ts") < cut_lit)), f"{root}/v0")

@@ -104,7 +104,7 @@ def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     terms.write.parquet(f"{root}/topic_terms")
     sizes = TP.topic_sizes(labelled, terms)
     sizes.write.parquet(f"{root}/topic_sizes")
-    TP.topic_samples(labelled, F.col("strength")).write.parquet(f"{root}/topic_samples")
+    TP.topic_samples(labelled, F.col("strength"), exact_quantile=False).write.parquet(f"{root}/topic_samples")
     TP.topic_hierarchy(weights).write.parquet(f"{root}/topic_hierarchy")
     by_sim = TP.outliers_by_similarity(labelled, weights).select("id", F.col("new_topic").alias("_sim_topic"))
     still_out = labelled.join(by_sim.where(F.col("_sim_topic") == -1), "id", "left_semi")
@@ -206,3 +206,22 @@ labels AS (
 )
 SELECT s.topic, s.n_prompts, coalesce(l.label, '') AS label FROM sizes s LEFT JOIN labels l USING (topic)
 """
+
+# h(x): the integer of the first 8 hex digits of md5(x)
+_STRENGTH_SQL = "(CAST('0x' || substr(md5('s:' || CAST(id AS VARCHAR)), 1, 8) AS BIGINT) % 1000) / 1000.0"
+_SAMPLE_KEY_SQL = "CAST('0x' || substr(md5('20:' || CAST(id AS VARCHAR)), 1, 8) AS BIGINT)"
+
+CATEGORY_SAMPLES_SQL = f"""
+WITH scored AS (SELECT *, {_STRENGTH_SQL} AS strength FROM ({_LABELLED_SQL})),
+threshold AS (SELECT quantile_cont(strength, 0.8) AS thr FROM scored),
+eligible AS (
+  SELECT s.topic, s.id, s.opening_msg, s.strength, {_SAMPLE_KEY_SQL} AS sample_key
+  FROM scored s, threshold
+  WHERE s.topic <> -1 AND s.strength >= threshold.thr
+    AND len(list_filter(regexp_split_to_array(s.opening_msg, '[ \\t\\n\\x0B\\f\\r]+'), lambda p: p <> '')) >= 5
+)
+SELECT topic, id, opening_msg, strength FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic ORDER BY sample_key, id) AS rn FROM eligible
+)
+WHERE rn <= 20
+"""
