@@ -505,3 +505,58 @@ FROM ({ROSTER_SQL}) r JOIN model_catalog c ON c.model_name = r.model_name
 CODING_MATCHES_SQL = f"""
 SELECT * FROM ({MATCH_TABLE_SQL}) WHERE list_contains(categories, 'coding')
 """
+
+FUNNEL_SQL = f"""
+SELECT 'vote' AS source, rows_read, pairs_seen, matches_kept, pairs_seen - matches_kept AS pairs_dropped FROM (
+  SELECT (SELECT count(*) FROM arena_votes) AS rows_read,
+         (SELECT count(DISTINCT conversation_pair_id) FROM arena_votes
+           WHERE conversation_pair_id IN (SELECT conversation_pair_id FROM arena_pairs)) AS pairs_seen,
+         (SELECT count(*) FROM ({SCORED_VOTES_SQL})) AS matches_kept
+)
+UNION ALL
+SELECT 'reaction' AS source, rows_read, pairs_seen, matches_kept, pairs_seen - matches_kept AS pairs_dropped FROM (
+  SELECT (SELECT count(*) FROM arena_reactions) AS rows_read,
+         (SELECT count(DISTINCT conversation_pair_id) FROM arena_reactions
+           WHERE conversation_pair_id IN (SELECT conversation_pair_id FROM arena_pairs)) AS pairs_seen,
+         (SELECT count(*) FROM ({SCORED_REACTIONS_SQL})) AS matches_kept
+)
+"""
+
+LOG_COST_SQL = f"""
+WITH x AS (SELECT model_name, log10(mean_conso_per_token) AS x FROM ({ENERGY_SQL}) WHERE mean_conso_per_token > 0)
+SELECT model_name, x - (SELECT median(x) FROM x) AS cost FROM x
+"""
+
+# stand-in ratings: 1000 + 400 log10((wins + draws / 2 + 1) / (losses + draws / 2 + 1)), self-matches left out
+CLOSED_FORM_RATINGS_SQL = f"""
+WITH m AS (SELECT * FROM ({MATCH_TABLE_SQL}) WHERE model_a <> model_b),
+records AS (
+  SELECT model_a AS model_name, score = 2 AS won, score = 0 AS lost, score = 1 AS drew FROM m
+  UNION ALL
+  SELECT model_b AS model_name, score = 0 AS won, score = 2 AS lost, score = 1 AS drew FROM m
+)
+SELECT model_name,
+       1000 + 400 * log10((count_if(won) + count_if(drew) / 2.0 + 1) / (count_if(lost) + count_if(drew) / 2.0 + 1)) AS rating
+FROM records GROUP BY model_name
+"""
+
+PAIR_WIN_PROBABILITY_SQL = f"""
+WITH r AS ({CLOSED_FORM_RATINGS_SQL})
+SELECT a.model_name AS model_a, b.model_name AS model_b, a.rating AS rating_a, b.rating AS rating_b,
+       1 / (1 + power(10, (b.rating - a.rating) / 400)) AS win_probability
+FROM r a JOIN r b ON a.model_name <> b.model_name
+"""
+
+MEAN_WIN_PROBABILITY_SQL = f"""
+SELECT model_a AS model_name, any_value(rating_a) AS median, avg(win_probability) AS mean_win_prob
+FROM ({PAIR_WIN_PROBABILITY_SQL}) GROUP BY model_a
+"""
+
+COST_ADJUSTED_SQL = f"""
+SELECT r.model_name, w.weight, r.rating AS median, c.cost, r.rating - w.weight * 366 * c.cost AS adjusted_rating,
+       cat.name, cat.organization, cat.license
+FROM ({CLOSED_FORM_RATINGS_SQL}) r
+JOIN ({LOG_COST_SQL}) c USING (model_name)
+JOIN model_catalog cat USING (model_name)
+CROSS JOIN (SELECT CAST(unnest([0.0, 0.25, 0.5, 0.75, 1.0]) AS DOUBLE) AS weight) w
+"""

@@ -12,6 +12,7 @@ from duelboard.operators import bradley_terry as BT
 from duelboard.operators import elo as E
 from duelboard.operators import netscores as N
 from duelboard.operators import pairwise as P
+from duelboard.plans import basic
 from duelboard.plans.common import known_reactions, match_table, shared_match_table, tables
 from duelboard.session import fresh_dir
 from duelboard.sources import schemas
@@ -105,3 +106,22 @@ def ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return BS.rank_intervals(filled_grid(spark, data_dir))
+
+
+# ---- reference SQL -------------------------------------------------------------------
+# The seeded bootstrap draws (B = 20, seed 0) stated in plain SQL; tests run it in DuckDB.
+
+RESAMPLE_SQL = f"""
+WITH m AS (
+  SELECT *, row_number() OVER (ORDER BY ts, conversation_pair_id, source) - 1 AS idx
+  FROM ({basic.MATCH_TABLE_SQL})
+),
+total AS (SELECT count(*) AS n FROM m),
+draws AS (
+  SELECT CAST(r.r AS INTEGER) AS replicate, CAST(k.k AS BIGINT) AS draw,
+         CAST('0x' || substr(md5('0:' || r.r || ':' || k.k), 1, 8) AS BIGINT) % total.n AS idx
+  FROM generate_series(1, 20) r(r) CROSS JOIN total CROSS JOIN LATERAL generate_series(0, total.n - 1) k(k)
+)
+SELECT d.replicate, d.draw, m.conversation_pair_id, m.source, m.model_a, m.model_b, m.score
+FROM draws d JOIN m USING (idx)
+"""
