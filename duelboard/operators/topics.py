@@ -126,12 +126,13 @@ def ngram_counts(labelled: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_W
 
 def term_weights(counts: DataFrame) -> DataFrame:
     """Class-based TF-IDF weight of every (topic, term); also returns idf = ln(1 + A / f)."""
+    # per-topic totals have one row per topic: broadcast; the per-term total is a window over
+    # the term, so the (topic, term) counts are shuffled once by term and never joined back
     per_topic = counts.groupBy("topic").agg(F.sum("count").alias("_topic_total"))
-    per_term = counts.groupBy("term").agg(F.sum("count").alias("_f"))
     avg = per_topic.agg((F.sum("_topic_total") / F.count(F.lit(1))).alias("_A"))
+    with_f = counts.withColumn("_f", F.sum("count").over(Window.partitionBy("term")))
     return (
-        counts.join(per_topic, "topic")
-        .join(per_term, "term")
+        with_f.join(F.broadcast(per_topic), "topic")
         .crossJoin(F.broadcast(avg))
         .select(
             "topic",

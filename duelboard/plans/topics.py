@@ -52,8 +52,10 @@ def category_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_outliers_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlier reassignment; the term weights feed three branches (idf, topic vectors and
+    their norms), so they are computed once and stored."""
     labelled = _category_labelled(spark, data_dir)
-    return TP.outliers_by_similarity(labelled, TP.term_weights(TP.ngram_counts(labelled)))
+    return TP.outliers_by_similarity(labelled, cut_lineage(TP.term_weights(TP.ngram_counts(labelled))))
 
 
 # ---- clustered topics ------------------------------------------------------------------
@@ -159,20 +161,21 @@ LEFT JOIN arena_pairs ap USING (conversation_pair_id)
 LEFT JOIN category_vocab v ON v.category = ap.categories[1]
 """
 
-CATEGORY_TERM_COUNTS_SQL = f"""
+_PROMPT_GRAMS_SQL = f"""
 WITH toks AS (
   SELECT id, topic,
          list_filter(regexp_extract_all(opening_msg_lower, '[\\p{{L}}\\p{{N}}]{{2,}}'),
                      lambda t: NOT list_contains({_STOP_WORDS_SQL}, t)) AS toks
   FROM ({_LABELLED_SQL})
-),
-grams AS (
-  SELECT t.topic, array_to_string(t.toks[g.i : g.i + w.n - 1], ' ') AS term
-  FROM toks t
-  CROSS JOIN (VALUES (1), (2), (3)) w(n)
-  CROSS JOIN LATERAL generate_series(1, len(t.toks) - w.n + 1) g(i)
-),
-counts AS (SELECT topic, term, count(*) AS count FROM grams GROUP BY topic, term)
+)
+SELECT t.id, t.topic, array_to_string(t.toks[g.i : g.i + w.n - 1], ' ') AS term
+FROM toks t
+CROSS JOIN (VALUES (1), (2), (3)) w(n)
+CROSS JOIN LATERAL generate_series(1, len(t.toks) - w.n + 1) g(i)
+"""
+
+CATEGORY_TERM_COUNTS_SQL = f"""
+WITH counts AS (SELECT topic, term, count(*) AS count FROM ({_PROMPT_GRAMS_SQL}) GROUP BY topic, term)
 SELECT topic, term, count FROM counts
 WHERE term IN (SELECT term FROM counts GROUP BY term HAVING count(*) >= 2)
 """
@@ -225,3 +228,40 @@ SELECT topic, id, opening_msg, strength FROM (
 )
 WHERE rn <= 20
 """
+
+# cosine between each outlier prompt's term vector and each topic's term-weight vector
+CATEGORY_OUTLIERS_SQL = f"""
+WITH c AS ({CATEGORY_TERM_COUNTS_SQL}),
+per_topic AS (SELECT topic, sum(count) AS topic_total FROM c GROUP BY topic),
+avg_total AS (SELECT CAST(sum(topic_total) AS DOUBLE) / count(*) AS a FROM per_topic),
+idf AS (SELECT term, ln(1 + avg_total.a / sum(count)) AS idf FROM c, avg_total GROUP BY term, avg_total.a),
+topic_vec AS (
+  SELECT c.topic, c.term, (CAST(c.count AS DOUBLE) / pt.topic_total) * idf.idf AS weight
+  FROM c JOIN per_topic pt USING (topic) JOIN idf USING (term) WHERE c.topic >= 0
+),
+topic_norm AS (SELECT topic, sqrt(sum(weight * weight)) AS n FROM topic_vec GROUP BY topic),
+outliers AS (SELECT id FROM ({_LABELLED_SQL}) WHERE topic = -1),
+occ AS (
+  SELECT g.id, g.term, count(*) AS occ
+  FROM ({_PROMPT_GRAMS_SQL}) g JOIN idf USING (term) WHERE g.topic = -1 GROUP BY g.id, g.term
+),
+doc_vec AS (
+  SELECT o.id, o.term, CAST(o.occ AS DOUBLE) / sum(o.occ) OVER (PARTITION BY o.id) * idf.idf AS v
+  FROM occ o JOIN idf USING (term)
+),
+doc_norm AS (SELECT id, sqrt(sum(v * v)) AS n FROM doc_vec GROUP BY id),
+cosines AS (
+  SELECT d.id, t.topic, sum(d.v * t.weight) / (any_value(dn.n) * any_value(tn.n)) AS cosine
+  FROM doc_vec d JOIN topic_vec t USING (term) JOIN doc_norm dn USING (id) JOIN topic_norm tn USING (topic)
+  GROUP BY d.id, t.topic
+),
+best AS (
+  SELECT id, topic, cosine FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY cosine DESC, topic) AS rn FROM cosines
+  ) WHERE rn = 1
+)
+SELECT o.id,
+       CAST(CASE WHEN coalesce(b.cosine, 0.0) >= 0.1 THEN b.topic ELSE -1 END AS INTEGER) AS new_topic,
+       coalesce(b.cosine, 0.0) AS similarity
+FROM outliers o LEFT JOIN best b USING (id)
+"""

@@ -47,7 +47,7 @@ def on_time(votes: DataFrame) -> DataFrame:
     return votes.where(F.col("received_at") <= F.col("timestamp") + F.expr(LATENESS))
 
 
-def batch_reference(votes: DataFrame, pairs: DataFrame) -> DataFrame:
+def batch_ratings(votes: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ratings the stream converges to: on-time votes, first vote per pair, Elo in order."""
     matches = M.vote_matches(M.vote_dedup(on_time(votes)), pairs)
     return E.elo_ratings(matches, order=["ts", "conversation_pair_id"])

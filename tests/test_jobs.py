@@ -50,7 +50,7 @@ def test_stream_equals_batch(spark):
     folder = data_dir("sf0.001")
     t = tables(spark, folder)
     streamed = elo_stream.elo_stream(spark, folder)
-    batch = elo_stream.batch_reference(t.votes(), t.pairs())
+    batch = elo_stream.batch_ratings(t.votes(), t.pairs())
     assert spark_rows(streamed.select(*batch.columns), 9) == spark_rows(batch, 9)
 
 
@@ -118,5 +118,5 @@ def test_stream_resumes_after_a_stop(spark, tmp_path):
     elo_stream.run_stream(spark, source, t.pairs(), checkpoint)
     votes.where(F.col("received_at") >= F.lit(cut)).write.mode("append").parquet(source)
     resumed = elo_stream.run_stream(spark, source, t.pairs(), checkpoint)
-    batch = elo_stream.batch_reference(votes, t.pairs())
+    batch = elo_stream.batch_ratings(votes, t.pairs())
     assert spark_rows(resumed.select(*batch.columns), 9) == spark_rows(batch, 9)
