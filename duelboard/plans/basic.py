@@ -560,3 +560,13 @@ JOIN ({LOG_COST_SQL}) c USING (model_name)
 JOIN model_catalog cat USING (model_name)
 CROSS JOIN (SELECT CAST(unnest([0.0, 0.25, 0.5, 0.75, 1.0]) AS DOUBLE) AS weight) w
 """
+
+REACTION_SESSIONS_SQL = f"""
+SELECT k.conversation_pair_id, p.model_a_name AS model_a, p.model_b_name AS model_b,
+       min(k.timestamp) AS first_ts, count(*) AS n_reactions,
+       list({{'id': k.id, 'msg_rank': k.msg_rank, 'model_pos': k.model_pos, 'liked': k.liked}}
+            ORDER BY k.msg_rank, k.id) AS reactions
+FROM ({_KNOWN_REACTIONS_SQL}) k JOIN arena_pairs p USING (conversation_pair_id)
+WHERE k.model_pos IS NOT NULL
+GROUP BY k.conversation_pair_id, p.model_a_name, p.model_b_name
+"""

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duelboard.operators import matches as M
+from duelboard.plans import basic
 from duelboard.plans.common import tables
 from duelboard.session import fresh_dir
 from duelboard.sources import schemas
@@ -163,3 +164,14 @@ def match_table_upsert(spark: SparkSession, data_dir: str, cut: dt.datetime = UP
     return store.upsert(
         votes.where(F.col("received_at") >= cut_lit), reactions.where(F.col("received_at") >= cut_lit), pairs
     )
+
+
+# ---- reference SQL -------------------------------------------------------------------
+# The stored table's rows stated in plain SQL over the raw tables; tests run it in DuckDB.
+
+STORED_MATCHES_SQL = f"""
+SELECT conversation_pair_id, source, ts, CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month,
+       model_a, model_b, score, categories, model_a_active_params, model_b_active_params,
+       total_conv_a_output_tokens, total_conv_a_kwh, total_conv_b_output_tokens, total_conv_b_kwh
+FROM ({basic.MATCH_TABLE_SQL})
+"""

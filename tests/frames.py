@@ -43,8 +43,13 @@ def spark_rows(df, digits: int = 9):
     return _rows([r.asDict(recursive=False) for r in df.collect()], df.columns, digits)
 
 
-def pandas_rows(pdf: pd.DataFrame, columns, digits: int = 9):
+def pandas_rows(pdf: pd.DataFrame, columns, digits: int = 9, date_columns=()):
     records = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
+    for rec in records:
+        # pandas holds SQL dates as timestamps at midnight
+        for c in date_columns:
+            if isinstance(rec[c], (pd.Timestamp, dt.datetime)):
+                rec[c] = rec[c].date()
     return _rows(records, columns, digits)
 
 
@@ -52,7 +57,8 @@ def assert_same_rows(df, expected: pd.DataFrame, digits: int = 9) -> None:
     """The Spark result and `expected` hold the same rows (column names and values)."""
     assert list(df.columns) == list(expected.columns), (df.columns, list(expected.columns))
     got = spark_rows(df, digits)
-    want = pandas_rows(expected, df.columns, digits)
+    dates = [f.name for f in df.schema.fields if f.dataType.typeName() == "date"]
+    want = pandas_rows(expected, df.columns, digits, dates)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
