@@ -120,3 +120,63 @@ def test_stream_resumes_after_a_stop(spark, tmp_path):
     resumed = elo_stream.run_stream(spark, source, t.pairs(), checkpoint)
     batch = elo_stream.batch_ratings(votes, t.pairs())
     assert spark_rows(resumed.select(*batch.columns), 9) == spark_rows(batch, 9)
+
+
+def test_reapplied_increment_changes_nothing(spark, tmp_path):
+    folder = data_dir("odd")
+    t = tables(spark, folder)
+    cut = F.lit(match_table.UPSERT_CUT).cast("timestamp")
+    votes, reactions, pairs = t.votes(), t.reactions(), t.pairs()
+    store = match_table.MatchTableStore(spark, str(tmp_path / "store"))
+    store.build(votes.where(F.col("received_at") < cut), reactions.where(F.col("received_at") < cut), pairs)
+    new_votes, new_reactions = votes.where(F.col("received_at") >= cut), reactions.where(F.col("received_at") >= cut)
+    once = spark_rows(store.upsert(new_votes, new_reactions, pairs))
+    twice = spark_rows(store.upsert(new_votes, new_reactions, pairs))
+    assert once == twice
+    rebuilt = match_table.with_month(full_match_table(t))
+    assert spark_rows(store.matches().select(*rebuilt.columns)) == spark_rows(rebuilt)
+
+
+def test_unknown_category_is_rejected(spark):
+    from duelboard.plans import basic
+
+    with pytest.raises(ValueError):
+        basic.coding_matches(spark, data_dir("sf0.001"), category="no such label")
+
+
+def test_missing_or_retyped_column_fails_the_read(spark, tmp_path):
+    from duelboard.sources.arena import ArenaTables, SchemaMismatch
+
+    folder = tmp_path / "broken"
+    votes = spark.read.parquet(f"{data_dir('sf0.001')}/arena_votes.parquet")
+    votes.drop("chosen_model_name").write.parquet(str(folder / "arena_votes.parquet"))
+    votes.withColumn("id", F.col("id").cast("string")).write.parquet(str(folder / "arena_reactions.parquet"))
+    with pytest.raises(SchemaMismatch, match="chosen_model_name"):
+        ArenaTables(spark, str(folder)).votes()
+    with pytest.raises(SchemaMismatch):
+        ArenaTables(spark, str(folder)).reactions()
+
+
+def test_failed_merge_leaves_the_previous_version(spark, tmp_path):
+    from pyspark.sql.types import LongType
+
+    folder = data_dir("sf0.001")
+    t = tables(spark, folder)
+    cut = F.lit(match_table.UPSERT_CUT).cast("timestamp")
+    votes, reactions, pairs = t.votes(), t.reactions(), t.pairs()
+    store = match_table.MatchTableStore(spark, str(tmp_path / "store"))
+    store.build(votes.where(F.col("received_at") < cut), reactions.where(F.col("received_at") < cut), pairs)
+    before = spark_rows(store.matches())
+    version = store.current_version()
+
+    def fail(x):
+        raise RuntimeError("simulated executor failure")  # made up for the test
+
+    broken = votes.where(F.col("received_at") >= cut).withColumn("id", F.udf(fail, LongType())("id"))
+    with pytest.raises(Exception):
+        store.upsert(broken, reactions.where(F.col("received_at") >= cut), pairs)
+    assert store.current_version() == version
+    assert spark_rows(store.matches()) == before
+    store.upsert(votes.where(F.col("received_at") >= cut), reactions.where(F.col("received_at") >= cut), pairs)
+    rebuilt = match_table.with_month(full_match_table(t))
+    assert spark_rows(store.matches().select(*rebuilt.columns)) == spark_rows(rebuilt)
