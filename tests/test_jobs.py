@@ -5,6 +5,7 @@ direct computations."""
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -180,3 +181,32 @@ def test_failed_merge_leaves_the_previous_version(spark, tmp_path):
     store.upsert(votes.where(F.col("received_at") >= cut), reactions.where(F.col("received_at") >= cut), pairs)
     rebuilt = match_table.with_month(full_match_table(t))
     assert spark_rows(store.matches().select(*rebuilt.columns)) == spark_rows(rebuilt)
+
+
+def test_planted_topics_are_recovered(spark):
+    # made-up prompts from three separate vocabularies, 60 each
+    rng = random.Random(2)
+    vocab = {
+        0: ["sql", "join", "index", "query", "table", "schema", "postgres", "column"],
+        1: ["poem", "rhyme", "verse", "sonnet", "stanza", "metaphor", "haiku", "ode"],
+        2: ["recipe", "oven", "flour", "butter", "bake", "dough", "sugar", "yeast"],
+    }
+    rows, truth = [], {}
+    for topic, words in vocab.items():
+        for i in range(60):
+            pid = topic * 1000 + i
+            text = " ".join(rng.choice(words) for _ in range(8))
+            rows.append((pid, text, text))
+            truth[pid] = topic
+    prompts = spark.createDataFrame(rows, "id long, opening_msg string, opening_msg_lower string")
+    reduced = TP.vector_reduction(TP.prompt_vectors(prompts, num_features=256), k=3)
+    assigned = {r.id: r for r in TP.topic_assignment(reduced, k=3, min_size=50).collect()}
+    clusters = defaultdict(set)
+    for pid, row in assigned.items():
+        clusters[row.topic].add(truth[pid])
+        assert 0.0 < row.strength <= 1.0
+    kept = {t: s for t, s in clusters.items() if t != -1}
+    assert len(kept) == 3
+    assert all(len(s) == 1 for s in kept.values())
+    outliers = sum(1 for r in assigned.values() if r.topic == -1)
+    assert outliers <= 10
