@@ -570,3 +570,11 @@ FROM ({_KNOWN_REACTIONS_SQL}) k JOIN arena_pairs p USING (conversation_pair_id)
 WHERE k.model_pos IS NOT NULL
 GROUP BY k.conversation_pair_id, p.model_a_name, p.model_b_name
 """
+
+RATING_AND_COST_SQL = f"""
+SELECT r.model_name, r.rating AS median, e.conso_all_conv, e.mean_conso_per_match, e.mean_conso_per_token,
+       c.organization, c.license
+FROM ({CLOSED_FORM_RATINGS_SQL}) r
+JOIN ({ENERGY_SQL}) e USING (model_name)
+JOIN model_catalog c USING (model_name)
+"""
