@@ -182,7 +182,7 @@ def combined_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 # The same results stated in plain SQL over the raw tables (views named arena_votes,
 # arena_reactions, arena_pairs, ...); tests run these in DuckDB and compare.
 
-_PAIR_ATTRIBUTES_SQL = """
+PAIR_ATTRIBUTES_SQL = """
 SELECT conversation_pair_id, model_a_name AS pair_model_a, model_b_name AS pair_model_b, categories,
        model_a_active_params, model_b_active_params,
        CASE WHEN isnan(total_conv_a_output_tokens) THEN NULL ELSE total_conv_a_output_tokens END AS total_conv_a_output_tokens,
@@ -197,7 +197,7 @@ _ATTRIBUTE_COLUMNS_SQL = """pa.categories, pa.model_a_active_params, pa.model_b_
 
 ENRICHED_VOTES_SQL = f"""
 SELECT v.*, {_ATTRIBUTE_COLUMNS_SQL}
-FROM arena_votes v JOIN ({_PAIR_ATTRIBUTES_SQL}) pa USING (conversation_pair_id)
+FROM arena_votes v JOIN ({PAIR_ATTRIBUTES_SQL}) pa USING (conversation_pair_id)
 """
 
 FIRST_VOTES_SQL = """
@@ -218,7 +218,7 @@ SELECT * FROM (
                    WHEN fv.chosen_model_name = fv.model_a_name THEN 2
                    WHEN fv.chosen_model_name = fv.model_b_name THEN 0 END AS INTEGER) AS score,
          {_ATTRIBUTE_COLUMNS_SQL}
-  FROM ({FIRST_VOTES_SQL}) fv JOIN ({_PAIR_ATTRIBUTES_SQL}) pa USING (conversation_pair_id)
+  FROM ({FIRST_VOTES_SQL}) fv JOIN ({PAIR_ATTRIBUTES_SQL}) pa USING (conversation_pair_id)
   WHERE fv.model_a_name IS NOT NULL AND fv.model_b_name IS NOT NULL
 )
 WHERE score IS NOT NULL
@@ -267,7 +267,7 @@ scored AS (
 )
 SELECT s.conversation_pair_id, 'reaction' AS source, s.first_ts AS ts,
        pa.pair_model_a AS model_a, pa.pair_model_b AS model_b, s.score, {_ATTRIBUTE_COLUMNS_SQL}
-FROM scored s JOIN ({_PAIR_ATTRIBUTES_SQL}) pa USING (conversation_pair_id)
+FROM scored s JOIN ({PAIR_ATTRIBUTES_SQL}) pa USING (conversation_pair_id)
 WHERE s.score IS NOT NULL AND pa.pair_model_a IS NOT NULL AND pa.pair_model_b IS NOT NULL
 """
 

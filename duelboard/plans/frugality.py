@@ -9,6 +9,7 @@ from duelboard.operators import cost as C
 from duelboard.operators import elo as E
 from duelboard.operators import netscores as N
 from duelboard.operators.matches import known_reactions
+from duelboard.plans import basic
 from duelboard.plans.common import tables
 from duelboard.sources.arena import load_enriched
 
@@ -58,3 +59,29 @@ def energy_rating_study(spark: SparkSession, data_dir: str, permutations: int =
             "license",
         )
     )
+
+
+# ---- reference SQL -------------------------------------------------------------------
+# The study's energy figures stated in plain SQL over the raw tables; tests run it in DuckDB.
+
+REACTION_ENERGY_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (x.id) x.model_a_name, x.model_b_name, pa.*
+  FROM arena_reactions x JOIN ({basic.PAIR_ATTRIBUTES_SQL}) pa USING (conversation_pair_id)
+),
+sides AS (
+  SELECT model_a_name AS model_name, total_conv_a_output_tokens AS tokens, total_conv_a_kwh AS kwh FROM r
+  UNION ALL
+  SELECT model_b_name AS model_name, total_conv_b_output_tokens AS tokens, total_conv_b_kwh AS kwh FROM r
+),
+totals AS (
+  SELECT model_name, CAST(coalesce(sum(tokens), 0) AS DOUBLE) AS total_output_tokens,
+         CAST(coalesce(sum(kwh), 0) AS DOUBLE) AS conso_all_conv, count(*) AS n_match
+  FROM sides WHERE model_name IS NOT NULL GROUP BY model_name
+)
+SELECT model_name, n_match, total_output_tokens, conso_all_conv,
+       conso_all_conv / n_match AS mean_conso_per_match,
+       CASE WHEN total_output_tokens <> 0 THEN conso_all_conv / total_output_tokens END AS mean_conso_per_token
+FROM totals
+WHERE NOT (total_output_tokens = 0 AND conso_all_conv = 0)
+"""
