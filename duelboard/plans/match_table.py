@@ -2,27 +2,37 @@
 
 Layout under a root folder (any Hadoop-compatible file system):
 
-    root/v000001/matches/month=YYYY-MM-01/...   the match table, partitioned by month
-    root/v000001/vote_heads/                    first vote of every known pair (valid or not)
-    root/v000001/reaction_rows/                 every known reaction, once per id (narrow)
-    root/v000001/match_funnel/                  per-source counts of the build
-    root/CURRENT                                name of the committed version
-
-A merge never modifies a version in place: it writes the next version folder completely and
-then replaces CURRENT (write to a temporary name, then rename). A run that fails before the
-rename leaves the previous version current, so a retry starts from a consistent table; the
+    root/v000007/matches/month=YYYY-MM-01/...          match rows, by the UTC month of ts
+    root/v000007/vote_heads/pair_month=YYYY-MM-01/...  first vote of every known pair (valid or
+                                                       not), by the month the pair was created
+    root/v000007/reaction_rows/pair_month=.../...      every known reaction once per id (narrow)
+    root/v000007/manifest/                             (part, month, version): where each
+                                                       month of each part is stored
+    root/v000001/match_funnel/                         per-source counts of the build
+    root/CURRENT                                       name of the committed version
+
+Versions are copy-on-write at month level. A merge rewrites only the months it changes and
+lists the untouched months of earlier versions in its manifest, so its cost follows the size
+of the increment and of the months it touches, not the size of the table. New logs mostly
+concern recent pairs, so the state months of touched pairs are few; the match months a merge
+rewrites are those where the touched pairs' matches were (known from the old state) and
+where they now fall.
+
+A merge never modifies a committed version: it writes its folder completely, then replaces
+CURRENT (write to a temporary name, then rename). A run that fails before the rename leaves
+the previous version current, and a retry rewrites the same version folder from scratch; the
 same increment applied twice gives the same table, because first votes are a minimum and
 reactions are deduplicated by id.
 
-The two small state tables make a merge exact without rescanning the raw logs: a pair's vote
-match depends only on its first vote, and its reaction match on its set of reactions.
+The two state tables make a merge exact without rescanning the raw logs: a pair's vote match
+depends only on its first vote, and its reaction match on its set of reactions.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +63,39 @@ def with_month(matches: DataFrame) -> DataFrame:
     )
 
 
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("part", T.StringType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
+HEAD_SCHEMA = T.StructType([schemas.VOTES[c] for c in HEAD_COLUMNS])
+ROW_SCHEMA = T.StructType([schemas.REACTIONS[c] for c in REACTION_COLUMNS])
+# the month column each part is partitioned by
+PART_KEYS = {"matches": "month", "vote_heads": "pair_month", "reaction_rows": "pair_month"}
+# pairs without a creation time are kept together under this month
+UNDATED_PAIRS = dt.date(1970, 1, 1)
+
+
+def month_start(col: Column) -> Column:
+    """First day of the UTC month of a timestamp (the session runs in UTC)."""
+    return F.to_date(F.date_trunc("month", col))
+
+
+def pair_months(pairs: DataFrame) -> DataFrame:
+    """(conversation_pair_id, pair_month): the month each pair was created."""
+    return pairs.select(
+        "conversation_pair_id",
+        F.coalesce(month_start(F.col("created_at")), F.lit(UNDATED_PAIRS)).alias("pair_month"),
+    )
+
+
+def _months(df: DataFrame, col: str) -> set[dt.date]:
+    """The distinct months of a column, on the driver (bounded by the number of months)."""
+    return {r[0] for r in df.select(col).distinct().collect() if r[0] is not None}
+
+
 class MatchTableStore:
     """Versioned match table under `root`; see the module docstring for the layout."""
 
@@ -60,6 +103,9 @@ class MatchTableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._pointer = VersionPointer(spark, self.root)
+        sc = spark.sparkContext
+        self._path_cls = sc._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path_cls(self.root).getFileSystem(sc._jsc.hadoopConfiguration())
 
     def current_version(self) -> str | None:
         return self._pointer.read()
@@ -69,38 +115,62 @@ class MatchTableStore:
         number = int(current[1:]) + 1 if current else 1
         return f"v{number:06d}"
 
-    def _commit(self, version: str) -> None:
-        self._pointer.write(version)
-
     def _dir(self, version: str, part: str) -> str:
         return f"{self.root}/{version}/{part}"
 
     # ---- reading -----------------------------------------------------------------------
-    def matches(self) -> DataFrame:
+    def manifest(self) -> list[tuple[str, dt.date, str]]:
+        """(part, month, version) of every stored month of the committed version."""
         version = self.current_version()
         if version is None:
             raise FileNotFoundError(f"no committed match table under {self.root}")
-        return self.spark.read.schema(STORED_SCHEMA).parquet(self._dir(version, "matches")).select(
-            *STORED_COLUMNS
-        )
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._dir(version, "manifest")).collect()
+        return [(r.part, r.month, r.version) for r in rows]
+
+    def _read(self, manifest, part: str, schema: T.StructType, months: set | None = None) -> DataFrame:
+        """The stored rows of `part` (optionally only some months), without the month column."""
+        key = PART_KEYS[part]
+        paths = [
+            f"{self.root}/{version}/{part}/{key}={month.isoformat()}"
+            for p, month, version in manifest
+            if p == part and (months is None or month in months)
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _state(self, part: str) -> DataFrame:
-        return self.spark.read.parquet(self._dir(self.current_version(), part))
+    def matches(self) -> DataFrame:
+        stored = self._read(self.manifest(), "matches", schemas.MATCHES)
+        return stored.withColumn("month", month_start(F.col("ts"))).select(*STORED_COLUMNS)
 
     # ---- writing -----------------------------------------------------------------------
-    def _write_version(
-        self, matches: DataFrame, heads: DataFrame, reaction_rows: DataFrame, funnel: DataFrame | None
-    ) -> None:
-        version = self._next_version()
-        # a leftover folder of a failed attempt at this version is replaced, never read
-        with_month(matches).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            "month"
-        ).parquet(self._dir(version, "matches"))
-        heads.write.mode("overwrite").parquet(self._dir(version, "vote_heads"))
-        reaction_rows.write.mode("overwrite").parquet(self._dir(version, "reaction_rows"))
+    def _written_months(self, version: str, part: str) -> set[dt.date]:
+        folder = self._path_cls(self._dir(version, part))
+        if not self._fs.exists(folder):
+            return set()
+        prefix = PART_KEYS[part] + "="
+        names = [status.getPath().getName() for status in self._fs.listStatus(folder)]
+        return {dt.date.fromisoformat(n[len(prefix):]) for n in names if n.startswith(prefix)}
+
+    def _write(self, version: str, parts: dict[str, DataFrame], keep: list, funnel: DataFrame | None) -> None:
+        """Write the changed months of each part, then the manifest, then commit.
+
+        `keep` lists the manifest entries of earlier versions that stay valid. A leftover
+        folder of a failed attempt at this version is cleared (static overwrite), never read.
+        """
+        entries = list(keep)
+        for part, df in parts.items():
+            key = PART_KEYS[part]
+            df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key).parquet(
+                self._dir(version, part)
+            )
+            entries += [(part, month, version) for month in sorted(self._written_months(version, part))]
         if funnel is not None:
             funnel.write.mode("overwrite").parquet(self._dir(version, "match_funnel"))
-        self._commit(version)
+        self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+            self._dir(version, "manifest")
+        )
+        self._pointer.write(version)
 
     def build(self, votes: DataFrame, reactions: DataFrame, pairs: DataFrame) -> DataFrame:
         """Full rebuild from raw votes, reactions and pairs; returns the stored table."""
@@ -111,14 +181,23 @@ class MatchTableStore:
         )
         matches = M.vote_matches(heads, pairs).unionByName(M.reaction_matches(rows, pairs))
         funnel = M.match_funnel(votes, reactions, pairs, matches)
-        self._write_version(matches, heads, rows, funnel)
+        created = pair_months(pairs)
+        parts = {
+            "matches": with_month(matches),
+            "vote_heads": heads.join(created, "conversation_pair_id"),
+            "reaction_rows": rows.join(created, "conversation_pair_id"),
+        }
+        self._write(self._next_version(), parts, [], funnel)
         return self.matches()
 
     def upsert(self, new_votes: DataFrame, new_reactions: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Merge newly landed raw rows so that the table equals a rebuild over all rows."""
-        stored = self.matches()
-        heads = self._state("vote_heads")
-        rows = self._state("reaction_rows")
+        """Merge newly landed raw rows so that the table equals a rebuild over all rows.
+
+        Reads and rewrites only the state months of the touched pairs and the match months
+        their matches leave or enter.
+        """
+        manifest = self.manifest()
+        created = pair_months(pairs)
         pair_ids = pairs.select("conversation_pair_id")
         inc_votes = new_votes.join(pair_ids, "conversation_pair_id", "left_semi").select(*HEAD_COLUMNS)
         inc_rows = (
@@ -126,24 +205,52 @@ class MatchTableStore:
             .where(F.col("model_pos").isNotNull())
             .select(*REACTION_COLUMNS)
         )
-        new_heads = M.vote_dedup(heads.unionByName(inc_votes)).select(*HEAD_COLUMNS)
-        new_rows = rows.unionByName(inc_rows).dropDuplicates(["id"])
         touched_v = inc_votes.select("conversation_pair_id").distinct()
         touched_r = inc_rows.select("conversation_pair_id").distinct()
-        vote_part = M.vote_matches(
-            new_heads.join(touched_v, "conversation_pair_id", "left_semi"), pairs
+        state_months = _months(
+            touched_v.unionByName(touched_r).join(created, "conversation_pair_id"), "pair_month"
         )
-        reaction_part = M.reaction_matches(
-            new_rows.join(touched_r, "conversation_pair_id", "left_semi"), pairs
+
+        old_heads = self._read(manifest, "vote_heads", HEAD_SCHEMA, state_months)
+        old_rows = self._read(manifest, "reaction_rows", ROW_SCHEMA, state_months)
+        new_heads = M.vote_dedup(old_heads.unionByName(inc_votes)).select(*HEAD_COLUMNS)
+        new_rows = old_rows.unionByName(inc_rows).dropDuplicates(["id"])
+        vote_part = M.vote_matches(new_heads.join(touched_v, "conversation_pair_id", "left_semi"), pairs)
+        reaction_part = M.reaction_matches(new_rows.join(touched_r, "conversation_pair_id", "left_semi"), pairs)
+
+        # where the touched pairs' matches were (from the old state) and where they now fall
+        was_v = old_heads.join(touched_v, "conversation_pair_id", "left_semi").select(
+            month_start(F.col("timestamp")).alias("m")
+        )
+        was_r = (
+            old_rows.join(touched_r, "conversation_pair_id", "left_semi")
+            .groupBy("conversation_pair_id")
+            .agg(month_start(F.min("timestamp")).alias("m"))
+            .select("m")
         )
+        now = vote_part.select(month_start(F.col("ts")).alias("m")).unionByName(
+            reaction_part.select(month_start(F.col("ts")).alias("m"))
+        )
+        match_months = _months(was_v.unionByName(was_r).unionByName(now), "m")
+
         touched = touched_v.withColumn("source", F.lit("vote")).unionByName(
             touched_r.withColumn("source", F.lit("reaction"))
         )
-        kept = stored.join(touched, ["conversation_pair_id", "source"], "left_anti").select(
-            *schemas.MATCH_COLUMNS
-        )
+        stored = self._read(manifest, "matches", schemas.MATCHES, match_months)
+        kept = stored.join(touched, ["conversation_pair_id", "source"], "left_anti").select(*schemas.MATCH_COLUMNS)
         merged = kept.unionByName(vote_part).unionByName(reaction_part)
-        self._write_version(merged, new_heads, new_rows, None)
+        keep = [
+            (part, month, version)
+            for part, month, version in manifest
+            if not (part == "matches" and month in match_months)
+            and not (part != "matches" and month in state_months)
+        ]
+        parts = {
+            "matches": with_month(merged),
+            "vote_heads": new_heads.join(created, "conversation_pair_id"),
+            "reaction_rows": new_rows.join(created, "conversation_pair_id"),
+        }
+        self._write(self._next_version(), parts, keep, None)
         return self.matches()
 
 

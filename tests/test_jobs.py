@@ -210,3 +210,23 @@ def test_planted_topics_are_recovered(spark):
     assert all(len(s) == 1 for s in kept.values())
     outliers = sum(1 for r in assigned.values() if r.topic == -1)
     assert outliers <= 10
+
+
+def test_merge_rewrites_only_touched_months(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    t = tables(spark, folder)
+    cut = F.lit(match_table.UPSERT_CUT).cast("timestamp")
+    votes, reactions, pairs = t.votes(), t.reactions(), t.pairs()
+    store = match_table.MatchTableStore(spark, str(tmp_path / "store"))
+    store.build(votes.where(F.col("received_at") < cut), reactions.where(F.col("received_at") < cut), pairs)
+    first = store.current_version()
+    store.upsert(votes.where(F.col("received_at") >= cut), reactions.where(F.col("received_at") >= cut), pairs)
+    manifest = store.manifest()
+    kept = {(p, m) for p, m, v in manifest if v == first}
+    rewritten = {(p, m) for p, m, v in manifest if v != first}
+    assert rewritten, "the increment changes some months"
+    assert any(p == "matches" for p, _ in kept), "months before the increment are not rewritten"
+    # every stored month appears once, and the merged table is still complete
+    assert len({(p, m) for p, m, _ in manifest}) == len(manifest)
+    rebuilt = match_table.with_month(full_match_table(t))
+    assert spark_rows(store.matches().select(*rebuilt.columns)) == spark_rows(rebuilt)
