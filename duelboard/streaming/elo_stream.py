@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from duelboard.operators import elo as E
 from duelboard.operators import matches as M
 from duelboard.plans.common import tables
+from duelboard.plans.match_table import pair_months
 from duelboard.session import fresh_dir, use_utc
 from duelboard.sources import schemas
 from duelboard.sources.pointer import VersionPointer
@@ -38,7 +39,11 @@ HEAD_SCHEMA = T.StructType(
     [schemas.VOTES["conversation_pair_id"]] + [schemas.VOTES[c] for c in M.VOTE_KEEP]
 )
 DONE_SCHEMA = T.StructType(
-    [T.StructField("conversation_pair_id", T.StringType()), T.StructField("batch", T.LongType())]
+    [
+        T.StructField("conversation_pair_id", T.StringType()),
+        T.StructField("batch", T.LongType()),
+        T.StructField("pair_month", T.DateType()),
+    ]
 )
 
 
@@ -60,6 +65,7 @@ class StreamingElo:
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.pairs = pairs
+        self.created = pair_months(pairs)
         self.pointer = VersionPointer(spark, self.state_dir)
 
     def _path(self, batch_id: int, part: str) -> str:
@@ -75,14 +81,19 @@ class StreamingElo:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self._path(committed, part))
 
-    def _done(self) -> DataFrame:
+    def _done(self, months: set) -> DataFrame:
+        """Finalized pairs created in `months`, as of the committed batch.
+
+        The finalized set grows with the whole history; it is partitioned by batch and by the
+        month the pair was created, and a batch reads only the months of its own pairs.
+        """
         committed = self._committed()
-        if committed is None:
+        if committed is None or not months:
             return self.spark.createDataFrame([], DONE_SCHEMA)
         return (
             self.spark.read.schema(DONE_SCHEMA)
             .parquet(f"{self.state_dir}/done")
-            .where(F.col("batch") <= F.lit(committed))
+            .where((F.col("batch") <= F.lit(committed)) & F.col("pair_month").isin(sorted(months)))
         )
 
     def _max_received(self):
@@ -108,9 +119,13 @@ class StreamingElo:
         seen_max = max([v for v in (previous_max, stats["m"]) if v is not None], default=None)
 
         fresh = on_time(arrived).join(pair_ids, "conversation_pair_id", "left_semi").select(*HEAD_COLUMNS)
+        fresh_months = {
+            r[0] for r in fresh.select("conversation_pair_id").distinct()
+            .join(self.created, "conversation_pair_id").select("pair_month").distinct().collect()
+        }
         pending = self._load("pending", HEAD_SCHEMA)
         candidates = M.vote_dedup(pending.unionByName(fresh)).join(
-            self._done().select("conversation_pair_id"), "conversation_pair_id", "left_anti"
+            self._done(fresh_months).select("conversation_pair_id"), "conversation_pair_id", "left_anti"
         )
         if seen_max is None:
             cutoff = F.lit(None).cast("timestamp")
@@ -129,7 +144,9 @@ class StreamingElo:
         current = E.elo_ratings(M.vote_matches(still_pending, self.pairs), order=order, initial=ratings)
         current.write.mode("overwrite").parquet(self._path(batch_id, "current"))
         still_pending.write.mode("overwrite").parquet(self._path(batch_id, "pending"))
-        final_heads.select("conversation_pair_id").write.mode("overwrite").parquet(
+        final_heads.select("conversation_pair_id").join(self.created, "conversation_pair_id").write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "static").partitionBy("pair_month").parquet(
             f"{self.state_dir}/done/batch={batch_id}"
         )
         spark.createDataFrame([(seen_max,)], "max_received timestamp").write.mode("overwrite").parquet(
