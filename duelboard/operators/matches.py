@@ -229,6 +229,18 @@ def category_matches(matches: DataFrame, vocab: DataFrame, category: str) -> Dat
     return matches.where(F.coalesce(F.array_contains("categories", category), F.lit(False)))
 
 
+def tag_categories(rows: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Each row once per distinct vocabulary label in its `categories`, as column `category`.
+
+    The vocabulary is a fixed list of labels (it does not grow with the logs), so it is
+    broadcast; labels outside it (other case, stray blanks) are dropped, and so are rows
+    without a known label.
+    """
+    return rows.select(
+        "*", F.explode(F.array_distinct(F.col("categories"))).alias("category")
+    ).join(F.broadcast(vocab.select("category")), "category", "left_semi")
+
+
 def match_funnel(
     votes: DataFrame, reactions: DataFrame, pairs: DataFrame, matches: DataFrame
 ) -> DataFrame:

@@ -8,9 +8,9 @@ DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duelboard.operators import activity as A
+from duelboard.operators import matches as M
 from duelboard.operators import pairwise as P
 from duelboard.plans.basic import MATCH_TABLE_SQL
 from duelboard.plans.common import match_table, tables
@@ -33,21 +33,10 @@ def service_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.service_span(weekly_activity(spark, data_dir))
 
 
-def tagged_matches(matches: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Each match once per distinct vocabulary label it carries, with the label as `category`.
-
-    The vocabulary is a fixed list of labels (it does not grow with the logs), so it is
-    broadcast; labels outside it (other case, stray blanks) are dropped.
-    """
-    return matches.select(
-        "*", F.explode(F.array_distinct(F.col("categories"))).alias("category")
-    ).join(F.broadcast(vocab.select("category")), "category", "left_semi")
-
-
 def category_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirrored wins, losses and draws per ordered model pair within every category."""
     t = tables(spark, data_dir)
-    return P.pair_counts(tagged_matches(match_table(t), t.vocab()), "category")
+    return P.pair_counts(M.tag_categories(match_table(t), t.vocab()), "category")
 
 
 def monthly_rating_drift(

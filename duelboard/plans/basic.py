@@ -177,6 +177,21 @@ def combined_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.combined_preferences(vote_flags(spark, data_dir), reaction_flags(spark, data_dir))
 
 
+def category_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote and reaction flags added per category label and model, with total and ratio.
+
+    Each vote or reaction id counts once per distinct vocabulary label of its pair, so a
+    model's strengths can be compared across tasks.
+    """
+    t = tables(spark, data_dir)
+    # copies of a vote are equal rows, so they are removed after tagging, by (id, category)
+    votes = M.tag_categories(enriched_votes(t), t.vocab())
+    reactions = M.tag_categories(load_enriched(t.reactions().dropDuplicates(["id"]), t.pairs()), t.vocab())
+    return PR.combined_preferences(
+        PR.vote_preferences(votes, "category"), PR.reaction_preferences(reactions, "category"), "category"
+    )
+
+
 
 # ---- reference SQL -------------------------------------------------------------------
 # The same results stated in plain SQL over the raw tables (views named arena_votes,
@@ -497,6 +512,51 @@ SELECT *, {" + ".join(_FLAG_NAMES)} AS total_prefs,
 FROM summed
 """
 
+_CATEGORY_FLAG_SIDES_SQL = " UNION ALL ".join(
+    "SELECT category, model_{s}_name AS model_name, ".format(s=side)
+    + ", ".join(f"coalesce(conv_{f}_{side}, false) AS {f}" for f in _FLAG_NAMES)
+    + " FROM vtag"
+    for side in ("a", "b")
+)
+
+CATEGORY_FLAGS_SQL = f"""
+WITH votes AS (
+  SELECT DISTINCT ON (v.id) v.*, p.categories
+  FROM arena_votes v JOIN arena_pairs p USING (conversation_pair_id)
+),
+vtag AS (
+  SELECT DISTINCT ON (votes.id, c.category) votes.*, c.category
+  FROM votes, unnest(votes.categories) AS c(category)
+  WHERE c.category IN (SELECT category FROM category_vocab)
+),
+vsides AS ({_CATEGORY_FLAG_SIDES_SQL}),
+vcounts AS (
+  SELECT category, model_name, {", ".join(f"count(*) FILTER (WHERE {f}) AS {f}" for f in _FLAG_NAMES)}
+  FROM vsides WHERE model_name IS NOT NULL GROUP BY category, model_name
+),
+reactions AS (
+  SELECT DISTINCT ON (r.id) r.*, p.categories
+  FROM arena_reactions r JOIN arena_pairs p USING (conversation_pair_id)
+),
+rtag AS (
+  SELECT DISTINCT ON (reactions.id, c.category) reactions.*, c.category
+  FROM reactions, unnest(reactions.categories) AS c(category)
+  WHERE c.category IN (SELECT category FROM category_vocab)
+),
+rcounts AS (
+  SELECT category, refers_to_model AS model_name, {_REACTION_FLAG_COUNTS}
+  FROM rtag WHERE refers_to_model IS NOT NULL GROUP BY category, refers_to_model
+),
+summed AS (
+  SELECT category, model_name, {", ".join(f"CAST(sum({f}) AS BIGINT) AS {f}" for f in _FLAG_NAMES)}
+  FROM (SELECT * FROM vcounts UNION ALL BY NAME SELECT * FROM rcounts) GROUP BY category, model_name
+)
+SELECT *, {" + ".join(_FLAG_NAMES)} AS total_prefs,
+       CAST(useful + creative + complete + clear_formatting AS DOUBLE)
+         / nullif({" + ".join(_FLAG_NAMES)}, 0) AS positive_prefs_ratio
+FROM summed
+"""
+
 CATALOGUED_MODELS_SQL = f"""
 SELECT r.model_name, c.name, c.organization, c.license
 FROM ({ROSTER_SQL}) r JOIN model_catalog c ON c.model_name = r.model_name
