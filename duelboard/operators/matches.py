@@ -35,22 +35,58 @@ def vote_dedup(votes: DataFrame) -> DataFrame:
     )
 
 
+def vote_agreement(votes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per day of a pair's first vote: how often a pair got more than one vote, how often its
+    usable votes disagree, and how often the first vote is unusable while a later one is not
+    (such a pair yields no vote match, since the first vote is chosen before validation).
+
+    Copies of a vote share its id and count once. Per pair the figures are counts, minima and
+    maxima, all combined map-side, so a pair with very many votes costs no more than others.
+    """
+    usable = F.when(F.col("model_a_name").isNotNull() & F.col("model_b_name").isNotNull(), vote_score())
+    known = votes.join(pairs.select("conversation_pair_id"), "conversation_pair_id", "left_semi")
+    scored = known.dropDuplicates(["id"]).select(
+        "conversation_pair_id", "timestamp", "id", usable.cast("int").alias("score")
+    )
+    per_pair = scored.groupBy("conversation_pair_id").agg(
+        F.min(F.struct("timestamp", "id", "score")).alias("first"),
+        F.count(F.lit(1)).alias("n_votes"),
+        F.count("score").alias("n_usable"),
+        F.min("score").alias("lo"),
+        F.max("score").alias("hi"),
+    )
+    return per_pair.groupBy(F.to_date(F.col("first.timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.count_if(F.col("n_votes") >= 2).alias("n_repeated"),
+        F.count_if((F.col("n_usable") >= 2) & (F.col("lo") != F.col("hi"))).alias("n_disagree"),
+        F.count_if(F.col("first.score").isNull() & (F.col("n_usable") >= 1)).alias("n_first_unusable"),
+    )
+
+
 def _match_columns(df: DataFrame) -> DataFrame:
     return df.select(*schemas.MATCH_COLUMNS)
 
 
-def vote_matches(first_votes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Score each pair's first vote; votes of unknown pairs or without a usable verdict drop.
+def vote_score() -> Column:
+    """A vote's verdict as a score for side a: 1 draw, 2 a wins, 0 b wins, NULL unusable.
 
     both_equal true gives a draw even when a model is also chosen; otherwise the exact chosen
     name decides (no trimming or case folding). A decisive self-match therefore scores 2.
     """
     chosen = F.col("chosen_model_name")
-    score = (
+    return (
         F.when(is_true("both_equal"), F.lit(1))
         .when(chosen == F.col("model_a_name"), F.lit(2))
         .when(chosen == F.col("model_b_name"), F.lit(0))
     )
+
+
+def vote_matches(first_votes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Score each pair's first vote; votes of unknown pairs or without a usable verdict drop.
+
+    The score follows `vote_score`; a vote missing either model name is unusable.
+    """
+    score = vote_score()
     scored = (
         first_votes.where(F.col("model_a_name").isNotNull() & F.col("model_b_name").isNotNull())
         .withColumn("score", score.cast("int"))

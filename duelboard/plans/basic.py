@@ -38,6 +38,12 @@ def first_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.vote_dedup(votes)
 
 
+def vote_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, disagreeing and lost votes per day of the pair's first vote."""
+    t = tables(spark, data_dir)
+    return M.vote_agreement(t.votes(), t.pairs())
+
+
 def scored_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     return M.vote_matches(M.vote_dedup(t.votes()), t.pairs())
@@ -225,6 +231,32 @@ FROM (
 WHERE rn = 1
 """
 
+VOTE_AGREEMENT_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (id) id, conversation_pair_id, timestamp,
+         CAST(CASE WHEN model_a_name IS NOT NULL AND model_b_name IS NOT NULL THEN
+           CASE WHEN both_equal THEN 1
+                WHEN chosen_model_name = model_a_name THEN 2
+                WHEN chosen_model_name = model_b_name THEN 0 END
+         END AS INTEGER) AS score
+  FROM arena_votes
+  WHERE conversation_pair_id IN (SELECT conversation_pair_id FROM arena_pairs)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY conversation_pair_id ORDER BY timestamp, id) AS rn FROM v
+),
+p AS (
+  SELECT conversation_pair_id, min(timestamp) AS first_ts, count(*) AS n_votes, count(score) AS n_usable,
+         min(score) AS lo, max(score) AS hi, max(CASE WHEN rn = 1 THEN score END) AS first_score
+  FROM ranked GROUP BY conversation_pair_id
+)
+SELECT CAST(first_ts AS DATE) AS day, count(*) AS n_pairs,
+       count(*) FILTER (WHERE n_votes >= 2) AS n_repeated,
+       count(*) FILTER (WHERE n_usable >= 2 AND lo <> hi) AS n_disagree,
+       count(*) FILTER (WHERE first_score IS NULL AND n_usable >= 1) AS n_first_unusable
+FROM p GROUP BY CAST(first_ts AS DATE)
+"""
+
 SCORED_VOTES_SQL = f"""
 SELECT * FROM (
   SELECT fv.conversation_pair_id, 'vote' AS source, fv.timestamp AS ts,
