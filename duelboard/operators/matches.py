@@ -40,26 +40,27 @@ def vote_agreement(votes: DataFrame, pairs: DataFrame) -> DataFrame:
     usable votes disagree, and how often the first vote is unusable while a later one is not
     (such a pair yields no vote match, since the first vote is chosen before validation).
 
-    Copies of a vote share its id and count once. Per pair the figures are counts, minima and
-    maxima, all combined map-side, so a pair with very many votes costs no more than others.
+    Every figure per pair is a minimum or maximum (of the first (timestamp, id), of the ids,
+    of the scores), which repeated copies of a vote do not change: no dedup shuffle is
+    needed, and the aggregate combines map-side, so a pair with very many votes costs no
+    more than others. Two ids differ exactly when the pair has a second vote, and the lowest
+    and highest usable scores differ exactly when two usable votes disagree.
     """
     usable = F.when(F.col("model_a_name").isNotNull() & F.col("model_b_name").isNotNull(), vote_score())
     known = votes.join(pairs.select("conversation_pair_id"), "conversation_pair_id", "left_semi")
-    scored = known.dropDuplicates(["id"]).select(
-        "conversation_pair_id", "timestamp", "id", usable.cast("int").alias("score")
-    )
+    scored = known.select("conversation_pair_id", "timestamp", "id", usable.cast("int").alias("score"))
     per_pair = scored.groupBy("conversation_pair_id").agg(
         F.min(F.struct("timestamp", "id", "score")).alias("first"),
-        F.count(F.lit(1)).alias("n_votes"),
-        F.count("score").alias("n_usable"),
+        F.min("id").alias("lo_id"),
+        F.max("id").alias("hi_id"),
         F.min("score").alias("lo"),
         F.max("score").alias("hi"),
     )
     return per_pair.groupBy(F.to_date(F.col("first.timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_pairs"),
-        F.count_if(F.col("n_votes") >= 2).alias("n_repeated"),
-        F.count_if((F.col("n_usable") >= 2) & (F.col("lo") != F.col("hi"))).alias("n_disagree"),
-        F.count_if(F.col("first.score").isNull() & (F.col("n_usable") >= 1)).alias("n_first_unusable"),
+        F.count_if(F.col("lo_id") != F.col("hi_id")).alias("n_repeated"),
+        F.count_if(F.col("lo") != F.col("hi")).alias("n_disagree"),
+        F.count_if(F.col("first.score").isNull() & F.col("hi").isNotNull()).alias("n_first_unusable"),
     )
 
 
