@@ -52,3 +52,11 @@ def row_runs(bounds: np.ndarray, most: int = PASS_BYTES) -> Iterator[tuple[int,
         last = min(max(last, first + 1), rows)
         yield first, last
         first = last
+
+
+def broadcast_up_to(rows: DataFrame, most: int) -> DataFrame:
+    """The rows, marked for broadcast if there are at most `most`; beyond that Spark shuffles.
+
+    Counts the rows, so pass a stored or cheap result.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows

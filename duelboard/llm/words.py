@@ -8,6 +8,7 @@ characters (tab to carriage return, and space); A-Z count as a-z.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,11 @@ from duelboard.llm.columns import PASS_BYTES, row_runs, utf8
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Marks that may part from a letter or digit before them, where a caller wants that.
+MARKS = b"!\"#$%&()*+,-./:;=?@[]_"
+_MARK, _ALNUM = np.zeros(256, bool), np.zeros(256, bool)
+_MARK[list(MARKS)] = True
+_ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 _VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _VALUES[65:91] = _VALUES[97:123]
 _BASE = 0x9E3779B97F4A7C13
@@ -38,11 +44,25 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def _hash_pass(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of adjoining texts, and how many words each text has."""
-    counts = np.zeros(len(bounds) - 1, np.int64)
+@dataclass
+class WordPass:
+    """The words of some adjoining rows. Rows first to last-1 end here, and row `last` goes on
+    in the next pass if `open`."""
+
+    first: int
+    last: int
+    data: np.ndarray
+    hashes: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    counts: np.ndarray
+    open: bool = False
+
+
+def _hash_pass(data: np.ndarray, bounds: np.ndarray, first: int, last: int, part: bool, more: bool = False) -> WordPass:
     if not len(data):
-        return np.zeros(0, np.uint64), counts
+        none = np.zeros(0, np.int64)
+        return WordPass(first, last, data, none.astype(np.uint64), none, none, np.diff(bounds), more)
     space = _SPACE[data]
     before, after = np.empty(len(data), bool), np.empty(len(data), bool)
     before[0] = after[-1] = True
@@ -50,35 +70,48 @@ def _hash_pass(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     filled = bounds[1:] > bounds[:-1]
     before[bounds[:-1][filled]] = True
     after[bounds[1:][filled] - 1] = True
+    if part:
+        cut = _MARK[data[1:]] & _ALNUM[data[:-1]]
+        before[1:] |= cut
+        after[:-1] |= cut
     starts = np.flatnonzero(~space & before)
     ends = np.flatnonzero(~space & after)
     powers, inverse = _power_tables(len(data))
-    total = np.cumsum(_VALUES[data] * powers[: len(data)])
-    first = total[starts] - _VALUES[data[starts]] * powers[starts]
-    hashes = mix((total[ends] - first) * inverse[starts])
-    return hashes, np.diff(np.searchsorted(starts, bounds))
-
+    values = _VALUES[data] * powers[: len(data)]
+    total = np.cumsum(values)
+    hashes = mix((total[ends] - total[starts] + values[starts]) * inverse[starts])
+    return WordPass(first, last, data, hashes, starts, ends + 1, np.diff(np.searchsorted(starts, bounds)), more)
 
-def hashed_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For runs of rows: the first row, all word hashes in order and each row's word count.
 
-    A text longer than one pass is hashed in pieces cut at white space.
-    """
+def word_passes(column: pa.Array, part_marks: bool = False) -> Iterator[WordPass]:
+    """All words of a string column in order. A text longer than one pass comes in several,
+    cut at white space. With `part_marks`, marks after an ASCII letter or digit begin a word."""
     data, bounds = utf8(column)
     for first, last in row_runs(bounds):
-        if bounds[last] - bounds[first] <= PASS_BYTES:
-            piece = data[bounds[first] : bounds[last]]
-            yield first, *_hash_pass(piece, bounds[first : last + 1] - bounds[first])
-            continue
-        found, at, end = [], int(bounds[first]), int(bounds[last])
-        while at < end:
-            stop = min(at + PASS_BYTES, end)
+        at, end = int(bounds[first]), int(bounds[last])
+        while end - at > PASS_BYTES:
+            stop = at + PASS_BYTES
             while stop < end and not _SPACE[data[stop]]:
                 stop += 1
-            found.append(_hash_pass(data[at:stop], np.array([0, stop - at]))[0])
+            yield _hash_pass(data[at:stop], np.array([0, stop - at]), first, first, part_marks, more=True)
             at = stop
-        hashes = np.concatenate(found)
-        yield first, hashes, np.array([len(hashes)])
+        inner = np.maximum(bounds[first : last + 1] - at, 0)
+        yield _hash_pass(data[at:end], inner, first, last, part_marks)
+
+
+def hashed_words(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Every row's number and the hashes of its words in order."""
+    held: list[np.ndarray] = []
+    for words in word_passes(column):
+        if words.open:
+            held.append(words.hashes)
+            continue
+        at = 0
+        for row, count in enumerate(words.counts.tolist(), words.first):
+            own = words.hashes[at : at + count]
+            at += count
+            yield row, np.concatenate([*held, own]) if held else own
+            held = []
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
