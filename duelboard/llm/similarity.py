@@ -18,18 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duelboard.llm.columns import broadcast_up_to, keyed_text, table
-from duelboard.llm.links import components
+from duelboard.llm.columns import HELD_IDS, broadcast_up_to, keyed_text, table
+from duelboard.llm.links import beside_firsts, components, values_of
 from duelboard.llm.words import hashed_words, mix, shingles
 from duelboard.session import cut_lineage
 
 # Bands up to this size index segments with one shingle left out: it costs an entry a shingle,
 # which only short texts can afford and only they need, as their segments are few.
 SHORT = 64
-# Ids that every executor may hold; larger sets of ids are shuffled.
-HELD_IDS = 4_000_000
-# Comparisons with one text that one task makes.
-PART_PAIRS = 1000
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -127,31 +123,15 @@ def _entries(bands: Bands, key: int, own: np.ndarray) -> list[pa.Array]:
 def compare(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """Exact shared and united set sizes of pairs (a, b): a, b, shared, united.
 
-    Each text `a` is read once for every PART_PAIRS of its pairs, so a text with very many
-    partners is compared by many tasks and never copied per partner.
-    """
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = cut_lineage(
-        docs.join(broadcast_up_to(wanted, HELD_IDS), "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
-        .mapInArrow(partial(_rows_of_sets, _packed, ["doc", "own"], size), "doc long, own binary")
-    )
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PART_PAIRS).alias("parts"))
-    firsts = parts.join(sets, parts["a"] == sets["doc"]).select(
-        "a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("b"), "own"
-    )
-    seconds = (
-        pairs.join(parts, "a")
-        .withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts")))
-        .join(sets, F.col("b") == sets["doc"])
-        .select("a", "part", "b", "own")
-    )
+    Repeated ids count once."""
+    rows = values_of(docs, pairs, partial(_rows_of_sets, _packed, ["doc", "own"], size))
+    lined_up = beside_firsts(pairs.withColumn("note", F.lit(None).cast("binary")), rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.zeros(0, np.uint64)
         for batch in batches:
             rows = []
-            columns = (batch.column(i).to_pylist() for i in (0, 2, 3))
+            columns = (batch.column(x).to_pylist() for x in ("a", "b", "own"))
             for a, b, own in zip(*columns, strict=True):
                 other = np.frombuffer(own, np.uint64)
                 if b is None:
@@ -163,12 +143,7 @@ def compare(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["a", "b", "shared", "united"])
 
-    return (
-        firsts.union(seconds)
-        .repartition("a", "part")
-        .sortWithinPartitions("a", "part", F.asc_nulls_first("b"))
-        .mapInArrow(measure, "a long, b long, shared long, united long")
-    )
+    return lined_up.mapInArrow(measure, "a long, b long, shared long, united long")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
