@@ -26,6 +26,8 @@ from duelboard.session import cut_lineage
 # Bands up to this size index segments with one shingle left out: it costs an entry a shingle,
 # which only short texts can afford and only they need, as their segments are few.
 SHORT = 64
+# 64-bit numbers in a set's sketch.
+SKETCH = 8
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -106,9 +108,20 @@ def _rows_of_sets(make: Callable, names: list[str], size: int, batches: Iterator
             yield pa.RecordBatch.from_arrays([pa.concat_arrays(x) for x in zip(*parts, strict=True)], names)
 
 
+def parity_sketch(own: np.ndarray) -> np.ndarray:
+    """Whether each of 512 cells holds an odd number of the set's shingles, in 8 numbers.
+
+    A shingle that two sets don't share changes one cell, so they differ in at least as many
+    shingles as their sketches differ in cells.
+    """
+    cells = np.bincount((own >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(cells.astype(np.uint8)).view(np.int64)
+
+
 def _digest(key: int, own: np.ndarray) -> list[pa.Array]:
     sums = np.array([own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)], np.uint64).astype(np.int64)
-    return [pa.array([key], pa.int64()), pa.array([len(own)]), pa.array(sums[:1]), pa.array(sums[1:])]
+    sketch = pa.array([parity_sketch(own)], pa.list_(pa.int64()))
+    return [pa.array([key], pa.int64()), pa.array([len(own)]), pa.array(sums[:1]), pa.array(sums[1:]), sketch]
 
 
 def _packed(key: int, own: np.ndarray) -> list[pa.Array]:
@@ -157,8 +170,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     docs = keyed_text(docs)
     sets = cut_lineage(
         docs.mapInArrow(
-            partial(_rows_of_sets, _digest, ["doc_id", "n_shingles", "one", "two"], size),
-            "doc_id long, n_shingles long, one long, two long",
+            partial(_rows_of_sets, _digest, ["doc_id", "n_shingles", "one", "two", "sketch"], size),
+            "doc_id long, n_shingles long, one long, two long, sketch array<long>",
         )
     )
     # equal sets are one class, for which its smallest document stands from here on
@@ -183,7 +196,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     links = compared.filter(is_link).select("a", "b")
     groups = components(links)
 
-    rest = _cross_pairs(members, compared, groups, percent)
+    rest = _cross_pairs(members, compared, groups, sets, percent)
     more = compare(rest, texts, size).filter(is_link).select("a", "b")
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
@@ -196,28 +209,34 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
 
 
-def _cross_pairs(members: DataFrame, compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _cross_pairs(members: DataFrame, compared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of one entry that may still link two groups: a, b.
 
     Members of an entry have been compared with its first text only. The distance 1 - Jaccard
     obeys the triangle inequality, so two members can only link if their distances to that
-    text differ by no more than a link allows.
+    text differ by no more than a link allows; and their sketches show most of those that
+    differ in too many shingles.
     """
     apart = 1 - F.col("shared") / F.col("united")
     placed = members.join(compared.select("a", "b", apart.alias("apart")), ["a", "b"])
     own, first = (groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in ("b", "a"))
-    placed = placed.join(own, "b", "left").join(first, "a", "left").select(
-        "entry", "b", "apart", F.coalesce("group_b", "b").alias("own"), F.coalesce("group_a", "a").alias("main")
-    )
+    placed = placed.join(own, "b", "left").join(first, "a", "left")
+    placed = placed.select("entry", "b", "apart", F.coalesce("group_b", "b").alias("own"), F.coalesce("group_a", "a").alias("main"))
     placed = cut_lineage(placed)
-    strays = placed.filter("own <> main").select("entry", F.col("b").alias("c"), F.col("apart").alias("apart_c"), F.col("own").alias("own_c"))
-    near = F.abs(F.col("apart") - F.col("apart_c")) <= (100 - percent) / 100 + 1e-9
+    sketches = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["b"])
+    strays = placed.filter("own <> main").join(sketches, "b").alias("y")
+    members = placed.join(strays.select("entry").distinct(), "entry", "left_semi").join(sketches, "b").alias("x")
+    near = F.abs(F.col("x.apart") - F.col("y.apart")) <= (100 - percent) / 100 + 1e-9
+    total = F.col("x.n") + F.col("y.n")
+    # as in most_different
+    allowed = total - 2 * F.ceil(total * percent / (100 + percent) - 1e-9)
+    cells = [F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH)]
     # two strays meet once, a stray and a member of the first text's group always
-    once = (F.col("own") == F.col("main")) | (F.col("b") < F.col("c"))
+    once = (F.col("x.own") == F.col("x.main")) | (F.col("x.b") < F.col("y.b"))
+    may_link = (F.col("x.own") != F.col("y.own")) & near & once & (sum(cells[1:], cells[0]) <= allowed)
     return cut_lineage(
-        placed.join(strays, "entry")
-        .filter((F.col("own") != F.col("own_c")) & near & once)
-        .select(F.least("b", "c").alias("a"), F.greatest("b", "c").alias("b"))
+        members.join(strays, (F.col("x.entry") == F.col("y.entry")) & may_link)
+        .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))
         .distinct()
     )
 
