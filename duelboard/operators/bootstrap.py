@@ -85,6 +85,8 @@ def bootstrap_resample(
             + [matches.schema[c] for c in columns]
         )
         return spark.createDataFrame([], schema)
+    if n > 1 << 32:
+        raise ValueError(f"{n} matches: the 32-bit draws reach only the first {1 << 32}")
     draws = spark.range(replicates * n).select(
         (F.col("id") / F.lit(n)).cast("long").cast("int").alias("_r0"),
         (F.col("id") % F.lit(n)).alias("draw"),
@@ -174,6 +176,8 @@ def multinomial_bt_bootstrap(
     per_chunk = -(-replicates // chunks)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        # rows arrive in any order; the seeded draws go by position
+        pdf = pdf.sort_values(["model_a", "model_b", "score"])
         chunk = int(pdf["_chunk"].iloc[0])
         key = [pdf[c].iloc[0] for c in by]
         a = pdf["model_a"].to_numpy(dtype=object)

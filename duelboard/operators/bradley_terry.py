@@ -157,7 +157,7 @@ def fit_pair_counts(
         lb = np.array([local[x] for x in cb.tolist()], dtype=np.int64)
         x, converged = _newton(len(nodes), la, lb, cs_ab, cs_ba)
         if not converged:
-            continue
+            raise RuntimeError(f"the rating fit of {len(nodes)} models did not converge")
         t = x / LN10
         ratings[nodes] = scale * (t - t.mean()) + start
     return pd.DataFrame(

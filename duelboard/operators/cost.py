@@ -102,7 +102,7 @@ def cost_adjusted_rating(
     joined = (
         ratings.select("model_name", F.col(rating_col).alias("median"))
         .join(cost, "model_name")
-        .join(F.broadcast(catalog.select("model_name", "name", "organization", "license")), "model_name")
+        .join(catalog.select("model_name", "name", "organization", "license"), "model_name")
     )
     return joined.select(
         "model_name", grid, "median", "cost", "name", "organization", "license"
@@ -137,7 +137,7 @@ def rating_vs_cost(
             ),
             "model_name",
         )
-        .join(F.broadcast(catalog.select("model_name", "organization", "license")), "model_name")
+        .join(catalog.select("model_name", "organization", "license"), "model_name")
     )
     if license is not None:
         out = out.where(F.col("license") == F.lit(license))

@@ -350,7 +350,7 @@ def catalog_enrich(roster: DataFrame, catalog: DataFrame, how: str = "inner") ->
     The catalog is a fixed-size dimension, so it is broadcast.
     """
     return roster.select("model_name").join(
-        F.broadcast(catalog.select("model_name", "name", "organization", "license")),
+        catalog.select("model_name", "name", "organization", "license"),
         "model_name",
         how,
     )

@@ -40,12 +40,13 @@ MAX_NGRAM = 3
 def prompt_dedup(votes: DataFrame) -> DataFrame:
     """One row per exact opening text, from its earliest vote by (timestamp, id), with a
     lower-case copy. A min over a struct combines map-side, so popular prompts repeated
-    verbatim collapse before the shuffle."""
+    verbatim collapse before the shuffle; texts are told apart by digest, not sorted whole."""
     first = F.min(F.struct("timestamp", "id", "conversation_pair_id")).alias("v")
+    text = F.first("opening_msg").alias("opening_msg")
     return (
         votes.where(F.col("opening_msg").isNotNull())
-        .groupBy("opening_msg")
-        .agg(first)
+        .groupBy(F.sha2(F.col("opening_msg").cast("binary"), 256).alias("_digest"))
+        .agg(first, text)
         .select(
             F.col("v.id").alias("id"),
             F.col("v.conversation_pair_id").alias("conversation_pair_id"),
@@ -326,6 +327,10 @@ def outliers_by_distribution(
     )
 
 
+# Clusters that topics are made from, and so the most topics of one run.
+TOPIC_CLUSTERS = 100
+
+
 # ---- prompt vectors and clusters -------------------------------------------------------
 
 def prompt_vectors(prompts: DataFrame, num_features: int = 1024, stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> DataFrame:
@@ -343,15 +348,31 @@ def vector_reduction(vectors: DataFrame, k: int = 10) -> DataFrame:
     return model.transform(unit).select("id", vector_to_array("reduced").alias("reduced"))
 
 
+def merged_topics(centers: Sequence[Sequence[float]], sizes: dict[int, int], min_size: int) -> dict[int, int]:
+    """The topic of every cluster, largest topic first, after joining the smallest to its
+    nearest neighbour until none is under `min_size`; -1 for all if even together they are."""
+    groups = {c: ([c], sizes.get(c, 0), np.array(x, dtype=float)) for c, x in enumerate(centers)}
+    while len(groups) > 1:
+        least = min(groups, key=lambda c: (groups[c][1], c))
+        if groups[least][1] >= min_size:
+            break
+        own, n, at = groups.pop(least)
+        near = min(groups, key=lambda c: (float(np.sum((groups[c][2] - at) ** 2)), c))
+        others, m, other = groups[near]
+        groups[near] = (others + own, m + n, (other * m + at * n) / max(m + n, 1))
+    ranked = sorted(groups.values(), key=lambda g: (-g[1], g[0]))
+    return {c: (topic if n >= min_size else -1) for topic, (own, n, _) in enumerate(ranked) for c in own}
+
+
 def topic_assignment(
-    reduced: DataFrame, k: int | None = None, min_size: int = 50, max_distance_sd: float = 3.0, seed: int = 0
+    reduced: DataFrame, k: int = TOPIC_CLUSTERS, min_size: int = 50, max_distance_sd: float = 3.0, seed: int = 0
 ) -> DataFrame:
-    """k-means topics of at least `min_size` prompts; smaller clusters and points farther than
-    mean + `max_distance_sd` standard deviations from their centre become outliers (-1).
+    """Topics of at least `min_size` prompts from `k` k-means clusters.
+
+    Points farther than mean + `max_distance_sd` standard deviations from their cluster's centre
+    become outliers (-1). Clusters that are then under `min_size` join the nearest one, so `k`
+    is the most topics there can be; if all prompts together are too few, all are outliers.
     strength = 1 / (1 + distance / mean distance of the cluster), in (0, 1]."""
-    if k is None:
-        n = reduced.count()
-        k = int(max(2, min(100, n // (2 * min_size))))
     data = reduced.select("id", array_to_vector("reduced").alias("v"), "reduced")
     model = KMeans(k=k, seed=seed, featuresCol="v", predictionCol="cluster").fit(data)
     centers = [c.tolist() for c in model.clusterCenters()]
@@ -367,12 +388,11 @@ def topic_assignment(
     stats = with_d.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("_size"), F.avg("distance").alias("_mean"), F.stddev_pop("distance").alias("_sd")
     )
+    keep = F.col("distance") <= F.col("_mean") + F.lit(max_distance_sd) * F.col("_sd")
     out = with_d.join(F.broadcast(stats), "cluster")
-    keep = (F.col("_size") >= min_size) & (F.col("distance") <= F.col("_mean") + F.lit(max_distance_sd) * F.col("_sd"))
-    big = stats.where(F.col("_size") >= min_size).select(
-        "cluster", (F.row_number().over(Window.orderBy(F.desc("_size"), "cluster")) - 1).cast("int").alias("_topic")
-    )
-    return out.join(F.broadcast(big), "cluster", "left").select(
+    kept = {r["cluster"]: r["count"] for r in out.where(keep).groupBy("cluster").count().collect()}  # k rows at most
+    topics = spark.createDataFrame(list(merged_topics(centers, kept, min_size).items()), "cluster int, _topic int")
+    return out.join(F.broadcast(topics), "cluster").select(
         "id",
         F.when(keep, F.col("_topic")).otherwise(F.lit(-1)).cast("int").alias("topic"),
         (F.lit(1.0) / (F.lit(1.0) + F.col("distance") / F.greatest(F.col("_mean"), F.lit(1e-12)))).alias("strength"),
@@ -446,5 +466,9 @@ def topic_hierarchy(weights: DataFrame) -> DataFrame:
     Similarities come from a Spark join on terms; the merge loop runs over the topics x topics
     similarity table (bounded by the number of topics) in one pandas call.
     """
-    sims = topic_similarity(weights).withColumn("_all", F.lit(0))
+    # each topic with itself, so that one sharing no term with the others is in the tree too
+    itself = weights.where(F.col("topic") >= 0).select(
+        F.col("topic").alias("t1"), F.col("topic").alias("t2"), F.lit(1.0).alias("similarity")
+    )
+    sims = topic_similarity(weights).union(itself.distinct()).withColumn("_all", F.lit(0))
     return sims.groupBy("_all").applyInPandas(_merge_tree, HIERARCHY_SCHEMA)

@@ -8,11 +8,14 @@ DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duelboard.operators import activity as A
+from duelboard.operators import lateness
 from duelboard.operators import matches as M
+from duelboard.operators import netscores as N
 from duelboard.operators import pairwise as P
-from duelboard.plans.basic import MATCH_TABLE_SQL
+from duelboard.plans.basic import MATCH_TABLE_SQL, NET_WINNERS_SQL, net_score_winners
 from duelboard.plans.common import match_table, tables
 from duelboard.plans.leaderboards import DEFAULT_REPLICATES, monthly_leaderboard
 
@@ -47,6 +50,24 @@ def monthly_rating_drift(
     return A.rating_drift(monthly_leaderboard(spark, data_dir, replicates), period="month")
 
 
+def lateness_bounds(spark: SparkSession, data_dir: str, kept_in_1000: int = 999) -> DataFrame:
+    """Per log, the smallest lateness bound that keeps 99.9 % of its rows on time: the choice of
+    watermark for the Elo stream."""
+    t = tables(spark, data_dir)
+    logs = {"vote": t.votes(), "reaction": t.reactions()}
+    vote, reaction = (
+        lateness.lateness_bound(log, kept_in_1000).select(F.lit(name).alias("source"), "*") for name, log in logs.items()
+    )
+    return vote.union(reaction)
+
+
+def win_rate_by_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decisive win rate per model and number of user turns: which models hold up in long
+    conversations."""
+    turns = tables(spark, data_dir).pairs().select("conversation_pair_id", "conv_turns")
+    return N.decisive_win_rate(net_score_winners(spark, data_dir).join(turns, "conversation_pair_id"), "conv_turns")
+
+
 # ---- reference SQL -------------------------------------------------------------------
 # Views named arena_votes, arena_reactions, arena_pairs and category_vocab.
 
@@ -110,3 +131,27 @@ SELECT category, x AS model_a, y AS model_b,
        count(*) AS n
 FROM oriented GROUP BY category, x, y
 """
+
+LATENESS_BOUNDS_SQL = """
+WITH d AS (
+  SELECT source, greatest(epoch_us(received_at) - epoch_us(timestamp), 0) AS bound_us
+  FROM (SELECT 'vote' AS source, timestamp, received_at FROM arena_votes
+        UNION ALL SELECT 'reaction', timestamp, received_at FROM arena_reactions)
+),
+c AS (
+  SELECT DISTINCT source, count(*) OVER (PARTITION BY source) AS n_rows,
+         count(*) OVER (PARTITION BY source ORDER BY bound_us) AS n_on_time, bound_us
+  FROM d
+)
+SELECT * FROM c WHERE n_on_time * 1000 >= n_rows * 999
+QUALIFY row_number() OVER (PARTITION BY source ORDER BY bound_us) = 1
+"""
+
+WIN_RATE_BY_TURNS_SQL = f"""
+WITH w AS (SELECT n.*, p.conv_turns FROM ({NET_WINNERS_SQL}) n JOIN arena_pairs p USING (conversation_pair_id)),
+sides AS (SELECT conv_turns, model_a_name AS m FROM w UNION ALL SELECT conv_turns, model_b_name FROM w),
+played AS (SELECT conv_turns, m AS model_name, count(*) AS matches FROM sides WHERE m IS NOT NULL GROUP BY ALL),
+won AS (SELECT conv_turns, model_name, count(*) AS wins FROM w WHERE model_name IS NOT NULL GROUP BY ALL)
+SELECT conv_turns, model_name, matches, coalesce(wins, 0) AS wins, 100.0 * coalesce(wins, 0) / matches AS winrate
+FROM played LEFT JOIN won USING (conv_turns, model_name)
+"""

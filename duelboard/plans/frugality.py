@@ -45,7 +45,7 @@ def energy_rating_study(spark: SparkSession, data_dir: str, permutations: int =
     energy = reaction_row_energy(reactions, pairs)
     return (
         ratings.join(energy, "model_name")
-        .join(F.broadcast(t.catalog().select("model_name", "name", "organization", "license")), "model_name")
+        .join(t.catalog().select("model_name", "name", "organization", "license"), "model_name")
         .select(
             "model_name",
             "mean_rating",

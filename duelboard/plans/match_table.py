@@ -9,7 +9,7 @@ Layout under a root folder (any Hadoop-compatible file system):
     root/v000007/manifest/                             (part, month, version): where each
                                                        month of each part is stored
     root/v000001/match_funnel/                         per-source counts of the build
-    root/CURRENT                                       name of the committed version
+    root/CURRENT.<n>                                    name of the committed version
 
 Versions are copy-on-write at month level. A merge rewrites only the months it changes and
 lists the untouched months of earlier versions in its manifest, so its cost follows the size
@@ -19,7 +19,7 @@ rewrites are those where the touched pairs' matches were (known from the old sta
 where they now fall.
 
 A merge never modifies a committed version: it writes its folder completely, then replaces
-CURRENT (write to a temporary name, then rename). A run that fails before the rename leaves
+the next CURRENT.<n> (write to a temporary name, then rename). A run that fails before the rename leaves
 the previous version current, and a retry rewrites the same version folder from scratch; the
 same increment applied twice gives the same table, because first votes are a minimum and
 reactions are deduplicated by id.

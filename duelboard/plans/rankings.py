@@ -12,6 +12,7 @@ from duelboard.operators import bradley_terry as BT
 from duelboard.operators import elo as E
 from duelboard.operators import netscores as N
 from duelboard.operators import pairwise as P
+from duelboard.operators.period_elo import period_elo
 from duelboard.plans import basic
 from duelboard.plans.common import known_reactions, match_table, shared_match_table, tables
 from duelboard.session import fresh_dir
@@ -27,6 +28,11 @@ def elo(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.elo_ratings(match_table(tables(spark, data_dir)))
 
 
+def daily_elo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo updated once per day from that day's matches together: the rating for large logs."""
+    return period_elo(match_table(tables(spark, data_dir)))
+
+
 def elo_tiered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo with smaller steps for ratings above 2400 and for pairs of experienced models."""
     return E.elo_ratings(match_table(tables(spark, data_dir)), tiered=True)
