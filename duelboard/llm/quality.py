@@ -22,18 +22,19 @@ from duelboard.llm.words import word_passes
 SAMPLE_DOCS = 8192
 DIMENSIONS = 48
 NEIGHBOURS = 25
-WORD_BUCKETS = 2048
-CLASSES = 64
+# Features of a text. The driver holds the sample's: about 90 MB for SAMPLE_DOCS documents.
+WORD_BUCKETS = 1024
+CLASSES = 38
 FEATURES = WORD_BUCKETS + CLASSES * CLASSES
 
 # Character classes: all lower-case letters are one, so are capitals, digits and non-ASCII
-# bytes; other ASCII characters stand for themselves.
+# bytes; control characters are one too, and ASCII marks stand for themselves.
 _CLASS = np.full(256, 3, np.int64)
 _CLASS[:128] = 0
 _CLASS[48:58], _CLASS[65:91], _CLASS[97:123] = 1, 2, 3
-_MARKS = [x for x in range(128) if not chr(x).isalnum() and x not in (32, 10)]
+_MARKS = [x for x in range(33, 127) if not chr(x).isalnum()]
 _CLASS[32], _CLASS[10] = 4, 5
-_CLASS[_MARKS] = 6 + np.arange(len(_MARKS)) % (CLASSES - 6)
+_CLASS[_MARKS] = 6 + np.arange(len(_MARKS))
 
 
 def text_features(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -74,7 +75,8 @@ class NeighbourVote:
         self.vectors = self.project(features)
 
     def _weigh(self, features: np.ndarray) -> np.ndarray:
-        out = np.log1p(features) * self.rarity
+        out = np.log1p(features)
+        out *= self.rarity
         for part in (slice(0, WORD_BUCKETS), slice(WORD_BUCKETS, FEATURES)):
             out[:, part] /= np.maximum(np.linalg.norm(out[:, part], axis=1, keepdims=True), 1e-9)
         return out
