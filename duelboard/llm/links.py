@@ -45,10 +45,10 @@ def components(links: DataFrame) -> DataFrame:
 
 def values_of(docs: DataFrame, pairs: DataFrame, make: Callable) -> DataFrame:
     """The contents (doc, own) that `make` gives for the batches of documents (doc_id, text)
-    that are in a pair (a, b). Of rows with one doc_id, one is taken."""
+    that are in a pair (a, b), a row for each row of documents."""
     wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     held = docs.join(broadcast_up_to(wanted, HELD_IDS), "doc_id", "left_semi")
-    return cut_lineage(held.mapInArrow(make, "doc long, own binary").dropDuplicates(["doc"]))
+    return cut_lineage(held.mapInArrow(make, "doc long, own binary"))
 
 
 def beside_firsts(pairs: DataFrame, values: DataFrame) -> DataFrame:

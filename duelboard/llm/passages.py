@@ -214,7 +214,7 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
 
     names = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "same"]
     schema = ", ".join(f"{x} {'double' if x == 'same' else 'long'}" for x in names)
-    return beside_firsts(pairs, values_of(docs, pairs, _word_rows)).mapInArrow(measure, schema)
+    return beside_firsts(pairs, values_of(docs, pairs, _word_rows)).mapInArrow(measure, schema).distinct()
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

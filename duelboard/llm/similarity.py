@@ -11,11 +11,11 @@ that share an entry are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duelboard.llm.columns import HELD_IDS, broadcast_up_to, keyed_text, table
@@ -27,7 +27,9 @@ from duelboard.session import cut_lineage
 # which only short texts can afford and only they need, as their segments are few.
 SHORT = 64
 # 64-bit numbers in a set's sketch.
-SKETCH = 8
+SKETCH = 32
+# The same after folding, for joins that carry very many sketches.
+FOLDED = 8
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -109,12 +111,12 @@ def _rows_of_sets(make: Callable, names: list[str], size: int, batches: Iterator
 
 
 def parity_sketch(own: np.ndarray) -> np.ndarray:
-    """Whether each of 512 cells holds an odd number of the set's shingles, in 8 numbers.
+    """Whether each of 2048 cells holds an odd number of the set's shingles, in SKETCH numbers.
 
     A shingle that two sets don't share changes one cell, so they differ in at least as many
     shingles as their sketches differ in cells.
     """
-    cells = np.bincount((own >> np.uint64(55)).astype(np.int64), minlength=64 * SKETCH) & 1
+    cells = np.bincount((own >> np.uint64(64 - (64 * SKETCH - 1).bit_length())).astype(np.int64), minlength=64 * SKETCH) & 1
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
@@ -190,13 +192,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     # every text with the first of its entry; entries of two texts are settled by that
     crowded = broadcast_up_to(shared.filter("n > 2").select("entry", "a"), HELD_IDS)
     members = cut_lineage(entries.join(crowded, "entry").select("entry", "a", F.col("doc").alias("b")).filter("a <> b"))
-    pairs = cut_lineage(shared.filter("n = 2").select("a", "b").union(members.select("a", "b")).distinct())
-    compared = cut_lineage(compare(pairs, texts, size))
+    sketches = sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["id"])
+    pairs = shared.filter("n = 2").select("a", "b").union(members.select("a", "b")).distinct()
+    one, two = sketches.alias("x"), sketches.alias("y")
+    pairs = cut_lineage(
+        pairs.join(one, F.col("a") == F.col("x.id")).join(two, F.col("b") == F.col("y.id")).filter(_may_link(percent)).select("a", "b")
+    )
     is_link = F.col("shared") * 100 >= F.col("united") * percent
-    links = compared.filter(is_link).select("a", "b")
+    links = compare(pairs, texts, size).filter(is_link).select("a", "b")
     groups = components(links)
 
-    rest = _cross_pairs(members, compared, groups, sets, percent)
+    rest = _cross_pairs(members, groups, sketches, percent)
     more = compare(rest, texts, size).filter(is_link).select("a", "b")
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
@@ -209,33 +215,36 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
 
 
-def _cross_pairs(members: DataFrame, compared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _may_link(percent: int, size: int = SKETCH) -> Column:
+    """Whether two sets with sketches x and y may differ in few enough shingles to link."""
+    total = F.col("x.n") + F.col("y.n")
+    allowed = total - 2 * F.ceil(total * percent / (100 + percent) - 1e-9)  # as in most_different
+    cells = [F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(size)]
+    return sum(cells[1:], cells[0]) <= allowed
+
+
+def _cross_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of one entry that may still link two groups: a, b.
 
-    Members of an entry have been compared with its first text only. The distance 1 - Jaccard
-    obeys the triangle inequality, so two members can only link if their distances to that
-    text differ by no more than a link allows; and their sketches show most of those that
-    differ in too many shingles.
+    Members of an entry have been compared with its first text only. Those outside that text's
+    group are strays, and may link to each other or to any member of another group.
     """
-    apart = 1 - F.col("shared") / F.col("united")
-    placed = members.join(compared.select("a", "b", apart.alias("apart")), ["a", "b"])
     own, first = (groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in ("b", "a"))
-    placed = placed.join(own, "b", "left").join(first, "a", "left")
-    placed = placed.select("entry", "b", "apart", F.coalesce("group_b", "b").alias("own"), F.coalesce("group_a", "a").alias("main"))
+    placed = members.join(own, "b", "left").join(first, "a", "left")
+    placed = placed.select("entry", "b", F.coalesce("group_b", "b").alias("own"), F.coalesce("group_a", "a").alias("main"))
     placed = cut_lineage(placed)
-    sketches = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["b"])
-    strays = placed.filter("own <> main").join(sketches, "b").alias("y")
-    members = placed.join(strays.select("entry").distinct(), "entry", "left_semi").join(sketches, "b").alias("x")
-    near = F.abs(F.col("x.apart") - F.col("y.apart")) <= (100 - percent) / 100 + 1e-9
-    total = F.col("x.n") + F.col("y.n")
-    # as in most_different
-    allowed = total - 2 * F.ceil(total * percent / (100 + percent) - 1e-9)
-    cells = [F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(SKETCH)]
+    # cells laid on each other make a smaller sketch with the same promise
+    parts = [[F.get("sketch", F.lit(j)) for j in range(i, SKETCH, FOLDED)] for i in range(FOLDED)]
+    folded = F.array(*(reduce(Column.bitwiseXOR, x) for x in parts)).alias("sketch")
+    small = sketches.select(F.col("id").alias("b"), "n", folded)
+    strays = placed.filter("own <> main")
+    members = placed.join(strays.select("entry").distinct(), "entry", "left_semi").join(small, "b").alias("x")
+    strays = strays.join(small, "b").alias("y")
     # two strays meet once, a stray and a member of the first text's group always
     once = (F.col("x.own") == F.col("x.main")) | (F.col("x.b") < F.col("y.b"))
-    may_link = (F.col("x.own") != F.col("y.own")) & near & once & (sum(cells[1:], cells[0]) <= allowed)
+    apart = (F.col("x.own") != F.col("y.own")) & once & _may_link(percent, FOLDED)
     return cut_lineage(
-        members.join(strays, (F.col("x.entry") == F.col("y.entry")) & may_link)
+        members.join(strays, (F.col("x.entry") == F.col("y.entry")) & apart)
         .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))
         .distinct()
     )
