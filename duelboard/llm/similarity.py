@@ -11,7 +11,7 @@ that share an entry are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,8 @@ from duelboard.session import cut_lineage
 # Bands up to this size index segments with one shingle left out: it costs an entry a shingle,
 # which only short texts can afford and only they need, as their segments are few.
 SHORT = 64
-# 64-bit numbers in a set's sketch.
-SKETCH = 32
-# The same after folding, for joins that carry very many sketches.
-FOLDED = 8
+# 64-bit numbers in a set's short sketch, and the least in its full one.
+SKETCH = 8
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -111,19 +109,24 @@ def _rows_of_sets(make: Callable, names: list[str], size: int, batches: Iterator
 
 
 def parity_sketch(own: np.ndarray) -> np.ndarray:
-    """Whether each of 2048 cells holds an odd number of the set's shingles, in SKETCH numbers.
+    """Whether each cell holds an odd number of the set's shingles, as bits of 64-bit numbers.
 
     A shingle that two sets don't share changes one cell, so they differ in at least as many
-    shingles as their sketches differ in cells.
+    shingles as their sketches differ in cells. There are at least as many cells as shingles
+    (a power of two), so that sets with little in common are told apart at any size.
     """
-    cells = np.bincount((own >> np.uint64(64 - (64 * SKETCH - 1).bit_length())).astype(np.int64), minlength=64 * SKETCH) & 1
+    count = max(64 * SKETCH, 1 << (len(own) - 1).bit_length())
+    cells = np.bincount((own & np.uint64(count - 1)).astype(np.int64), minlength=count) & 1
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
 def _digest(key: int, own: np.ndarray) -> list[pa.Array]:
     sums = np.array([own.sum(dtype=np.uint64), mix(own).sum(dtype=np.uint64)], np.uint64).astype(np.int64)
-    sketch = pa.array([parity_sketch(own)], pa.list_(pa.int64()))
-    return [pa.array([key], pa.int64()), pa.array([len(own)]), pa.array(sums[:1]), pa.array(sums[1:]), sketch]
+    full = parity_sketch(own)
+    # cells laid on each other make a smaller sketch with the same promise
+    short = np.bitwise_xor.reduce(full.reshape(-1, SKETCH))
+    sketches = [pa.array([x], pa.list_(pa.int64())) for x in (short, full)]
+    return [pa.array([key], pa.int64()), pa.array([len(own)]), pa.array(sums[:1]), pa.array(sums[1:]), *sketches]
 
 
 def _packed(key: int, own: np.ndarray) -> list[pa.Array]:
@@ -172,8 +175,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     docs = keyed_text(docs)
     sets = cut_lineage(
         docs.mapInArrow(
-            partial(_rows_of_sets, _digest, ["doc_id", "n_shingles", "one", "two", "sketch"], size),
-            "doc_id long, n_shingles long, one long, two long, sketch array<long>",
+            partial(_rows_of_sets, _digest, ["doc_id", "n_shingles", "one", "two", "short", "full"], size),
+            "doc_id long, n_shingles long, one long, two long, short array<long>, full array<long>",
         )
     )
     # equal sets are one class, for which its smallest document stands from here on
@@ -192,17 +195,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     # every text with the first of its entry; entries of two texts are settled by that
     crowded = broadcast_up_to(shared.filter("n > 2").select("entry", "a"), HELD_IDS)
     members = cut_lineage(entries.join(crowded, "entry").select("entry", "a", F.col("doc").alias("b")).filter("a <> b"))
-    sketches = sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["id"])
+    sketches = sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "short", "full").dropDuplicates(["id"])
     pairs = shared.filter("n = 2").select("a", "b").union(members.select("a", "b")).distinct()
-    one, two = sketches.alias("x"), sketches.alias("y")
-    pairs = cut_lineage(
-        pairs.join(one, F.col("a") == F.col("x.id")).join(two, F.col("b") == F.col("y.id")).filter(_may_link(percent)).select("a", "b")
-    )
+    pairs = _likely(pairs, sketches, percent)
     is_link = F.col("shared") * 100 >= F.col("united") * percent
     links = compare(pairs, texts, size).filter(is_link).select("a", "b")
     groups = components(links)
 
-    rest = _cross_pairs(members, groups, sketches, percent)
+    rest = _likely(_cross_pairs(members, groups, sketches, percent), sketches, percent)
     more = compare(rest, texts, size).filter(is_link).select("a", "b")
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
@@ -215,12 +215,36 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
 
 
-def _may_link(percent: int, size: int = SKETCH) -> Column:
-    """Whether two sets with sketches x and y may differ in few enough shingles to link."""
+def _allowed(percent: int) -> Column:
+    """How many shingles linked sets x and y may differ in, as in most_different."""
     total = F.col("x.n") + F.col("y.n")
-    allowed = total - 2 * F.ceil(total * percent / (100 + percent) - 1e-9)  # as in most_different
-    cells = [F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i)))) for i in range(size)]
-    return sum(cells[1:], cells[0]) <= allowed
+    return total - 2 * F.ceil(total * percent / (100 + percent) - 1e-9)
+
+
+def _may_link(percent: int) -> Column:
+    """Whether the short sketches of sets x and y allow a link."""
+    cells = [F.bit_count(F.get("x.short", F.lit(i)).bitwiseXOR(F.get("y.short", F.lit(i)))) for i in range(SKETCH)]
+    return sum(cells[1:], cells[0]) <= _allowed(percent)
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that sizes and full sketches allow to link."""
+
+    def laid_over(one: Column, two: Column) -> Column:
+        return F.zip_with(one, two, lambda x, y: x.bitwiseXOR(y))
+
+    def halved(own: str, other: str) -> Column:
+        size = F.size(other)
+        folded = laid_over(F.slice(own, F.lit(1), size), F.slice(own, size + 1, size))
+        return F.when(F.size(own) > size, folded).otherwise(F.col(own))
+
+    # sets of nearly equal size have equally many cells, or one of them twice as many
+    small, large = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
+    cells = laid_over(halved("x.full", "y.full"), halved("y.full", "x.full"))
+    differ = F.aggregate(cells, F.lit(0), lambda total, x: total + F.bit_count(x))
+    one, two = sketches.drop("short").alias("x"), sketches.drop("short").alias("y")
+    both = pairs.join(one, F.col("a") == F.col("x.id")).join(two, F.col("b") == F.col("y.id"))
+    return cut_lineage(both.filter((small * 100 >= large * percent) & (differ <= _allowed(percent))).select("a", "b"))
 
 
 def _cross_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -233,17 +257,14 @@ def _cross_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame, per
     placed = members.join(own, "b", "left").join(first, "a", "left")
     placed = placed.select("entry", "b", F.coalesce("group_b", "b").alias("own"), F.coalesce("group_a", "a").alias("main"))
     placed = cut_lineage(placed)
-    # cells laid on each other make a smaller sketch with the same promise
-    parts = [[F.get("sketch", F.lit(j)) for j in range(i, SKETCH, FOLDED)] for i in range(FOLDED)]
-    folded = F.array(*(reduce(Column.bitwiseXOR, x) for x in parts)).alias("sketch")
-    small = sketches.select(F.col("id").alias("b"), "n", folded)
+    small = sketches.select(F.col("id").alias("b"), "n", "short")
     strays = placed.filter("own <> main")
     members = placed.join(strays.select("entry").distinct(), "entry", "left_semi").join(small, "b").alias("x")
     strays = strays.join(small, "b").alias("y")
     # two strays meet once, a stray and a member of the first text's group always
     once = (F.col("x.own") == F.col("x.main")) | (F.col("x.b") < F.col("y.b"))
-    apart = (F.col("x.own") != F.col("y.own")) & once & _may_link(percent, FOLDED)
-    return cut_lineage(
+    apart = (F.col("x.own") != F.col("y.own")) & once & _may_link(percent)
+    return (
         members.join(strays, (F.col("x.entry") == F.col("y.entry")) & apart)
         .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))
         .distinct()
