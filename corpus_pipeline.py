@@ -17,7 +17,7 @@ from duelboard.llm.packing import pack
 from duelboard.llm.passages import repeated_passages
 from duelboard.llm.quality import fit_quality, score_quality
 from duelboard.llm.similarity import similar_groups
-from duelboard.llm.spans import cut_words
+from duelboard.llm.spans import MARKS, SPACES, cut_words
 from duelboard.llm.tokens import read_tokenizer
 from duelboard.session import fresh_dir
 
@@ -39,13 +39,13 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has; drop documents that have
     no other text."""
-    return cut_words(docs, repeated_passages(docs).select("doc_id", "start", "end"), ascii_words=False)
+    return cut_words(docs, repeated_passages(docs).select("doc_id", "start", "end"), SPACES)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut the words that stand in a benchmark item's phrase; drop documents without other text."""
     found = find_passages(docs, table(spark, data_dir, "benchmark"))
-    return cut_words(docs, found.select("doc_id", "start", (F.col("start") + F.col("length")).alias("end")), ascii_words=True)
+    return cut_words(docs, found.select("doc_id", "start", (F.col("start") + F.col("length")).alias("end")), MARKS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,57 +2,63 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-# Words between white space, as the passage search counts them, and runs of ASCII letters and
-# digits and of characters beyond ASCII, as the benchmark search does.
-SPACED = re.compile("[^\x20\x09-\x0d]+")
-LETTERED = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
+# The characters that part words: white space, as the passage search counts words, and all ASCII
+# characters but letters and digits, as the benchmark search does.
+SPACES = r"\x09-\x0D\x20"
+MARKS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
 
-def without_words(text: str, spans: list[tuple[int, int]], word: re.Pattern) -> str:
-    """The text without the words whose places lie in the spans, and what parts those words.
+def merged_spans(spans: DataFrame) -> DataFrame:
+    """Per document its spans (doc_id, start, end) in order, those that touch made one: cuts."""
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.filter("start < end")
+        .withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+        .withColumn("part", F.sum("apart").over(in_order))
+        .groupBy("doc_id", "part")
+        .agg(F.min("start").cast("int").alias("start"), F.max("end").cast("int").alias("end"))
+        .groupBy("doc_id")
+        .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    )
 
-    A cut leaves a line break between the words around it.
-    """
-    bounds = [x.span() for x in word.finditer(text)]
-    kept, at, done = [], 0, 0
-    for first, last in sorted(spans):
-        first = max(first, done)
-        if first < last <= len(bounds):
-            kept.append(text[at : bounds[first][0]])
-            at = done = last
-            at = bounds[last][0] if last < len(bounds) else len(text)
-    kept.append(text[at:])
-    return "\n".join(x for x in (part.strip() for part in kept) if x) if len(kept) > 1 else text
-
-
-def cut_words(docs: DataFrame, spans: DataFrame, ascii_words: bool) -> DataFrame:
+
+def without_words(text: Column, cuts: Column, breaks: str) -> Column:
+    """The text without the words whose places (from 0) lie in the cuts, and what follows each of
+    them. A cut leaves a line break between the words around it."""
+    # each piece is a word with the break after it; a break at the very start is one by itself
+    pieces = F.split(text, f"(?<=[{breaks}])(?=[^{breaks}])")
+    ahead = F.when(text.rlike(f"^[{breaks}]"), 1).otherwise(0)
+
+    def kept(pieces: Column) -> Column:
+        begins = F.concat(F.array(F.lit(0)), F.transform(cuts, lambda x: x["end"] + ahead))
+        ends = F.concat(F.transform(cuts, lambda x: x["start"] + ahead), F.array(F.size(pieces)))
+        parts = F.zip_with(
+            begins,
+            ends,
+            lambda a, b: F.btrim(F.array_join(F.slice(pieces, a + 1, F.greatest(b - a, F.lit(0))), ""), F.lit(" \t\n\r\x0b\x0c")),
+        )
+        return F.array_join(F.filter(parts, lambda x: x != ""), "\n")
+
+    # a list of one, so that the text is split once and not for every part
+    return F.transform(F.array(pieces), kept)[0]
+
+
+def cut_words(docs: DataFrame, spans: DataFrame, breaks: str) -> DataFrame:
     """Documents without the words in the spans (doc_id, start, end); n_chars, if there is one,
-    follows the text.
+    follows the text. `breaks` are the characters that part words.
 
     Documents without spans stay as they are, NULL texts included; those that have nothing
     left but marks and white space are dropped.
     """
-    word = LETTERED if ascii_words else SPACED
-    cuts = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_cuts"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, texts, lists = (x.to_pylist() for x in batch.columns)
-            left = [
-                without_words(text, [(x["start"], x["end"]) for x in own], word)
-                for text, own in zip(texts, lists, strict=True)
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(left, pa.string())], ["doc_id", "_left"])
-
-    changed = docs.select("doc_id", "text").join(cuts, "doc_id").mapInArrow(cut, "doc_id long, _left string")
-    out = docs.join(changed, "doc_id", "left").filter(F.col("_left").isNull() | F.col("_left").rlike(r"[\p{L}\p{N}]"))
+    cuts = merged_spans(spans).withColumnRenamed("cuts", "_cuts")
+    left = F.when(F.col("_cuts").isNotNull() & F.col("text").isNotNull(), without_words(F.col("text"), F.col("_cuts"), breaks))
+    out = docs.join(cuts, "doc_id", "left").withColumn("_left", left)
+    out = out.filter(F.col("_left").isNull() | F.col("_left").rlike(r"[\p{L}\p{N}]"))
     out = out.withColumn("text", F.coalesce("_left", "text"))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType

@@ -156,10 +156,24 @@ def test_best_chain_of_seeds():
     assert passages.chains(np.array([0, 500]), np.array([0, 500])) == [(0, 0), (1, 1)]
 
 
-def test_cut_words():
-    assert spans.without_words("a b c d e", [(1, 3)], spans.SPACED) == "a\nd e"
-    assert spans.without_words("a b", [(0, 2), (1, 2)], spans.SPACED) == ""
-    assert spans.without_words("a b", [], spans.SPACED) == "a b"
+def test_cut_words(spark):
+    # id, text, spans, what is left between marks and between spaces
+    cases = [
+        (0, "a b c d e", [(1, 3)], "a\nd e", "a\nd e"),
+        (1, "a b", [(0, 2), (1, 2)], None, None),
+        (2, " a  b ", [], " a  b ", " a  b "),
+        (3, "(a, b) é-c. d!", [(1, 2), (2, 3)], "(a,\nc. d!", "(a,\nd!"),
+        (4, "...a b c", [(0, 1), (2, 3)], "...\nb", "b"),
+        (5, None, [(0, 1)], None, None),
+        (6, "a b c d e f", [(3, 5), (1, 2), (1, 4)], "a\nf", "a\nf"),
+        (7, "日本 x 語 y", [(2, 4)], "日本 x", "日本 x"),
+    ]
+    docs = spark.createDataFrame([(x[0], x[1], 99) for x in cases], "doc_id long, text string, n_chars int")
+    cuts = spark.createDataFrame([(x[0], *y) for x in cases for y in x[2]], "doc_id long, start long, end long")
+    for breaks, column in ((spans.MARKS, 3), (spans.SPACES, 4)):
+        got = {r.doc_id: (r.text, r.n_chars) for r in spans.cut_words(docs, cuts, breaks).collect()}
+        want = {x[0]: (x[column], len(x[column]) if x[2] else 99) for x in cases if x[column] is not None}
+        assert got == want | {5: (None, 99)}
 
 
 # ---- benchmark passages
