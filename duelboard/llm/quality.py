@@ -22,7 +22,7 @@ from duelboard.llm.words import word_passes
 SAMPLE_DOCS = 8192
 DIMENSIONS = 48
 NEIGHBOURS = 25
-# Features of a text. The driver holds the sample's: about 90 MB for SAMPLE_DOCS documents.
+# Features of a text. The driver holds the sample's: about 40 MB for SAMPLE_DOCS documents.
 WORD_BUCKETS = 1024
 CLASSES = 38
 FEATURES = WORD_BUCKETS + CLASSES * CLASSES
@@ -63,19 +63,21 @@ def text_features(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
 class NeighbourVote:
     """Labelled vectors and the projection that makes a vector of a text's features."""
 
-    def __init__(self, features: np.ndarray, labels: np.ndarray):
+    def __init__(self, features: np.ndarray, labels: np.ndarray, block: int = 512):
         self.labels = labels.astype(np.float32)
-        self.rarity = np.log((1 + len(features)) / (1 + (features > 0).sum(axis=0))).astype(np.float32) + 1
-        weighted = self._weigh(features)
+        # only one block at a time is held weighted and at full width
+        blocks = [features[at : at + block] for at in range(0, len(features), block)]
+        present = sum((x > 0).sum(axis=0) for x in blocks)
+        self.rarity = np.log((1 + len(features)) / (1 + present)).astype(np.float32) + 1
         # the leading right singular vectors, by power iteration on a random start
-        basis = np.random.default_rng(7).standard_normal((weighted.shape[1], DIMENSIONS)).astype(np.float32)
+        basis = np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS)).astype(np.float32)
         for _ in range(6):
-            basis = np.linalg.qr(weighted.T @ (weighted @ basis))[0]
+            basis = np.linalg.qr(sum(x.T @ (x @ basis) for x in map(self._weigh, blocks)))[0]
         self.basis = basis.astype(np.float32)
-        self.vectors = self.project(features)
+        self.vectors = np.concatenate([self.project(x) for x in blocks])
 
     def _weigh(self, features: np.ndarray) -> np.ndarray:
-        out = np.log1p(features)
+        out = np.log1p(features, dtype=np.float32)
         out *= self.rarity
         for part in (slice(0, WORD_BUCKETS), slice(WORD_BUCKETS, FEATURES)):
             out[:, part] /= np.maximum(np.linalg.norm(out[:, part], axis=1, keepdims=True), 1e-9)
@@ -120,12 +122,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCS) -
         .select("doc_id", "text", "quality")
         .mapInArrow(featured, "doc_id long, quality int, features binary")
         .toArrow()
-        .sort_by([("doc_id", "ascending"), ("quality", "ascending")])
     )
     if not len(rows):
         return None
-    features = np.stack([np.frombuffer(x.as_py(), "<f2") for x in rows["features"]]).astype(np.float32)
-    return NeighbourVote(features, rows["quality"].to_numpy())
+    labels = rows["quality"].to_numpy()
+    order = np.lexsort((labels, rows["doc_id"].to_numpy()))
+    features = np.empty((len(rows), FEATURES), "<f2")
+    for place, row in enumerate(order.tolist()):
+        features[place] = np.frombuffer(rows["features"][row].as_buffer(), "<f2")
+    del rows
+    return NeighbourVote(features, labels[order])
 
 
 def score_quality(docs: DataFrame, model: NeighbourVote | None) -> DataFrame:
