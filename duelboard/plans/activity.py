@@ -15,6 +15,7 @@ from duelboard.operators import lateness
 from duelboard.operators import matches as M
 from duelboard.operators import netscores as N
 from duelboard.operators import pairwise as P
+from duelboard.operators import rejects
 from duelboard.plans.basic import MATCH_TABLE_SQL, NET_WINNERS_SQL, net_score_winners
 from duelboard.plans.common import match_table, tables
 from duelboard.plans.leaderboards import DEFAULT_REPLICATES, monthly_leaderboard
@@ -68,6 +69,12 @@ def win_rate_by_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.decisive_win_rate(net_score_winners(spark, data_dir).join(turns, "conversation_pair_id"), "conv_turns")
 
 
+def lost_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair whose votes or reactions gave no match, with the reason."""
+    t = tables(spark, data_dir)
+    return rejects.vote_rejects(t.votes(), t.pairs()).union(rejects.reaction_rejects(t.reactions(), t.pairs()))
+
+
 # ---- reference SQL -------------------------------------------------------------------
 # Views named arena_votes, arena_reactions, arena_pairs and category_vocab.
 
@@ -132,6 +139,34 @@ SELECT category, x AS model_a, y AS model_b,
 FROM oriented GROUP BY category, x, y
 """
 
+LOST_FEEDBACK_SQL = f"""
+WITH m AS ({MATCH_TABLE_SQL}),
+v AS (
+  SELECT *, row_number() OVER (PARTITION BY conversation_pair_id ORDER BY timestamp, id) AS k FROM arena_votes
+),
+r AS (
+  SELECT conversation_pair_id, count(DISTINCT id) AS n_feedback,
+         count(DISTINCT id) FILTER (WHERE model_pos IS NOT NULL) AS n_sided
+  FROM arena_reactions GROUP BY ALL
+),
+n AS (SELECT conversation_pair_id, count(DISTINCT id) AS n_feedback FROM arena_votes GROUP BY ALL)
+SELECT 'vote' AS source, v.conversation_pair_id,
+       CASE WHEN p.conversation_pair_id IS NULL THEN 'no_pair'
+            WHEN v.model_a_name IS NULL OR v.model_b_name IS NULL THEN 'no_model'
+            WHEN v.chosen_model_name IS NULL THEN 'no_verdict' ELSE 'unknown_choice' END AS reason,
+       n.n_feedback
+FROM v JOIN n USING (conversation_pair_id)
+LEFT JOIN (SELECT DISTINCT conversation_pair_id FROM arena_pairs) p ON p.conversation_pair_id = v.conversation_pair_id
+WHERE v.k = 1 AND v.conversation_pair_id NOT IN (SELECT conversation_pair_id FROM m WHERE source = 'vote')
+UNION ALL
+SELECT 'reaction', r.conversation_pair_id,
+       CASE WHEN p.conversation_pair_id IS NULL THEN 'no_pair' WHEN n_sided = 0 THEN 'no_side'
+            WHEN p.model_a_name IS NULL OR p.model_b_name IS NULL THEN 'no_model' ELSE 'too_many' END,
+       r.n_feedback
+FROM r LEFT JOIN arena_pairs p ON p.conversation_pair_id = r.conversation_pair_id
+WHERE r.conversation_pair_id NOT IN (SELECT conversation_pair_id FROM m WHERE source = 'reaction')
+"""
+
 LATENESS_BOUNDS_SQL = """
 WITH d AS (
   SELECT source, greatest(epoch_us(received_at) - epoch_us(timestamp), 0) AS bound_us

@@ -11,7 +11,10 @@ from duelboard.operators import bootstrap as BS
 from duelboard.operators import bradley_terry as BT
 from duelboard.operators import elo as E
 from duelboard.operators import netscores as N
+from duelboard.operators import cost as C
 from duelboard.operators import pairwise as P
+from duelboard.operators.frontier import frugal_frontier
+from duelboard.operators.length_effect import length_adjusted_ratings
 from duelboard.operators.period_elo import period_elo
 from duelboard.plans import basic
 from duelboard.plans.common import known_reactions, match_table, shared_match_table, tables
@@ -83,6 +86,17 @@ def bradley_terry(spark: SparkSession, data_dir: str) -> DataFrame:
     return BT.bt_ratings(P.pair_counts(match_table(tables(spark, data_dir))))
 
 
+def length_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings at equal answer length, and what twice the length is worth."""
+    return length_adjusted_ratings(match_table(tables(spark, data_dir)))
+
+
+def frugal_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which models are worth their energy, and a more frugal, equally good one for the others."""
+    m = shared_match_table(tables(spark, data_dir))
+    return frugal_frontier(BT.bt_ratings(P.pair_counts(m)), C.model_energy(m))
+
+
 # ---- exact bootstrap stages (B = 20, seed 0) -----------------------------------------
 
 def resample(spark: SparkSession, data_dir: str, replicates: int = SMALL_BOOTSTRAP) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duelboard.operators import topics as TP
+from duelboard.operators.encoding import Encoder, character_profile, encode_prompts
 from duelboard.plans.common import tables
 from duelboard.session import cut_lineage, fresh_dir
 
@@ -64,6 +65,11 @@ def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.prompt_vectors(deduplicated_prompts(spark, data_dir))
 
 
+def encoded_prompts(spark: SparkSession, data_dir: str, encoder: Encoder = character_profile) -> DataFrame:
+    """A vector per distinct prompt from the caller's encoder."""
+    return encode_prompts(deduplicated_prompts(spark, data_dir), encoder)
+
+
 def reduced_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return TP.vector_reduction(vectors(spark, data_dir))
 
