@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duelboard.llm.columns import HELD_IDS, broadcast_up_to
@@ -51,12 +51,13 @@ def values_of(docs: DataFrame, pairs: DataFrame, make: Callable) -> DataFrame:
     return cut_lineage(held.mapInArrow(make, "doc long, own binary"))
 
 
-def beside_firsts(pairs: DataFrame, values: DataFrame) -> DataFrame:
+def beside_firsts(pairs: DataFrame, values: DataFrame, near: Column | None = None) -> DataFrame:
     """Pairs (a, b, note) laid out so that a task reads the contents of `a`, with b NULL, and
     then those of its partners `b`: a, part, b, note, own.
 
     The contents of `a` are read once for every PART_PAIRS of its partners, so a document with
-    very many partners is compared by many tasks and never copied per partner.
+    very many partners is compared by many tasks and never copied per partner. `near` gives the
+    part of a partner's contents (own) that the pair needs; without it all are laid out.
     """
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PART_PAIRS).alias("parts"))
     first = parts.join(values, parts["a"] == values["doc"]).select(
@@ -70,6 +71,6 @@ def beside_firsts(pairs: DataFrame, values: DataFrame) -> DataFrame:
         pairs.join(parts, "a")
         .withColumn("part", F.pmod(F.xxhash64("b"), F.col("parts")))
         .join(values, F.col("b") == values["doc"])
-        .select("a", "part", "b", "note", "own")
+        .select("a", "part", "b", "note", (F.col("own") if near is None else near).alias("own"))
     )
     return first.union(partners).repartition("a", "part").sortWithinPartitions("a", "part", F.asc_nulls_first("b"))

@@ -1,28 +1,27 @@
 """Find passages that repeat, exactly or with edits, in several documents.
 
-Short word sequences sampled from every text are seeds. A seed found in several documents ties
-each of them to the first one. For each such pair of documents, seeds in the same order on both
-sides are chained, with a cost for the words between them, by way of a Fenwick tree of the best
-chains so far. A chain is then aligned outwards word by word to the ends of the passage.
+All short word sequences of every text are seeds. A seed found in several documents ties each of
+them to the first one. For each such pair of documents, seeds in the same order on both sides are
+chained, with a cost for the words between them, by way of a Fenwick tree of the best chains so
+far. A chain is then aligned outwards word by word to the ends of the passage: first on one byte
+of each word's hash, which rules out most chains, then on the whole hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duelboard.llm.columns import HELD_IDS, broadcast_up_to, keyed_text, table
+from duelboard.llm.columns import keyed_text, table
 from duelboard.llm.links import beside_firsts, values_of
-from duelboard.llm.words import hashed_words, shingles
+from duelboard.llm.words import hashed_words, mix, shingles
 from duelboard.session import cut_lineage
 
 SEED_WORDS = 5
-# Of this many seeds in a row the one with the lowest hash is kept, in every text alike.
-SEED_WINDOW = 8
 PASSAGE_WORDS = 50
 # What a word between two seeds of a chain costs on either side, against 1 for a seed's word.
 GAP_COST = 0.1
@@ -30,33 +29,106 @@ GAP_COST = 0.1
 SAME_WORDS = 0.7
 # Words by which a chain may be drawn out at either end.
 REACH = 64
+# Seeds that a task gathers before it deals them out.
+HELD_SEEDS = 1_000_000
 
 
-def sampled_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The kept seeds of a text and the places of their first words.
+def dealt(key: np.ndarray, columns: list[np.ndarray], bits: int) -> pa.RecordBatch:
+    """Rows of whole numbers dealt to 2**bits parts by the key's top bits, one binary per part.
 
-    Two texts that share SEED_WORDS + SEED_WINDOW - 1 words in a row share a kept seed.
+    Bytes of equal rank stand side by side, so that the shuffle compresses them well.
     """
-    if len(words) < SEED_WORDS:
-        return words[:0], np.zeros(0, np.int64)
-    seeds = shingles(words, SEED_WORDS)
-    window = np.lib.stride_tricks.sliding_window_view(seeds, min(SEED_WINDOW, len(seeds)))
-    places = np.unique(window.argmin(axis=1) + np.arange(len(window)))
-    return seeds[places], places
+    order = np.argsort(key)
+    parts = (key[order] >> np.uint64(64 - bits)).astype(np.int64)
+    rows = np.stack([x[order].astype(np.int64) for x in columns], axis=1)
+    starts = np.flatnonzero(np.diff(parts, prepend=-1))
+    binaries = [x.view(np.uint8).T.tobytes() for x in np.split(rows, starts[1:])] if len(rows) else []
+    return pa.RecordBatch.from_arrays([pa.array(parts[starts]), pa.array(binaries, pa.binary())], ["part", "rows"])
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def gathered(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """The `width` columns of each part, from dealt rows sorted by part."""
+    part, held = None, []
     for batch in batches:
-        keys = batch.column(0).to_numpy(zero_copy_only=False)
-        parts, held = [], 0
-        for row, words in hashed_words(batch.column(1)):
-            seeds, places = sampled_seeds(words)
-            parts.append((seeds.astype(np.int64), np.full(len(seeds), keys[row], np.int64), places.astype(np.int32)))
-            held += len(seeds)
-            if held > 200_000 or row == len(batch) - 1:
-                columns = [pa.array(np.concatenate(x)) for x in zip(*parts, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["seed", "doc", "place"])
-                parts, held = [], 0
+        for own, rows in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            if held and own != part:
+                yield np.concatenate(held).T
+                held = []
+            part = own
+            held.append(np.ascontiguousarray(np.frombuffer(rows, np.uint8).reshape(8 * width, -1).T).view(np.int64))
+    if held:
+        yield np.concatenate(held).T
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it in any column; the first row does."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([x[1:] != x[:-1] for x in columns], axis=0)
+    return new
+
+
+def tied_seeds(docs: DataFrame, bits: int) -> DataFrame:
+    """Every seed that several documents (doc_id, text) hold, at each of its places, with the
+    first document and place that hold it: (doc, place, first, first_place), dealt by document."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            keys = batch.column(0).to_numpy(zero_copy_only=False)
+            for row, words in hashed_words(batch.column(1)):
+                if len(words) < SEED_WORDS:
+                    continue
+                seeds = shingles(words, SEED_WORDS)
+                held.append((seeds, np.full(len(seeds), keys[row], np.int64), np.arange(len(seeds))))
+                size += len(seeds)
+                if size > HELD_SEEDS:
+                    seeds, doc, place = map(np.concatenate, zip(*held, strict=True))
+                    yield dealt(seeds, [seeds, doc, place], bits)
+                    held, size = [], 0
+        if held:
+            seeds, doc, place = map(np.concatenate, zip(*held, strict=True))
+            yield dealt(seeds, [seeds, doc, place], bits)
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in gathered(batches, 3):
+            seed, doc, place = columns[:, np.lexsort(columns[::-1])]
+            starts = np.flatnonzero(_changes(seed))
+            sizes = np.diff(starts, append=len(seed))
+            several = np.repeat(doc[starts + sizes - 1] > doc[starts], sizes)
+            ties = [doc, place, np.repeat(doc[starts], sizes), np.repeat(place[starts], sizes)]
+            ties = [x[several] for x in ties]
+            yield dealt(mix(ties[0].astype(np.uint64)), ties, bits)
+
+    kind = "part long, rows binary"
+    seeds = docs.mapInArrow(deal, kind).repartition("part").sortWithinPartitions("part")
+    return seeds.mapInArrow(tie, kind).repartition("part").sortWithinPartitions("part")
+
+
+def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of n words that a document b shares with the first holder a of their seeds."""
+    for columns in gathered(batches, 4):
+        doc, place, first, first_place = columns[:, columns[0] != columns[2]]
+        order = np.lexsort((place, place - first_place, first, doc))
+        doc, place, first, first_place = (x[order] for x in (doc, place, first, first_place))
+        if not len(doc):
+            continue
+        starts = np.flatnonzero(_changes(doc, first, place - first_place) | (np.diff(place, prepend=place[0]) > 1))
+        ends = np.append(starts[1:], len(doc)) - 1
+        found = [first[starts], doc[starts], first_place[starts], place[starts], place[ends] - place[starts] + SEED_WORDS]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["a", "b", "x", "y", "n"])
+
+
+def spread(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few seeds as cover runs of n shared words from (x, y) on, sorted by x then y."""
+    if len(x) == 1 and n[0] == SEED_WORDS:
+        return x, y
+    counts = -(-n // SEED_WORDS)
+    run = np.repeat(np.arange(len(n)), counts)
+    step = (np.arange(len(run)) - (np.cumsum(counts) - counts)[run]) * SEED_WORDS
+    step = np.minimum(step, n[run] - SEED_WORDS)
+    x, y = x[run] + step, y[run] + step
+    order = np.lexsort((y, x))
+    return x[order], y[order]
 
 
 def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
@@ -66,6 +138,8 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     cost of the words in between; it starts a chain where that is worth nothing. Of chains with
     one start the best is taken.
     """
+    if len(x) == 1:
+        return [(0, 0)]
     ranks = np.searchsorted(np.unique(y), y) + 1
     size = int(ranks.max()) + 1
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * size
@@ -102,33 +176,38 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
     return list(ends.items())
 
 
+def _pair_rows(found: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+    """Pairs with their chains' spans, and the words of b, `size` from `at` on, that aligning
+    the chains may read."""
+    at = [max(0, int(spans[:, 2].min()) - REACH) for _, _, spans in found]
+    columns = [
+        pa.array([a for a, _, _ in found], pa.int64()),
+        pa.array([b for _, b, _ in found], pa.int64()),
+        pa.array([spans.tobytes() for _, _, spans in found], pa.binary()),
+        pa.array(at, pa.int64()),
+        pa.array([int(x[2][:, 3].max()) + REACH - y for x, y in zip(found, at, strict=True)], pa.int64()),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["a", "b", "note", "at", "size"])
+
+
+PAIRS = "a long, b long, note binary, at long, size long"
+
+
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of rows sorted by (a, b, x, y): one row per pair with its chains' spans."""
-    names = ("a", "b", "x", "y")
-    held = [np.zeros(0, np.int64)] * 4
+    """Chains of runs sorted by (a, b): one row per pair with its chains' spans."""
+    names = ("a", "b", "x", "y", "n")
+    held = [np.zeros(0, np.int64)] * 5
 
     def work(rows: list[np.ndarray], whole: bool) -> tuple[pa.RecordBatch, list[np.ndarray]]:
-        a, b, x, y = rows
+        a, b, x, y, n = rows
         edges = np.flatnonzero((np.diff(a) != 0) | (np.diff(b) != 0)) + 1
         bounds = [0, *edges.tolist(), *([len(a)] if whole and len(a) else [])]
         found = []
         for first, last in zip(bounds, bounds[1:], strict=False):
-            own_x, own_y = x[first:last], y[first:last]
-            # even fully drawn out, a short chain makes no passage
-            least = PASSAGE_WORDS - 2 * (SEED_WORDS + SEED_WINDOW)
-            if own_y.max() - own_y.min() + SEED_WORDS < least:
-                continue
-            spans = [
-                (own_x[i], own_x[j] + SEED_WORDS, own_y[i], own_y[j] + SEED_WORDS)
-                for i, j in chains(own_x, own_y)
-                if own_y[j] - own_y[i] + SEED_WORDS >= least
-            ]
-            if spans:
-                found.append((int(a[first]), int(b[first]), np.array(spans, np.int64).tobytes()))
-        columns = zip(*found, strict=True) if found else [[]] * 3
-        kinds = [pa.int64(), pa.int64(), pa.binary()]
-        arrays = [pa.array(v, kind) for v, kind in zip(columns, kinds, strict=True)]
-        return pa.RecordBatch.from_arrays(arrays, ["a", "b", "note"]), [v[bounds[-1] :] for v in rows]
+            own_x, own_y = spread(x[first:last], y[first:last], n[first:last])
+            spans = [(own_x[i], own_x[j] + SEED_WORDS, own_y[i], own_y[j] + SEED_WORDS) for i, j in chains(own_x, own_y)]
+            found.append((int(a[first]), int(b[first]), np.array(spans, np.int64)))
+        return _pair_rows(found), [v[bounds[-1] :] for v in rows]
 
     for batch in batches:
         held = [np.concatenate([v, batch.column(n).to_numpy()]) for v, n in zip(held, names, strict=True)]
@@ -149,6 +228,13 @@ def drawn_out(one: np.ndarray, two: np.ndarray) -> int:
     return best + 1 if worth[best] > 0 else 0
 
 
+def most_drawn_out(one: np.ndarray, two: np.ndarray) -> int:
+    """The most that `drawn_out` can give for words of which only a part of the hash is known."""
+    size = min(len(one), len(two), REACH)
+    above = np.flatnonzero(np.cumsum(np.where(one[:size] == two[:size], 1, -2)) > 0)
+    return int(above[-1]) + 1 if len(above) else 0
+
+
 def align(one: np.ndarray, two: np.ndarray, span: np.ndarray) -> tuple[int, int, int, int, float]:
     """A chain's span drawn out to the passage's ends, and the part of its words in both texts."""
     a, b, c, d = span.tolist()
@@ -161,11 +247,35 @@ def align(one: np.ndarray, two: np.ndarray, span: np.ndarray) -> tuple[int, int,
     return a, b, c, d, float(np.minimum(n[i], m[j]).sum() / max(b - a, d - c))
 
 
-def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, words in hashed_words(batch.column(1)):
-            columns = [batch.column(0).slice(row, 1), pa.array([words.tobytes()], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "own"])
+def _contents(kind: type) -> Callable:
+    """Makes the contents of documents: each word's hash, cut to its lowest bytes."""
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, words in hashed_words(batch.column(1)):
+                columns = [batch.column(0).slice(row, 1), pa.array([words.astype(kind).tobytes()], pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "own"])
+
+    return make
+
+
+def _side_by_side(docs: DataFrame, pairs: DataFrame, kind: type) -> DataFrame:
+    """Each document `a` and, of its partners, the words that aligning their chains may read."""
+    width = np.dtype(kind).itemsize
+    near = F.expr(f"substring(own, cast(at * {width} + 1 as int), cast(size * {width} as int))")
+    return beside_firsts(pairs, values_of(docs, pairs, _contents(kind)), near)
+
+
+def _texts_and_spans(batch: pa.RecordBatch, kind: type) -> Iterator[tuple]:
+    """Rows (a, b, words, spans, at); b and the last two are None for the words of `a` itself."""
+    columns = (batch.column(x).to_pylist() for x in ("a", "b", "note", "own"))
+    for a, b, note, own in zip(*columns, strict=True):
+        words = np.frombuffer(own, kind)
+        if b is None:
+            yield a, None, words, None, None
+            continue
+        spans = np.frombuffer(note, np.int64).reshape(-1, 4)
+        yield a, b, words, spans, max(0, int(spans[:, 2].min()) - REACH)
 
 
 def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
@@ -177,36 +287,41 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     columns are ignored. A passage may be listed with several sources.
     """
     docs = keyed_text(docs).filter("doc_id is not null")
-    seeds = docs.mapInArrow(_seed_rows, "seed long, doc long, place int")
-    first = seeds.groupBy("seed").agg(
-        F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("last")
-    )
-    repeated = cut_lineage(
-        first.filter("last > first.doc").select("seed", F.col("first.doc").alias("a"), F.col("first.place").alias("x"))
-    )
-    matches = (
-        seeds.join(broadcast_up_to(repeated, HELD_IDS // 2), "seed")
-        .filter("doc > a")
-        .select("a", F.col("doc").alias("b"), F.col("x").cast("long").alias("x"), F.col("place").cast("long").alias("y"))
-    )
-    pairs = cut_lineage(
-        matches.repartition("a", "b").sortWithinPartitions("a", "b", "x", "y").mapInArrow(_chain_rows, "a long, b long, note binary")
-    )
+    # parts of about 16 MB of text
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = max(8, (size >> 24).bit_length())
+    runs = tied_seeds(docs, bits).mapInArrow(_run_rows, "a long, b long, x long, y long, n long")
+    pairs = cut_lineage(runs.repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(_chain_rows, PAIRS))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one = np.zeros(0, np.uint8)
+        for batch in batches:
+            found = []
+            for a, b, two, spans, at in _texts_and_spans(batch, np.uint8):
+                if b is None:
+                    one = two
+                    continue
+                kept = []
+                for x, x_end, y, y_end in spans.tolist():
+                    back = most_drawn_out(one[max(0, x - REACH) : x][::-1], two[max(0, y - at - REACH) : y - at][::-1])
+                    on = most_drawn_out(one[x_end : x_end + REACH], two[y_end - at : y_end - at + REACH])
+                    kept.append(back + y_end - y + on >= words)
+                if any(kept):
+                    found.append((a, b, spans[kept]))
+            yield _pair_rows(found)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = np.zeros(0, np.uint64)
         for batch in batches:
             rows = []
-            columns = (batch.column(x).to_pylist() for x in ("a", "b", "note", "own"))
-            for a, b, note, own in zip(*columns, strict=True):
-                two = np.frombuffer(own, np.uint64)
+            for a, b, two, spans, at in _texts_and_spans(batch, np.uint64):
                 if b is None:
                     one = two
                     continue
-                for span in np.frombuffer(note, np.int64).reshape(-1, 4):
-                    x, x_end, y, y_end, same = align(one, two, span)
+                for span in spans:
+                    x, x_end, y, y_end, same = align(one, two, span - np.array([0, 0, at, at]))
                     if y_end - y >= words and same >= SAME_WORDS:
-                        rows.append((b, y, y_end, a, x, x_end, same))
+                        rows.append((b, y + at, y_end + at, a, x, x_end, same))
             columns = zip(*rows, strict=True) if rows else [[]] * 7
             kinds = [pa.int64()] * 6 + [pa.float64()]
             arrays = [pa.array(v, kind) for v, kind in zip(columns, kinds, strict=True)]
@@ -214,7 +329,8 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
 
     names = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "same"]
     schema = ", ".join(f"{x} {'double' if x == 'same' else 'long'}" for x in names)
-    return beside_firsts(pairs, values_of(docs, pairs, _word_rows)).mapInArrow(measure, schema).distinct()
+    pairs = cut_lineage(_side_by_side(docs, pairs, np.uint8).mapInArrow(sift, PAIRS))
+    return _side_by_side(docs, pairs, np.uint64).mapInArrow(measure, schema).distinct()
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,6 +149,23 @@ def test_planted_passages_are_found_to_the_word(spark, odd, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("percent", [10, 15, 20, 25])
+def test_edited_passages_are_found(spark, percent):
+    pick = random.Random(percent)
+    words = lambda n: [f"w{pick.randrange(50_000)}" for _ in range(n)]
+    rows, edited = [], set()
+    for i in range(0, 400, 2):
+        passage = words(100)
+        copy = list(passage)
+        for at in pick.sample(range(100), percent):
+            copy[at] = f"changed{at}"
+        rows += [(i, " ".join(words(30) + passage + words(30))), (i + 1, " ".join(words(50) + copy + words(10)))]
+        edited.add((i + 1, i))
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {(r.doc_id, r.source_id) for r in got}
+    assert found <= edited and len(found) >= 0.97 * len(edited)
+
+
 def test_best_chain_of_seeds():
     # three seeds in line, one far off it
     x, y = np.array([0, 10, 12, 20]), np.array([5, 15, 900, 25])
