@@ -1,7 +1,9 @@
 """Find passages that repeat, exactly or with edits, in several documents.
 
 All short word sequences of every text are seeds. A seed found in several documents ties each of
-them to the first one. For each such pair of documents, seeds in the same order on both sides are
+them to the first one. Where a passage's seeds lead to different places, every full-length window
+of it is tied to the first document with that window as well, so that a passage made of common
+sentences finds its source too. For each such pair of documents, seeds in the same order on both sides are
 chained, with a cost for the words between them, by way of a Fenwick tree of the best chains so
 far. A chain is then aligned outwards word by word to the ends of the passage: first on one byte
 of each word's hash, which rules out most chains, then on the whole hashes.
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duelboard.llm.columns import keyed_text, table
+from duelboard.llm.columns import HELD_IDS, broadcast_up_to, keyed_text, table
 from duelboard.llm.links import beside_firsts, values_of
 from duelboard.llm.words import hashed_words, mix, shingles
 from duelboard.session import cut_lineage
@@ -31,6 +33,7 @@ SAME_WORDS = 0.7
 REACH = 64
 # Seeds that a task gathers before it deals them out.
 HELD_SEEDS = 1_000_000
+RUN = ["a", "b", "x", "y", "n"]
 
 
 def dealt(key: np.ndarray, columns: list[np.ndarray], bits: int) -> pa.RecordBatch:
@@ -104,18 +107,51 @@ def tied_seeds(docs: DataFrame, bits: int) -> DataFrame:
     return seeds.mapInArrow(tie, kind).repartition("part").sortWithinPartitions("part")
 
 
-def _run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of n words that a document b shares with the first holder a of their seeds."""
+def _run_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Runs of n words that a document b shares with the first holder a of their seeds; and, with
+    n = 0 and their hash as a, the windows of `words` words whose seeds have no common source.
+
+    A seed's source follows from its words, so all documents that hold a window agree on whether
+    it is listed; the seeds of the others tie each holder to the first one by themselves.
+    """
+    more = max(0, words - SEED_WORDS)
     for columns in gathered(batches, 4):
-        doc, place, first, first_place = columns[:, columns[0] != columns[2]]
-        order = np.lexsort((place, place - first_place, first, doc))
-        doc, place, first, first_place = (x[order] for x in (doc, place, first, first_place))
+        order = np.lexsort((columns[1], columns[1] - columns[3], columns[2], columns[0]))
+        doc, place, first, first_place = columns[:, order]
         if not len(doc):
             continue
         starts = np.flatnonzero(_changes(doc, first, place - first_place) | (np.diff(place, prepend=place[0]) > 1))
         ends = np.append(starts[1:], len(doc)) - 1
-        found = [first[starts], doc[starts], first_place[starts], place[starts], place[ends] - place[starts] + SEED_WORDS]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["a", "b", "x", "y", "n"])
+        found = np.stack([first[starts], doc[starts], first_place[starts], place[starts], place[ends] - place[starts] + SEED_WORDS])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found[:, found[0] != found[1]]], RUN)
+
+        order = np.lexsort((columns[1], columns[0]))
+        doc, place, first, first_place = columns[:, order]
+        once = _changes(doc, place)
+        doc, place, first, first_place = (x[once] for x in (doc, place, first, first_place))
+        if len(doc) <= more:
+            continue
+        row = np.cumsum(_changes(doc, place - np.arange(len(place))))
+        source = np.cumsum(_changes(doc, first, place - first_place))
+        end = len(doc) - more
+        listed = np.flatnonzero((row[:end] == row[more:]) & (source[:end] != source[more:]))
+        sources = mix(mix(first.astype(np.uint64)) + first_place.astype(np.uint64))
+        windows = shingles(sources, more + 1)[listed].astype(np.int64)
+        none = np.zeros(len(listed), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (windows, doc[listed], none, place[listed], none)], RUN)
+
+
+def joined(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of n shared words from (x, y) on, with those that overlap or touch made one."""
+    if len(x) == 1:
+        return x, y, n
+    order = np.lexsort((x, y - x))
+    x, y, n = x[order], y[order], n[order]
+    # runs of different offsets lie far apart on one line
+    at = x + (np.cumsum(_changes(y - x)) << 40)
+    reach = np.maximum.accumulate(at + n)
+    starts = np.flatnonzero(np.append(True, at[1:] > reach[:-1]))
+    return x[starts], y[starts], reach[np.append(starts[1:], len(x)) - 1] - at[starts]
 
 
 def spread(x: np.ndarray, y: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,8 +230,8 @@ PAIRS = "a long, b long, note binary, at long, size long"
 
 
 def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Chains of runs sorted by (a, b): one row per pair with its chains' spans."""
-    names = ("a", "b", "x", "y", "n")
+    """Chains of runs sorted by (a, b): one row per pair with the spans of its chains and then of
+    its single runs, as a chain may join passages that lie too far apart to be one."""
     held = [np.zeros(0, np.int64)] * 5
 
     def work(rows: list[np.ndarray], whole: bool) -> tuple[pa.RecordBatch, list[np.ndarray]]:
@@ -204,13 +240,19 @@ def _chain_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = [0, *edges.tolist(), *([len(a)] if whole and len(a) else [])]
         found = []
         for first, last in zip(bounds, bounds[1:], strict=False):
-            own_x, own_y = spread(x[first:last], y[first:last], n[first:last])
-            spans = [(own_x[i], own_x[j] + SEED_WORDS, own_y[i], own_y[j] + SEED_WORDS) for i, j in chains(own_x, own_y)]
-            found.append((int(a[first]), int(b[first]), np.array(spans, np.int64)))
+            if last == first + 1:
+                i, j, k = int(x[first]), int(y[first]), int(n[first])
+                found.append((int(a[first]), int(b[first]), np.array([(i, i + k, j, j + k)], np.int64)))
+                continue
+            runs = joined(x[first:last], y[first:last], n[first:last])
+            own_x, own_y = (v.tolist() for v in spread(*runs))
+            spans = [(own_x[i], own_x[j] + SEED_WORDS, own_y[i], own_y[j] + SEED_WORDS) for i, j in chains(np.array(own_x), np.array(own_y))]
+            spans += [(i, i + k, j, j + k) for i, j, k in zip(*(v.tolist() for v in runs), strict=True)]
+            found.append((int(a[first]), int(b[first]), np.array(list(dict.fromkeys(spans)), np.int64)))
         return _pair_rows(found), [v[bounds[-1] :] for v in rows]
 
     for batch in batches:
-        held = [np.concatenate([v, batch.column(n).to_numpy()]) for v, n in zip(held, names, strict=True)]
+        held = [np.concatenate([v, batch.column(n).to_numpy()]) for v, n in zip(held, RUN, strict=True)]
         if len(held[0]) and (held[0][0] != held[0][-1] or held[1][0] != held[1][-1]):
             done, held = work(held, whole=False)
             yield done
@@ -290,7 +332,15 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     # parts of about 16 MB of text
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(8, (size >> 24).bit_length())
-    runs = tied_seeds(docs, bits).mapInArrow(_run_rows, "a long, b long, x long, y long, n long")
+    found = cut_lineage(
+        tied_seeds(docs, bits).mapInArrow(lambda x: _run_rows(x, words), "a long, b long, x long, y long, n long")
+    )
+    windows = found.filter("n = 0").select(F.col("a").alias("window"), "b", "y")
+    first = windows.groupBy("window").agg(F.min(F.struct("b", "y")).alias("first"), F.max("b").alias("last"))
+    first = first.filter("last > first.b").select("window", F.col("first.b").alias("a"), F.col("first.y").alias("x"))
+    first = broadcast_up_to(cut_lineage(first), HELD_IDS // 2)
+    whole = windows.join(first, "window").filter("b > a").select("a", "b", "x", "y", F.lit(words).cast("long").alias("n"))
+    runs = found.filter("n > 0").union(whole)
     pairs = cut_lineage(runs.repartition("a", "b").sortWithinPartitions("a", "b").mapInArrow(_chain_rows, PAIRS))
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -318,9 +368,13 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
                 if b is None:
                     one = two
                     continue
+                done: list[tuple[int, int]] = []
                 for span in spans:
+                    if any(start <= span[2] - at and span[3] - at <= end for start, end in done):
+                        continue
                     x, x_end, y, y_end, same = align(one, two, span - np.array([0, 0, at, at]))
                     if y_end - y >= words and same >= SAME_WORDS:
+                        done.append((y, y_end))
                         rows.append((b, y + at, y_end + at, a, x, x_end, same))
             columns = zip(*rows, strict=True) if rows else [[]] * 7
             kinds = [pa.int64()] * 6 + [pa.float64()]

@@ -166,6 +166,23 @@ def test_edited_passages_are_found(spark, percent):
     assert found <= edited and len(found) >= 0.97 * len(edited)
 
 
+def test_exact_passages_find_a_source(spark):
+    pick = random.Random(9)
+    words = lambda n: [f"w{pick.randrange(50_000)}" for _ in range(n)]
+    one, two, far = words(30), words(30), words(55)
+    texts = [
+        one,
+        two,
+        one + two,  # both sentences stand alone in earlier documents
+        words(7) + one + two,
+        far + words(120) + one + two,  # two passages in the next document at the same distance
+    ]
+    texts.append(far + words(120) + one + two)
+    docs = spark.createDataFrame([(i, " ".join(words(9) + x + words(9))) for i, x in enumerate(texts)], "doc_id long, text string")
+    got = {(r.doc_id, r.start, r.end, r.source_id) for r in passages.repeated_passages(docs).collect()}
+    assert got == {(3, 16, 76, 2), (4, 184, 244, 2), (5, 184, 244, 2), (5, 9, 64, 4)}
+
+
 def test_best_chain_of_seeds():
     # three seeds in line, one far off it
     x, y = np.array([0, 10, 12, 20]), np.array([5, 15, 900, 25])
