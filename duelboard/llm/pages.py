@@ -48,6 +48,9 @@ ASIDE_WORDS = set(
 # An element that opens while one of these is open closes it.
 CLOSES = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that hold text of the container around them.
+TEXTUAL = HEADINGS | set("address blockquote dd dl dt figcaption figure header hgroup hr li ol p pre table tbody td tfoot th thead tr ul".split())
 # Part of a site's pages that hold a template element.
 COMMON = 0.5
 LINKED = 0.5
@@ -115,6 +118,13 @@ def _is_aside(elements: list[str]) -> bool:
     return False
 
 
+def container(path: str) -> str:
+    """The innermost element of a path that isn't a heading, a paragraph or the like."""
+    while path and path.rpartition("/")[2].split(".", 1)[0] in TEXTUAL:
+        path = path.rpartition("/")[0]
+    return path
+
+
 def site_of(url: Column) -> Column:
     """The host name of a URL in lower case, or an empty text."""
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
@@ -170,6 +180,18 @@ class Template:
             above = path.rpartition("/")[0]
             if not above or above in self.slots:
                 self.slots[path] = held[path]
+        # characters of text and links in each container and all within it, and whether it has a heading
+        self.held: dict[str, list[int]] = {}
+        for path, use in self.slots.items():
+            if _is_aside(path.split("/")):
+                continue
+            around, heading = container(path), path.rpartition("/")[2].split(".", 1)[0] in HEADINGS
+            while around:
+                sums = self.held.setdefault(around, [0, 0, 0])
+                sums[0] += use["chars"]
+                sums[1] += use["links"]
+                sums[2] |= heading and use["chars"] > 0
+                around = around.rpartition("/")[0]
         self.most = max((x["chars"] - x["links"] for p, x in self.slots.items() if not _is_aside(p.split("/"))), default=0)
 
     def slot(self, path: str) -> str:
@@ -179,9 +201,12 @@ class Template:
         return path
 
     def is_main(self, slot: str) -> bool:
-        """Whether a slot outside any marked article holds text rather than links."""
-        use = self.slots.get(slot)
-        return use is None or use["links"] <= LINKED * use["chars"] and 20 * (use["chars"] - use["links"]) >= self.most
+        """Whether a slot outside any marked article stands in a container of text, not of links.
+
+        Headings, quotes and the like are short beside the paragraphs, so the container counts.
+        """
+        chars, links, heading = self.held.get(container(slot), (0, 0, 0))
+        return links <= LINKED * chars and (heading or 20 * (chars - links) >= self.most)
 
     def main_text(self, page: str) -> str:
         """The main text of one page of the site."""

@@ -326,6 +326,13 @@ def test_main_text(spark, container):
     assert (got[8].text, got[8].n_chars, got[9].text) == ("", 0, "")
 
 
+def test_short_headings_beside_long_paragraphs(spark):
+    page = "<body><div id=x><h1>Title {0}</h1><p>{1}</p><h2><a href=/>Part</a></h2><blockquote>Said</blockquote></div><div><a href=/>More</a></div></body>"
+    rows = [(i, "http://a.example/", page.format(i, f"word{i} " * 500)) for i in range(4)]
+    for row in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert row.text.split("\n\n") == [f"Title {row.page_id}", " ".join([f"word{row.page_id}"] * 500), "Part", "Said"]
+
+
 def test_articles_of_the_test_pages(spark):
     folder = data_dir("sf0.001")
     sources = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
