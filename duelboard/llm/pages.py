@@ -2,15 +2,17 @@
 
 Elements of a site's pages that occur equally often on every page (with one occurrence
 vector) form a class; classes of elements that most pages hold, and that nest, are the site's
-template. What stands between the template's elements fills its slots. Menus, adverts and the
-like are told by their elements' names and, where a page marks no article, by how little text
-and how many links a slot holds on all pages of the site; the other slots are the main text.
+template. What stands between the template's elements fills its slots. Slots whose container says
+the same on every page, or holds mostly links, are no main text. Names of elements and classes are
+evidence about the rest: menus and adverts by name are left out unless nothing else has text, and
+marked articles are the main text where they hold more of it than the other slots.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -54,6 +56,8 @@ TEXTUAL = HEADINGS | set("address blockquote dd dl dt figcaption figure header h
 # Part of a site's pages that hold a template element.
 COMMON = 0.5
 LINKED = 0.5
+# Pages that must say the same for a container to be the site's and not the article's.
+REPEATS = 3
 
 
 def blocks_of(page: str) -> tuple[list[tuple[str, str, int]], Counter]:
@@ -132,7 +136,8 @@ def site_of(url: Column) -> Column:
 
 def site_templates(pages: DataFrame) -> DataFrame:
     """Each site's template from all its pages (page_id, site, html): its elements' paths, each
-    with the characters of text and of links that its slot holds on all pages."""
+    with the characters of text and of links that its slot holds on all pages, and whether it
+    holds the same text on all of at least REPEATS pages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,23 +145,25 @@ def site_templates(pages: DataFrame) -> DataFrame:
             keys, sites, sources = (x.to_pylist() for x in batch.columns)
             for key, site, source in zip(keys, sites, sources, strict=True):
                 blocks, opened = blocks_of(source or "")
-                chars, links = Counter(), Counter()
+                chars, links, said = Counter(), Counter(), Counter()
                 for path, text, linked in blocks:
                     chars[path] += len(text)
                     links[path] += linked
-                rows += [(key, site, path, n, chars[path], links[path]) for path, n in opened.items()]
-            columns = zip(*rows, strict=True) if rows else [[]] * 6
-            kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+                    said[path] = zlib.crc32(text.encode("utf-8", "replace"), said[path])
+                rows += [(key, site, path, n, chars[path], links[path], said[path]) for path, n in opened.items()]
+            columns = zip(*rows, strict=True) if rows else [[]] * 7
+            kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
             arrays = [pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, ["page_id", "site", "path", "n", "chars", "links"])
+            yield pa.RecordBatch.from_arrays(arrays, ["page_id", "site", "path", "n", "chars", "links", "said"])
 
     counted = pages.select("page_id", "site", "html").mapInArrow(
-        count, "page_id long, site string, path string, n long, chars long, links long"
+        count, "page_id long, site string, path string, n long, chars long, links long, said long"
     )
     # two elements with one occurrence vector over a site's pages have one sum of hashes
     vector = F.sum(F.xxhash64("page_id", "n").cast("decimal(20,0)"))
     elements = counted.groupBy("site", "path").agg(
-        vector.alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
+        vector.alias("vector"), F.count("*").alias("pages"), F.sum("chars").alias("chars"), F.sum("links").alias("links"),
+        ((F.min("said") == F.max("said")) & (F.count("*") >= REPEATS)).alias("fixed"),
     )
     sizes = pages.groupBy("site").agg(F.count("*").alias("of"))
     same = Window.partitionBy("site", "vector")
@@ -165,7 +172,7 @@ def site_templates(pages: DataFrame) -> DataFrame:
         .withColumn("alike", F.count("*").over(same))
         .filter((F.col("pages") >= COMMON * F.col("of")) & ((F.col("alike") > 1) | (F.col("pages") == F.col("of"))))
         .groupBy("site")
-        .agg(F.sort_array(F.collect_list(F.struct("path", "chars", "links"))).alias("template"))
+        .agg(F.sort_array(F.collect_list(F.struct("path", "chars", "links", "fixed"))).alias("template"))
     )
 
 
@@ -180,18 +187,22 @@ class Template:
             above = path.rpartition("/")[0]
             if not above or above in self.slots:
                 self.slots[path] = held[path]
-        # characters of text and links in each container and all within it, and whether it has a heading
+        # characters of text and links in each container and all within it, whether it has a
+        # heading, and whether its text differs between pages
         self.held: dict[str, list[int]] = {}
         for path, use in self.slots.items():
-            if _is_aside(path.split("/")):
-                continue
             around, heading = container(path), path.rpartition("/")[2].split(".", 1)[0] in HEADINGS
             while around:
-                sums = self.held.setdefault(around, [0, 0, 0])
+                sums = self.held.setdefault(around, [0, 0, 0, 0])
                 sums[0] += use["chars"]
                 sums[1] += use["links"]
                 sums[2] |= heading and use["chars"] > 0
+                sums[3] |= use["chars"] > 0 and not use["fixed"]
                 around = around.rpartition("/")[0]
+        # pages that are all alike don't tell the site's text from the article's
+        filled = {p: x for p, x in self.slots.items() if x["chars"] > 0}
+        named = [x for p, x in filled.items() if not _is_aside(p.split("/"))]
+        self.differ = any(not x["fixed"] for x in named or filled.values())
         self.most = max((x["chars"] - x["links"] for p, x in self.slots.items() if not _is_aside(p.split("/"))), default=0)
 
     def slot(self, path: str) -> str:
@@ -200,22 +211,44 @@ class Template:
             path = path.rpartition("/")[0]
         return path
 
+    def is_fixed(self, path: str) -> bool:
+        """Whether a path's container says the same on every page of a site whose pages differ."""
+        return self.differ and path in self.slots and not self.held.get(container(path), (0, 0, 0, 1))[3]
+
     def is_main(self, slot: str) -> bool:
-        """Whether a slot outside any marked article stands in a container of text, not of links.
+        """Whether a slot outside any marked article holds text rather than links.
 
-        Headings, quotes and the like are short beside the paragraphs, so the container counts.
+        Headings, quotes and the like are short beside the paragraphs, so the text of the
+        container around them counts; a linked heading is judged by its container's links too.
         """
-        chars, links, heading = self.held.get(container(slot), (0, 0, 0))
-        return links <= LINKED * chars and (heading or 20 * (chars - links) >= self.most)
+        use = self.slots.get(slot)
+        if use is None:
+            return True
+        chars, links, heading, _ = self.held.get(container(slot), (use["chars"], use["links"], 0, 0))
+        linked = use["links"] > LINKED * use["chars"]
+        if slot.rpartition("/")[2].split(".", 1)[0] in HEADINGS:
+            linked = linked and links > LINKED * chars
+        return not linked and (heading or 20 * (chars - links) >= self.most)
 
     def main_text(self, page: str) -> str:
         """The main text of one page of the site."""
-        blocks = blocks_of(page)[0]
+        blocks, opened = blocks_of(page)
         paths = {path: path.split("/") if path else [] for path, _, _ in blocks}
-        marked = {path for path, own in paths.items() if any(x.split(".", 1)[0] in ARTICLE for x in own)}
-        main = {path for path in marked if not _is_aside(paths[path])}
-        if not main:
-            main = {path for path, own in paths.items() if not _is_aside(own) and self.is_main(self.slot(path))}
+        sizes: Counter = Counter()
+        for path, text, linked in blocks:
+            sizes[path] += max(0, len(text) - linked)
+        own = {path for path in paths if not self.is_fixed(path)}
+        named = {path for path in own if not _is_aside(paths[path])}
+        marked = {path for path in named if any(x.split(".", 1)[0] in ARTICLE for x in paths[path])}
+        other = {path for path in named - marked if self.is_main(self.slot(path))}
+        main = marked
+        if sum(sizes[x] for x in other) > sum(sizes[x] for x in marked):
+            # several short articles beside a longer text are teasers for other pages
+            cards = sum(n for path, n in opened.items() if path.rpartition("/")[2].split(".", 1)[0] == "article") > 1
+            main = other if cards else marked | other
+        if not main and self.differ:
+            # the names mislead where the only text that differs between pages is in such elements
+            main = {path for path in own if path in self.slots and self.is_main(path)}
         return "\n\n".join(text for path, text, _ in blocks if path in main)
 
 

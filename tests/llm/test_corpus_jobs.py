@@ -333,6 +333,20 @@ def test_short_headings_beside_long_paragraphs(spark):
         assert row.text.split("\n\n") == [f"Title {row.page_id}", " ".join([f"word{row.page_id}"] * 500), "Part", "Said"]
 
 
+def test_the_template_outweighs_element_names(spark):
+    text = lambda i: f"word{i} " * 99 + "end"
+    teasers = "<article><p>Read {0}</p></article><article><p>And {0}</p></article>"
+    sites = {
+        "cards": "<body><div><h1>Title {0}</h1><p>{1}</p></div>" + teasers + "</body>",
+        "inside": "<body><article><h1>Title {0}</h1><p>{1}</p><div class=x><p>We are the best site.</p></div></article></body>",
+        "menu": "<body><div><a href=/>" + "All our pages " * 99 + "</a></div><h1>Title {0}</h1><p>{1}</p></body>",
+        "form": "<body><form><h1>Title {0}</h1><p>{1}</p><div><p>All rights reserved</p></div></form></body>",
+    }
+    rows = [(i, f"http://{site}.example/", page.format(i, text(i))) for site, page in sites.items() for i in range(4)]
+    for row in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert row.text == f"Title {row.page_id}\n\n{text(row.page_id)}", row.url
+
+
 def test_articles_of_the_test_pages(spark):
     folder = data_dir("sf0.001")
     sources = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
