@@ -43,9 +43,10 @@ def nearest_rank_index(n: int, q: float) -> int:
 
 
 def nearest_rank_pick(sorted_values: Column, n: Column, q: float) -> Column:
-    """Pick the 'nearest' q-quantile from an ascending array whose length is the column n."""
+    """Pick the 'nearest' q-quantile from an ascending array whose length is the column n; NULL
+    from an empty one."""
     idx = F.floor((n - F.lit(1)) * F.lit(q) + F.lit(0.5)).cast("int")
-    return F.element_at(sorted_values, idx + F.lit(1))
+    return F.get(sorted_values, idx)
 
 
 def ratio_half_up_2(wins: Column, decisive: Column) -> Column:

@@ -245,10 +245,11 @@ def bootstrap_fill(
 def score_intervals(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per model: median of its replicate ratings and the 2.5% / 97.5% nearest-rank quantiles.
 
-    NULL ratings (no finite answer) are left out. Each model's list holds at most B values.
+    NULL ratings (no finite answer) are left out; a model that has no others keeps its row, with
+    NULL figures. Each model's list holds at most B values.
     """
     by = list(by)
-    stats = grid.where(F.col("rating").isNotNull()).groupBy(*by, "model_name").agg(
+    stats = grid.groupBy(*by, "model_name").agg(
         F.median("rating").alias("median"),
         F.array_sort(F.collect_list("rating")).alias("_vals"),
     )
@@ -263,10 +264,12 @@ def score_intervals(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def median_rank(intervals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Ordinal rank by descending median (rounded to 6 places), ties by model name."""
+    """Ordinal rank by descending median (rounded to 6 places), ties by model name; NULL without
+    a median."""
     by = list(by)
-    w = Window.partitionBy(*by).orderBy(F.desc(F.round("median", 6)), F.asc("model_name"))
-    return intervals.select(*by, "model_name", "median", F.row_number().over(w).alias("rank"))
+    w = Window.partitionBy(*by).orderBy(F.desc_nulls_last(F.round("median", 6)), F.asc("model_name"))
+    rank = F.when(F.col("median").isNotNull(), F.row_number().over(w))
+    return intervals.select(*by, "model_name", "median", rank.alias("rank"))
 
 
 def rank_intervals(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -294,7 +297,7 @@ def rank_intervals(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     return (
         intervals.join(ranks.select(*by, "model_name", "rank"), by + ["model_name"])
-        .join(rank_q, by + ["model_name"])
+        .join(rank_q, by + ["model_name"], "left")
         .select(
             *by,
             "model_name",
@@ -306,3 +309,28 @@ def rank_intervals(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             "rank_p97_5",
         )
     )
+
+
+def rating_superiority(grid: DataFrame) -> DataFrame:
+    """For every two models, the share of replicates that rate the first above the second.
+
+    Ratings are compared within each replicate, after rounding to 6 places; equal ones count
+    half, and replicates without a finite rating for both are left out (NULL if none is left).
+    Each pair meets once per replicate and gives both of its rows.
+    """
+    rated = grid.select("replicate", "model_name", F.round("rating", 6).alias("rating"))
+    first, second = (rated.select("replicate", *(F.col(x).alias(f"{x}_{side}") for x in ("model_name", "rating"))) for side in "ab")
+    above = F.when(F.col("rating_a") > F.col("rating_b"), 1.0).when(F.col("rating_a") == F.col("rating_b"), 0.5)
+    finite = F.col("rating_a").isNotNull() & F.col("rating_b").isNotNull()
+    shares = (
+        first.join(second, "replicate")
+        .where(F.col("model_name_a") < F.col("model_name_b"))
+        .groupBy("model_name_a", "model_name_b")
+        .agg(F.avg(F.when(finite, F.coalesce(above, F.lit(0.0)))).alias("p"))
+    )
+    a, b, p = F.col("model_name_a"), F.col("model_name_b"), F.col("p")
+    rows = F.array(
+        F.struct(a.alias("model_a"), b.alias("model_b"), p.alias("p_above")),
+        F.struct(b.alias("model_a"), a.alias("model_b"), (1 - p).alias("p_above")),
+    )
+    return shares.select(F.inline(rows))

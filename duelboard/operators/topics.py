@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from duelboard.functions.columns import md5_prefix_int
+from duelboard.operators.quantiles import exact_quantile
+from duelboard.session import cut_lineage
 
 # Default stop words removed before term extraction (English function words and courtesy
 # words of prompts); matching is case-sensitive.
@@ -118,13 +120,70 @@ def prompt_terms(prompts: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WO
     return toks.select("id", "topic", F.explode(ngrams(F.col("_toks"))).alias("term"))
 
 
-def ngram_counts(labelled: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WORDS, min_topics: int = 2) -> DataFrame:
-    """Occurrences of each term per topic, for terms found in at least `min_topics` topics."""
-    counts = prompt_terms(labelled, stop_words).groupBy("topic", "term").agg(F.count(F.lit(1)).alias("count"))
+def term_counts(labelled: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> DataFrame:
+    """Occurrences of each term per topic."""
+    return prompt_terms(labelled, stop_words).groupBy("topic", "term").agg(F.count(F.lit(1)).alias("count"))
+
+
+def shared_terms(counts: DataFrame, min_topics: int = 2) -> DataFrame:
+    """Only the terms found in at least `min_topics` topics."""
     spread = F.count(F.lit(1)).over(Window.partitionBy("term"))
     return counts.withColumn("_topics", spread).where(F.col("_topics") >= min_topics).drop("_topics")
 
 
+def ngram_counts(labelled: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WORDS, min_topics: int = 2) -> DataFrame:
+    """Occurrences of each term per topic, for terms found in at least `min_topics` topics."""
+    return shared_terms(term_counts(labelled, stop_words), min_topics)
+
+
+def moved_term_counts(counts: DataFrame, moved: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> DataFrame:
+    """Term counts after prompts have moved (id, opening_msg_lower, topic, new_topic).
+
+    Only the moved prompts are read again: their terms are taken off the old topic and added to
+    the new one. `counts` must hold all terms, those of a single topic too.
+    """
+    sides = F.array(
+        F.struct(F.col("topic"), F.lit(-1).alias("count")), F.struct(F.col("new_topic").alias("topic"), F.lit(1).alias("count"))
+    )
+    terms = with_tokens(moved.where("topic <> new_topic"), ["topic", "new_topic"], stop_words)
+    changes = terms.select("topic", "new_topic", F.explode(ngrams(F.col("_toks"))).alias("term")).select("term", F.inline(sides))
+    together = counts.select("topic", "term", "count").unionByName(changes)
+    return together.groupBy("topic", "term").agg(F.sum("count").alias("count")).where("count > 0")
+
+
+def topic_refresh(
+    labelled: DataFrame, moves: DataFrame, counts: DataFrame, k: int = 10, label_terms: int = 9
+) -> DataFrame:
+    """Every topic's size, best terms and label after outlier prompts have moved.
+
+    `labelled` are the prompts with their old topics, `moves` the new topic of each outlier (id,
+    new_topic), `counts` the old topics' `term_counts`. A topic without terms has an empty list
+    and label.
+    """
+    outliers = labelled.where(F.col("topic") == -1).join(moves.select("id", "new_topic"), "id")
+    moved = cut_lineage(outliers.select("id", "opening_msg_lower", "topic", "new_topic").where("new_topic <> -1"))
+    sides = F.array(
+        F.struct(F.lit(-1).alias("topic"), F.lit(-1).alias("n"), F.lit(0).alias("came")),
+        F.struct(F.col("new_topic").alias("topic"), F.lit(1).alias("n"), F.lit(1).alias("came")),
+    )
+    sizes = (
+        labelled.select("topic", F.lit(1).alias("n"), F.lit(0).alias("came"))
+        .unionByName(moved.select(F.inline(sides)))
+        .groupBy("topic")
+        .agg(F.sum("n").alias("n_prompts"), F.sum("came").alias("n_moved"))
+        .where("n_prompts > 0")
+    )
+    best = topic_terms(term_weights(cut_lineage(shared_terms(moved_term_counts(counts, moved)))), k)
+    ordered = F.array_sort(F.collect_list(F.struct("position", "term")))
+    terms = best.groupBy("topic").agg(F.transform(ordered, lambda x: x["term"]).alias("terms"))
+    none = F.array().cast("array<string>")
+    return (
+        sizes.join(terms, "topic", "left")
+        .withColumn("terms", F.coalesce("terms", none))
+        .withColumn("label", F.array_join(F.slice("terms", 1, label_terms), ", "))
+    )
+
+
 def term_weights(counts: DataFrame) -> DataFrame:
     """Class-based TF-IDF weight of every (topic, term); also returns idf = ln(1 + A / f)."""
     # per-topic totals have one row per topic: broadcast; the per-term total is a window over
@@ -196,31 +255,15 @@ def seeded_strength(id_col: Column) -> Column:
 
 
 def topic_samples(
-    labelled: DataFrame,
-    strength: Column,
-    k: int = 20,
-    quantile: float = 0.8,
-    min_words: int = 5,
-    seed: int = 20,
-    exact_quantile: bool = True,
+    labelled: DataFrame, strength: Column, k: int = 20, quantile: float = 0.8, min_words: int = 5, seed: int = 20
 ) -> DataFrame:
     """Up to k prompts per non-outlier topic with at least `min_words` words and a strength at
-    or above the global `quantile`, picked in seeded-hash order (ties by id).
-
-    The exact quantile (linear interpolation) keeps one count per distinct strength value, so
-    it suits strengths with few distinct values; for a continuous strength pass
-    `exact_quantile=False`, which uses a bounded-memory approximate quantile.
-    """
+    or above the global `quantile`, picked in seeded-hash order (ties by id)."""
     scored = labelled.withColumn("strength", strength)
-    if exact_quantile:
-        thr = F.percentile("strength", quantile)
-    else:
-        thr = F.percentile_approx("strength", quantile, 10000).cast("double")
-    threshold = scored.agg(thr.alias("_thr"))
+    threshold = exact_quantile(scored, "strength", quantile)
     words = F.size(F.filter(F.split(F.col("opening_msg"), WHITESPACE), lambda p: p != F.lit("")))
     eligible = (
-        scored.crossJoin(F.broadcast(threshold))
-        .where((F.col("topic") != -1) & (words >= min_words) & (F.col("strength") >= F.col("_thr")))
+        scored.where((F.col("topic") != -1) & (words >= min_words) & (F.col("strength") >= F.lit(threshold)))
         .withColumn("_key", md5_prefix_int(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string"))))
     )
     picked = top_k(

@@ -8,6 +8,7 @@ Grouped leaderboards (per category, per month) run as one job keyed by the group
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from duelboard.operators import cost as C
 from duelboard.operators import matches as M
 from duelboard.operators import pairwise as P
 from duelboard.operators import preferences as PR
+from duelboard.operators import raters as R
+from duelboard.operators.period_elo import period_elo_bootstrap
 from duelboard.plans.common import enriched_votes, known_reactions, match_table, shared_match_table, tables
 from duelboard.session import cut_lineage
 from duelboard.sources.schemas import FEEDBACK_FLAGS
@@ -44,9 +47,24 @@ def bt_summary(
 
 def elo_summary(matches: DataFrame, replicates: int, seed: int = SEED) -> DataFrame:
     """Bootstrap summary per model from Elo replays of exact hashed draws."""
-    draws = BS.bootstrap_resample(matches, replicates, seed)
-    ratings = cut_lineage(BS.bootstrap_elo(draws).select("replicate", "model_name", "rating"))
-    return BS.rank_intervals(BS.bootstrap_fill(ratings, replicates))
+    return R.rater_summary(matches, R.ELO, replicates, seed)
+
+
+# How a leaderboard can be rated: Bradley-Terry, or Elo over draws in random order.
+METHODS = {"ml": bt_summary, "elo_random": elo_summary}
+
+
+def summary_of(
+    matches: DataFrame, method: str, include_votes: bool = True, include_reactions: bool = True, replicates: int = 100
+) -> tuple[DataFrame, DataFrame]:
+    """Bootstrap summary by the given method from the chosen feedback, and the matches it is from."""
+    if method not in METHODS:
+        raise ValueError(f"unknown method {method!r}: choose one of {', '.join(METHODS)}")
+    if not (include_votes or include_reactions):
+        raise ValueError("at least one of include_votes and include_reactions must be true")
+    chosen = [source for source, wanted in (("vote", include_votes), ("reaction", include_reactions)) if wanted]
+    own = matches.where(F.col("source").isin(chosen))
+    return METHODS[method](own, replicates), own
 
 
 def with_energy(summary: DataFrame, energy: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -167,28 +185,66 @@ def final_report(spark: SparkSession, data_dir: str, replicates: int = LEADERBOA
 
 
 METHOD_COLUMNS = ["bt_votes", "bt_reactions", "bt_both", "elo_votes", "elo_reactions", "elo_both"]
+# What a leaderboard can be made from: votes, reactions.
+FEEDBACK = {"votes": (True, False), "reactions": (False, True), "both": (True, True)}
 
 
 def method_comparison(
     spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES
 ) -> DataFrame:
     """Median bootstrap ratings per model for each method and feedback source, side by side."""
-    t = tables(spark, data_dir)
-    sources = {
-        "votes": shared_match_table(t, include_reactions=False),
-        "reactions": shared_match_table(t, include_votes=False),
-        "both": shared_match_table(t),
-    }
-    parts = []
-    for name, m in sources.items():
-        parts.append(
-            bt_summary(m, replicates).select("model_name", "median", F.lit(f"bt_{name}").alias("config"))
-        )
-        parts.append(
-            elo_summary(m, replicates).select("model_name", "median", F.lit(f"elo_{name}").alias("config"))
-        )
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    wide = long.groupBy("model_name").pivot("config", METHOD_COLUMNS).agg(F.first("median"))
+    m = shared_match_table(tables(spark, data_dir))
+    parts = [
+        summary_of(m, method, *chosen, replicates)[0].select("model_name", "median", F.lit(f"{prefix}_{name}").alias("config"))
+        for name, chosen in FEEDBACK.items()
+        for method, prefix in (("ml", "bt"), ("elo_random", "elo"))
+    ]
+    wide = reduce(DataFrame.unionByName, parts).groupBy("model_name").pivot("config", METHOD_COLUMNS).agg(F.first("median"))
     return wide.select("model_name", *METHOD_COLUMNS)
+
+
+def configured_leaderboard(
+    matches: DataFrame,
+    method: str = "ml",
+    include_votes: bool = True,
+    include_reactions: bool = True,
+    replicates: int = DEFAULT_REPLICATES,
+) -> DataFrame:
+    """The leaderboard by one method ('ml' or 'elo_random') from votes, reactions or both.
+
+    Everything, energy use included, comes from the chosen feedback only. Another method, or no
+    feedback at all, is an error.
+    """
+    summary, own = summary_of(matches, method, include_votes, include_reactions, replicates)
+    return with_energy(summary, C.model_energy(own))
+
+
+def source_leaderboards(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES) -> DataFrame:
+    """Both methods' leaderboards from votes alone and from reactions alone."""
+    m = shared_match_table(tables(spark, data_dir))
+    boards = [
+        configured_leaderboard(m, method, source == "vote", source == "reaction", replicates).select(
+            F.lit(method).alias("method"), F.lit(source).alias("source"), *SUMMARY, *ENERGY
+        )
+        for method in METHODS
+        for source in ("vote", "reaction")
+    ]
+    return reduce(DataFrame.unionByName, boards)
+
+
+def period_elo_leaderboard(spark: SparkSession, data_dir: str, replicates: int = DEFAULT_REPLICATES) -> DataFrame:
+    """Leaderboard by Elo updated once per day: the Elo leaderboard for very large logs."""
+    m = shared_match_table(tables(spark, data_dir))
+    ratings = cut_lineage(period_elo_bootstrap(m, replicates, SEED))
+    return with_energy(BS.rank_intervals(BS.bootstrap_fill(ratings, replicates)), C.model_energy(m))
+
+
+def points_leaderboard(spark: SparkSession, data_dir: str, rater: R.Rater = R.POINTS, replicates: int = DEFAULT_REPLICATES) -> DataFrame:
+    """Bootstrap summary by the caller's own rating rule; by default the share of points won."""
+    return R.rater_summary(match_table(tables(spark, data_dir)), rater, replicates, SEED)
+
+
+def rating_superiority(spark: SparkSession, data_dir: str, replicates: int = LEADERBOARD_REPLICATES) -> DataFrame:
+    """How sure the leaderboard's bootstrap is that one model is rated above another."""
+    ratings = cut_lineage(BS.multinomial_bt_bootstrap(match_table(tables(spark, data_dir)), replicates, SEED))
+    return BS.rating_superiority(BS.bootstrap_fill(ratings, replicates))

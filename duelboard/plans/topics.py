@@ -59,6 +59,14 @@ def category_outliers_by_similarity(spark: SparkSession, data_dir: str) -> DataF
     return TP.outliers_by_similarity(labelled, cut_lineage(TP.term_weights(TP.ngram_counts(labelled))))
 
 
+def category_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes, terms and labels of the category topics after their outliers have moved."""
+    labelled = cut_lineage(_category_labelled(spark, data_dir))
+    counts = cut_lineage(TP.term_counts(labelled))
+    weights = cut_lineage(TP.term_weights(TP.shared_terms(counts)))
+    return TP.topic_refresh(labelled, TP.outliers_by_similarity(labelled, weights), counts)
+
+
 # ---- clustered topics ------------------------------------------------------------------
 
 def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,39 +107,28 @@ def outliers_by_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic job end to end: clusters, top terms, sizes, samples and reduced outliers.
+    """The topic job end to end: clusters, reduced outliers, top terms, sizes and samples.
 
-    Terms, sizes, samples and the hierarchy are written under the job's output folder; the
-    returned table has one row per prompt with its topic, strength, the topic after outlier
-    reduction (by similarity, then by distribution) and that topic's label.
+    Outliers move by similarity, those left by distribution; then sizes, terms and labels are
+    brought up to date. The refreshed topics, the samples and the hierarchy are written under the
+    job's output folder; the returned table has one row per prompt with its topic, strength, the
+    topic after outlier reduction and that topic's label.
     """
     labelled = cut_lineage(clustered_prompts(deduplicated_prompts(spark, data_dir)))
-    weights = cut_lineage(TP.term_weights(TP.ngram_counts(labelled)))
-    terms = TP.topic_terms(weights)
+    counts = cut_lineage(TP.term_counts(labelled))
+    weights = cut_lineage(TP.term_weights(TP.shared_terms(counts)))
+    by_similarity = cut_lineage(TP.outliers_by_similarity(labelled, weights).select("id", "new_topic"))
+    left = labelled.join(by_similarity.where("new_topic = -1"), "id", "left_semi")
+    by_distribution = TP.outliers_by_distribution(left, weights).select("id", "new_topic")
+    moves = cut_lineage(by_similarity.where("new_topic <> -1").unionByName(by_distribution))
     root = fresh_dir(spark, "topic-model")
-    terms.write.parquet(f"{root}/topic_terms")
-    sizes = TP.topic_sizes(labelled, terms)
-    sizes.write.parquet(f"{root}/topic_sizes")
-    TP.topic_samples(labelled, F.col("strength"), exact_quantile=False).write.parquet(f"{root}/topic_samples")
+    TP.topic_refresh(labelled, moves, counts).write.parquet(f"{root}/topics")
+    TP.topic_samples(labelled, F.col("strength")).write.parquet(f"{root}/topic_samples")
     TP.topic_hierarchy(weights).write.parquet(f"{root}/topic_hierarchy")
-    by_sim = TP.outliers_by_similarity(labelled, weights).select("id", F.col("new_topic").alias("_sim_topic"))
-    still_out = labelled.join(by_sim.where(F.col("_sim_topic") == -1), "id", "left_semi")
-    by_dist = TP.outliers_by_distribution(still_out, weights).select("id", F.col("new_topic").alias("_dist_topic"))
-    labels = spark.read.parquet(f"{root}/topic_sizes").select(F.col("topic").alias("final_topic"), "label")
+    labels = spark.read.parquet(f"{root}/topics").select(F.col("topic").alias("final_topic"), "label")
     return (
-        labelled.join(by_sim, "id", "left")
-        .join(by_dist, "id", "left")
-        .select(
-            "id",
-            "opening_msg",
-            "topic",
-            "strength",
-            F.when(F.col("topic") != -1, F.col("topic"))
-            .when(F.col("_sim_topic") != -1, F.col("_sim_topic"))
-            .otherwise(F.coalesce(F.col("_dist_topic"), F.lit(-1)))
-            .cast("int")
-            .alias("final_topic"),
-        )
+        labelled.join(moves, "id", "left")
+        .select("id", "opening_msg", "topic", "strength", F.coalesce("new_topic", "topic").alias("final_topic"))
         .join(F.broadcast(labels), "final_topic", "left")
         .select("id", "opening_msg", "topic", "strength", "final_topic", "label")
     )
@@ -271,3 +268,23 @@ SELECT o.id,
        coalesce(b.cosine, 0.0) AS similarity
 FROM outliers o LEFT JOIN best b USING (id)
 """
+
+# the category topics once more, after outliers have moved to the topics found above
+_MOVED_SQL = f"""
+SELECT l.id, l.opening_msg, l.opening_msg_lower, coalesce(o.new_topic, l.topic) AS topic, l.topic AS old_topic
+FROM ({_LABELLED_SQL}) l LEFT JOIN ({CATEGORY_OUTLIERS_SQL}) o USING (id)
+"""
+
+CATEGORY_REFRESH_SQL = f"""
+WITH sizes AS (
+  SELECT topic, count(*) AS n_prompts, count(*) FILTER (WHERE old_topic = -1 AND topic <> -1) AS n_moved
+  FROM ({_MOVED_SQL}) GROUP BY topic
+),
+best AS (
+  SELECT topic, list(term ORDER BY position) AS terms
+  FROM ({CATEGORY_TOP_TERMS_SQL.replace(_LABELLED_SQL, _MOVED_SQL)}) GROUP BY topic
+)
+SELECT topic, n_prompts, n_moved, coalesce(terms, []) AS terms,
+       coalesce(array_to_string(terms[1:9], ', '), '') AS label
+FROM sizes LEFT JOIN best USING (topic)
+"""
