@@ -32,7 +32,7 @@ SAME_WORDS = 0.7
 # Words by which a chain may be drawn out at either end.
 REACH = 64
 # Seeds that a task gathers before it deals them out.
-HELD_SEEDS = 1_000_000
+HELD_SEEDS = 400_000
 RUN = ["a", "b", "x", "y", "n"]
 
 
@@ -320,15 +320,33 @@ def _texts_and_spans(batch: pa.RecordBatch, kind: type) -> Iterator[tuple]:
         yield a, b, words, spans, max(0, int(spans[:, 2].min()) - REACH)
 
 
+def _copies(docs: DataFrame, words: int) -> DataFrame:
+    """Documents with the text of an earlier one, of at least `words` words: doc_id, first, size.
+
+    Texts are told apart by their SHA-256.
+    """
+    digests = cut_lineage(docs.select("doc_id", F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest")).filter("digest is not null"))
+    classes = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    firsts = broadcast_up_to(cut_lineage(classes.select("digest", "first")), HELD_IDS // 4)
+    size = F.size(F.array_remove(F.split("text", r"[\x09-\x0D\x20]+"), ""))
+    sizes = docs.join(firsts, F.col("doc_id") == F.col("first"), "left_semi").select(F.col("doc_id").alias("first"), size.alias("size"))
+    long = broadcast_up_to(cut_lineage(sizes.filter(F.col("size") >= words).distinct()), HELD_IDS // 4)
+    return cut_lineage(digests.join(firsts, "digest").filter("doc_id <> first").join(long, "first").select("doc_id", "first", "size").distinct())
+
+
 def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     """Passages of at least `words` words that a document (doc_id, text) repeats from another
     with a smaller doc_id: doc_id, start, end, source_id, source_start, source_end, same.
 
     Places count words from 0; `end` is exclusive. `same` is the part of the words that both
     share. NULL, empty and short texts have none; rows with one doc_id count as one text; other
-    columns are ignored. A passage may be listed with several sources.
+    columns are ignored. A passage may be listed with several sources. A document whose whole
+    text an earlier one has is listed once, as that one's copy; only the first of equal texts is
+    searched for passages.
     """
     docs = keyed_text(docs).filter("doc_id is not null")
+    copies = _copies(docs, words)
+    docs = docs.join(broadcast_up_to(copies.select("doc_id"), HELD_IDS), "doc_id", "left_anti")
     # parts of about 16 MB of text
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(8, (size >> 24).bit_length())
@@ -384,7 +402,10 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
     names = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "same"]
     schema = ", ".join(f"{x} {'double' if x == 'same' else 'long'}" for x in names)
     pairs = cut_lineage(_side_by_side(docs, pairs, np.uint8).mapInArrow(sift, PAIRS))
-    return _side_by_side(docs, pairs, np.uint64).mapInArrow(measure, schema).distinct()
+    whole = F.col("size").cast("long")
+    zero = F.lit(0).cast("long")
+    copied = copies.select("doc_id", zero, whole, F.col("first"), zero, whole, F.lit(1.0))
+    return _side_by_side(docs, pairs, np.uint64).mapInArrow(measure, schema).distinct().union(copied)
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

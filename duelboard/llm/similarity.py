@@ -4,8 +4,12 @@ Two sets with a Jaccard similarity of at least the threshold differ in a bounded
 shingles. Hashing all shingles into more segments than that leaves some segment equal in both
 sets, so sets that share no segment need no comparison. Sizes are taken in bands, each with as
 many segments as its largest sets can differ in. Short texts get half as many segments, each
-also indexed with any one shingle left out: then a segment may differ by one shingle. Pairs
-that share an entry are compared exactly.
+also indexed with any one shingle left out: then a segment may differ by one shingle.
+
+Some segments hold nothing but words that very many texts share, and would bring all of those
+together. So there are a few segments more than needed, and every set gives up as many entries:
+those that cost most, being shared by most sets. Linked sets share more entries than either gives
+up, and the rarest of them is given up by neither. Pairs that share an entry are compared exactly.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from duelboard.llm.columns import HELD_IDS, broadcast_up_to, keyed_text, table
 from duelboard.llm.links import beside_firsts, components, values_of
@@ -26,6 +31,9 @@ from duelboard.session import cut_lineage
 # Bands up to this size index segments with one shingle left out: it costs an entry a shingle,
 # which only short texts can afford and only they need, as their segments are few.
 SHORT = 64
+# Entries that every set gives up, for each band: a few, and one more for so many segments.
+GIVEN_UP = 2
+SEGMENTS_GIVEN_UP = 16
 # 64-bit numbers in a set's short sketch, and the least in its full one.
 SKETCH = 8
 
@@ -53,28 +61,30 @@ class Bands:
             self.lows.append(self.lows[-1] * 100 // self.percent + 1)
         return int(np.searchsorted(self.lows, size, "right")) - 1
 
-    def segments(self, band: int) -> tuple[int, int, bool]:
-        """For pairs whose larger set is in a band: segments, how many equal ones beyond the
-        first every pair has, and whether one shingle may be left out of each."""
+    def segments(self, band: int) -> tuple[int, int, int, bool]:
+        """For pairs whose larger set is in a band: segments, how many of them may be empty in
+        both sets, how many entries each set gives up, and whether one shingle may be left out
+        of each segment."""
         self.of(self.lows[band])
         top = self.lows[band + 1] - 1
         different = max(most_different(total, self.percent) for total in range(max(2, 2 * top - 3), 2 * top + 1))
         if different < 1:
-            return 0, 0, False  # only equal sets
-        if top <= SHORT:
-            return (different + 2) // 2, 0, True
-        spare = 2 + different // 32
-        return different + 1 + spare, spare, False
+            return 0, 0, 0, False  # only equal sets
+        needed = (different + 2) // 2 if top <= SHORT else different + 1
+        given_up = GIVEN_UP + needed // SEGMENTS_GIVEN_UP
+        spare = 0 if top <= SHORT else 2 + different // 32
+        return needed + spare + given_up, spare, given_up, top <= SHORT
 
 
-def index_entries(own: np.ndarray, bands: Bands) -> np.ndarray:
-    """The index entries of one set: hashes of its segments for each band it has partners in."""
+def index_entries(own: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The index entries of one set: hashes of its segments for each band it has partners in,
+    with the band and how many of the band's entries the set gives up."""
+    found = [(np.zeros(0, np.uint64), 0, 0)]
     if not len(own):
-        return own
-    found = []
+        return tuple(np.zeros(0, x) for x in (np.uint64, np.int32, np.int32))
     band = bands.of(len(own))
     for larger in (band, band + 1):
-        count, spare, leave_out = bands.segments(larger)
+        count, spare, given_up, leave_out = bands.segments(larger)
         if not count or larger > band and 100 * len(own) < bands.percent * bands.lows[larger]:
             continue
         segment = ((own >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.uint32)  # rises with `own`
@@ -90,8 +100,9 @@ def index_entries(own: np.ndarray, bands: Bands) -> np.ndarray:
             # sets with few empty segments share a filled one; those with more meet here
             hollow = np.setdiff1d(np.arange(count, dtype=np.uint32), filled)
             places, entries = np.concatenate([places, hollow]), np.concatenate([entries, np.zeros(empty, np.uint64)])
-        found.append(mix(entries ^ mix(places.astype(np.uint64) + (np.uint64(larger) << np.uint64(32)))))
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+        found.append((np.unique(mix(entries ^ mix(places.astype(np.uint64) + (np.uint64(larger) << np.uint64(32))))), larger, given_up))
+    sizes = [len(x) for x, _, _ in found]
+    return np.concatenate([x for x, _, _ in found]), *(np.repeat(np.array([x[i] for x in found], np.int32), sizes) for i in (1, 2))
 
 
 def _rows_of_sets(make: Callable, names: list[str], size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,8 +145,23 @@ def _packed(key: int, own: np.ndarray) -> list[pa.Array]:
 
 
 def _entries(bands: Bands, key: int, own: np.ndarray) -> list[pa.Array]:
-    entries = index_entries(own, bands).astype(np.int64)
-    return [pa.array(entries), pa.array(np.full(len(entries), key))]
+    entries, band, given_up = index_entries(own, bands)
+    return [pa.array(entries.astype(np.int64)), pa.array(np.full(len(entries), key)), pa.array(band), pa.array(given_up)]
+
+
+def _costly_entries_given_up(entries: DataFrame, shared: DataFrame) -> DataFrame:
+    """Members (b) of the entries that more than two texts share, with the entry's first text (a),
+    after each text has given up the entries that most texts share."""
+    crowded = broadcast_up_to(shared.filter("n > 2").select("entry", "n"), HELD_IDS)
+    dearest = Window.partitionBy("doc", "band").orderBy(F.desc("n"), "entry")
+    kept = cut_lineage(
+        entries.join(crowded, "entry")
+        .withColumn("place", F.row_number().over(dearest))
+        .filter("place > given_up")
+        .select("entry", F.col("doc").alias("b"))
+    )
+    first = kept.groupBy("entry").agg(F.min("b").alias("a"), F.max("b").alias("last")).filter("a < last").select("entry", "a")
+    return kept.join(broadcast_up_to(cut_lineage(first), HELD_IDS), "entry").select("entry", "a", "b").filter("a <> b")
 
 
 def compare(pairs: DataFrame, docs: DataFrame, size: int) -> DataFrame:
@@ -188,13 +214,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     texts = docs.filter("doc_id is not null").join(broadcast_up_to(others, HELD_IDS), "doc_id", "left_anti")
 
     bands = Bands(percent)
-    entries = texts.mapInArrow(partial(_rows_of_sets, partial(_entries, bands), ["entry", "doc"], size), "entry long, doc long")
+    entries = texts.mapInArrow(partial(_rows_of_sets, partial(_entries, bands), ["entry", "doc", "band", "given_up"], size), "entry long, doc long, band int, given_up int")
     shared = cut_lineage(
         entries.groupBy("entry").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count("*").alias("n")).filter("a < b")
     )
     # every text with the first of its entry; entries of two texts are settled by that
-    crowded = broadcast_up_to(shared.filter("n > 2").select("entry", "a"), HELD_IDS)
-    members = cut_lineage(entries.join(crowded, "entry").select("entry", "a", F.col("doc").alias("b")).filter("a <> b"))
+    members = cut_lineage(_costly_entries_given_up(entries, shared))
     sketches = sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "short", "full").dropDuplicates(["id"])
     pairs = shared.filter("n = 2").select("a", "b").union(members.select("a", "b")).distinct()
     pairs = _likely(pairs, sketches, percent)

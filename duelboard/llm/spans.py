@@ -55,12 +55,19 @@ def cut_words(docs: DataFrame, spans: DataFrame, breaks: str) -> DataFrame:
     Documents without spans stay as they are, NULL texts included; those that have nothing
     left but marks and white space are dropped.
     """
-    cuts = merged_spans(spans).withColumnRenamed("cuts", "_cuts")
-    left = F.when(F.col("_cuts").isNotNull() & F.col("text").isNotNull(), without_words(F.col("text"), F.col("_cuts"), breaks))
-    out = docs.join(cuts, "doc_id", "left").withColumn("_left", left)
-    out = out.filter(F.col("_left").isNull() | F.col("_left").rlike(r"[\p{L}\p{N}]"))
-    out = out.withColumn("text", F.coalesce("_left", "text"))
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        out = out.withColumn("n_chars", F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.char_length("text")).cast(kind))
-    return out.select(docs.columns)
+    # the documents' columns stay in one struct, so none can clash with the cuts
+    rows = docs.select(F.struct("*").alias("doc"))
+    text = F.col("doc.text")
+    cut = rows.join(merged_spans(spans), F.col("doc.doc_id") == F.col("doc_id"), "left").select(
+        "doc", F.when(F.col("cuts").isNotNull() & text.isNotNull(), without_words(text, F.col("cuts"), breaks)).alias("left")
+    )
+    cut = cut.filter(F.col("left").isNull() | F.col("left").rlike(r"[\p{L}\p{N}]"))
+    new = {"text": F.col("left"), "n_chars": F.char_length("left")}
+    return cut.select(
+        *(
+            F.when(F.col("left").isNotNull(), new[x.name].cast(x.dataType)).otherwise(F.col("doc")[x.name]).alias(x.name)
+            if x.name in new
+            else F.col("doc")[x.name].alias(x.name)
+            for x in docs.schema
+        )
+    )

@@ -123,12 +123,40 @@ def test_near_duplicates_equal_all_pairs(spark, size, percent):
     assert got == groups(rows, size, percent)
 
 
+def test_near_duplicates_among_texts_that_share_a_notice(spark):
+    # made up: every text ends with the same notice, so very many share some of their entries
+    pick = random.Random(11)
+    notice = [f"n{i}" for i in range(40)]
+    rows = []
+    for _ in range(80):
+        words = [f"w{pick.randrange(9000)}" for _ in range(pick.choice([30, 90, 300]))]
+        rows.append((len(rows), " ".join(words + notice)))
+        if pick.random() < 0.3:
+            for place in pick.sample(range(len(words)), len(words) // 60 + 1):
+                words[place] = "changed"
+            rows.append((len(rows), " ".join(words + notice)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == groups(rows, 5, 80)
+
+
 def test_near_duplicates_of_nothing(empty):
     assert similarity.similar_groups(empty).count() == 0
 
 
 # ---- repeated passages
 
+def test_a_copied_text_is_one_passage(spark):
+    pick = random.Random(8)
+    words = lambda n: " ".join(f"w{pick.randrange(5000)}" for _ in range(n))
+    long, short, passage = words(70), words(49), words(55)
+    rows = [(1, long), (2, short), (3, short), (5, f"{words(9)} {passage}"), (6, long), (7, long), (8, f"{passage} {words(20)}"), (9, f"{passage} {words(20)}")]
+    rows += [(10, rows[-1][1])]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    spans = sorted((r.doc_id, r.start, r.end, r.source_id) for r in found)
+    assert [x for x in spans if x[0] in (6, 7, 10)] == [(6, 0, 70, 1), (7, 0, 70, 1), (10, 0, 75, 9)]
+    assert {x[0] for x in spans} == {6, 7, 8, 9, 10} and (8, 0, 55, 5) in spans
+
+
 def test_planted_passages_are_found_to_the_word(spark, odd, empty):
     pick = random.Random(5)
     words = lambda n: [f"w{pick.randrange(5000)}" for _ in range(n)]
