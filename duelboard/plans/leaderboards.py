@@ -170,7 +170,7 @@ def report(
         board.join(mwp, "model_name", "left")
         .join(wwr, "model_name", "left")
         .join(prefs, "model_name", "left")
-        .orderBy("rank")
+        .orderBy(F.asc_nulls_last("rank"))
     )
 
 

@@ -145,3 +145,15 @@ draws AS (
 SELECT d.replicate, d.draw, m.conversation_pair_id, m.source, m.model_a, m.model_b, m.score
 FROM draws d JOIN m USING (idx)
 """
+
+TRAINING_ROWS_SQL = f"""
+WITH p AS ({basic.PAIR_COUNTS_SQL}),
+models AS (SELECT model_a AS m, CAST(row_number() OVER (ORDER BY model_a) - 1 AS INTEGER) AS i FROM (SELECT DISTINCT model_a FROM p)),
+labelled AS (
+  SELECT model_a, model_b, 1 AS label, CAST(2 * a_wins + draws AS DOUBLE) AS weight FROM p
+  UNION ALL SELECT model_a, model_b, 0, CAST(2 * b_wins + draws AS DOUBLE) FROM p
+)
+SELECT model_a, model_b, CAST(label AS INTEGER) AS label, weight, ln(10) AS feature_a, -ln(10) AS feature_b,
+       a.i AS model_index_a, b.i AS model_index_b
+FROM labelled JOIN models a ON model_a = a.m JOIN models b ON model_b = b.m
+"""
