@@ -145,6 +145,11 @@ def _packed(key: int, own: np.ndarray) -> list[pa.Array]:
 
 
 def _entries(bands: Bands, key: int, own: np.ndarray) -> list[pa.Array]:
+    entries = index_entries(own, bands)[0].astype(np.int64)
+    return [pa.array(entries), pa.array(np.full(len(entries), key))]
+
+
+def _banded_entries(bands: Bands, key: int, own: np.ndarray) -> list[pa.Array]:
     entries, band, given_up = index_entries(own, bands)
     return [pa.array(entries.astype(np.int64)), pa.array(np.full(len(entries), key)), pa.array(band), pa.array(given_up)]
 
@@ -214,12 +219,16 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     texts = docs.filter("doc_id is not null").join(broadcast_up_to(others, HELD_IDS), "doc_id", "left_anti")
 
     bands = Bands(percent)
-    entries = texts.mapInArrow(partial(_rows_of_sets, partial(_entries, bands), ["entry", "doc", "band", "given_up"], size), "entry long, doc long, band int, given_up int")
+    entries = texts.mapInArrow(partial(_rows_of_sets, partial(_entries, bands), ["entry", "doc"], size), "entry long, doc long")
     shared = cut_lineage(
         entries.groupBy("entry").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), F.count("*").alias("n")).filter("a < b")
     )
     # every text with the first of its entry; entries of two texts are settled by that
-    members = cut_lineage(_costly_entries_given_up(entries, shared))
+    columns = ["entry", "doc", "band", "given_up"]
+    banded = texts.mapInArrow(
+        partial(_rows_of_sets, partial(_banded_entries, bands), columns, size), "entry long, doc long, band int, given_up int"
+    )
+    members = cut_lineage(_costly_entries_given_up(banded, shared))
     sketches = sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "short", "full").dropDuplicates(["id"])
     pairs = shared.filter("n = 2").select("a", "b").union(members.select("a", "b")).distinct()
     pairs = _likely(pairs, sketches, percent)
