@@ -273,8 +273,11 @@ def drawn_out(one: np.ndarray, two: np.ndarray) -> int:
 def most_drawn_out(one: np.ndarray, two: np.ndarray) -> int:
     """The most that `drawn_out` can give for words of which only a part of the hash is known."""
     size = min(len(one), len(two), REACH)
-    above = np.flatnonzero(np.cumsum(np.where(one[:size] == two[:size], 1, -2)) > 0)
-    return int(above[-1]) + 1 if len(above) else 0
+    same = (one[:size] == two[:size]).tobytes()
+    # the longest start of which more than two thirds agree: no longer one can have more that do
+    while size and (most := (3 * same.count(1, 0, size) - 1) // 2) < size:
+        size = max(most, 0)
+    return size
 
 
 def align(one: np.ndarray, two: np.ndarray, span: np.ndarray) -> tuple[int, int, int, int, float]:
@@ -371,9 +374,12 @@ def repeated_passages(docs: DataFrame, words: int = PASSAGE_WORDS) -> DataFrame:
                     continue
                 kept = []
                 for x, x_end, y, y_end in spans.tolist():
-                    back = most_drawn_out(one[max(0, x - REACH) : x][::-1], two[max(0, y - at - REACH) : y - at][::-1])
-                    on = most_drawn_out(one[x_end : x_end + REACH], two[y_end - at : y_end - at + REACH])
-                    kept.append(back + y_end - y + on >= words)
+                    size = y_end - y
+                    if size < words:
+                        size += most_drawn_out(one[max(0, x - REACH) : x][::-1], two[max(0, y - at - REACH) : y - at][::-1])
+                    if size < words:
+                        size += most_drawn_out(one[x_end : x_end + REACH], two[y_end - at : y_end - at + REACH])
+                    kept.append(size >= words)
                 if any(kept):
                     found.append((a, b, spans[kept]))
             yield _pair_rows(found)

@@ -145,6 +145,17 @@ def test_near_duplicates_of_nothing(empty):
 
 # ---- repeated passages
 
+def test_no_chain_is_drawn_out_further_than_foretold():
+    draw = np.random.default_rng(4)
+    for share in (0.0, 0.3, 0.6, 0.7, 0.9, 1.0):
+        for size in (0, 1, 2, 30, 64, 90):
+            one = draw.integers(0, 200, size).astype(np.uint8)
+            two = np.where(draw.random(size) < share, one, one + 1).astype(np.uint8)
+            worth = np.cumsum(np.where(one == two, 1, -2)[: passages.REACH])
+            expected = max((i + 1 for i, x in enumerate(worth) if x > 0), default=0)
+            assert passages.most_drawn_out(one, two) == expected >= passages.drawn_out(one, two)
+
+
 def test_a_copied_text_is_one_passage(spark):
     pick = random.Random(8)
     words = lambda n: " ".join(f"w{pick.randrange(5000)}" for _ in range(n))
