@@ -22,7 +22,6 @@ from pyspark.sql.window import Window
 
 from duelboard.llm.columns import keyed_text, table, utf8
 from duelboard.llm.words import word_passes
-from duelboard.session import cut_lineage
 
 TOP = 20
 # Query text that one search holds; more queries are searched in several turns.
