@@ -14,7 +14,7 @@ from duelboard.operators import raters as R
 from duelboard.operators.period_elo import period_elo, period_elo_bootstrap
 from duelboard.plans import leaderboards
 from duelboard.plans.common import match_table, tables
-from test_leaderboards import assert_within_allowed_error, exact_draw_summary
+from test_leaderboards import exact_draw_summary
 
 
 def by_model(rows):
