@@ -3,9 +3,10 @@
 Elements of a site's pages that occur equally often on every page (with one occurrence
 vector) form a class; classes of elements that most pages hold, and that nest, are the site's
 template. What stands between the template's elements fills its slots. Slots whose container says
-the same on every page, or holds mostly links, are no main text. Names of elements and classes are
-evidence about the rest: menus and adverts by name are left out unless nothing else has text, and
-marked articles are the main text where they hold more of it than the other slots.
+the same on every page, or holds mostly links, are no main text, and how long a slot's text is
+doesn't matter. Names of elements are evidence about the rest: menus are left out, and a marked
+article is the main text. Names of classes are weaker: they don't count for an element that holds
+the page's own title or is its only article, nor where nothing else has text.
 """
 
 from __future__ import annotations
@@ -24,14 +25,19 @@ from pyspark.sql.window import Window
 
 from duelboard.llm.columns import table
 
+# Quotes count only after an equals sign, as in browsers. Every part matches possessively and a tag
+# that never closes reaches to the end of the page, so no character is read more than a few times.
+ATTRIBUTES = r"((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)"
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?/][^>]*>",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(script|style|noscript|template|textarea|title|svg|iframe)(?=[\s/>]){ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+){ATTRIBUTES}(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*+=\s*+(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+# Elements nested deeper than this lie side by side, as in browsers.
+DEEPEST = 512
 
 # Elements that stand in a line of text and part no blocks.
 INLINE = set(
@@ -58,14 +64,18 @@ COMMON = 0.5
 LINKED = 0.5
 # Pages that must say the same for a container to be the site's and not the article's.
 REPEATS = 3
+# A site with at least this part (one in ...) of all pages is large; there can't be more such sites.
+LARGE_SITES = 1000
+TASK_PAGES = 1000
 
 
 def blocks_of(page: str) -> tuple[list[tuple[str, str, int]], Counter]:
     """A page's blocks of text (path of elements, text, characters in links) in order, and how
     often each path of elements opens."""
-    stack: list[str] = []
+    stack: list[tuple[str, str]] = []
     blocks: list[tuple[str, str, int]] = []
     opened: Counter = Counter()
+    still_open: Counter = Counter()
     text: list[str] = []
     path, linked, in_link, at = "", 0, False, 0
 
@@ -82,41 +92,53 @@ def blocks_of(page: str) -> tuple[list[tuple[str, str, int]], Counter]:
             text.append(page[at : tag.start()])
             linked += (tag.start() - at) * in_link
         at = tag.end()
-        name = (tag[3] or "").lower()
+        closing, name, attributes = tag[3], (tag[4] or "").lower(), tag[5]
         if not name or name in INLINE:
             if name == "br":
                 text.append(" ")
             elif name == "a":
-                in_link = not tag[2]
+                in_link = not closing
             continue
         close_block()
-        if tag[2]:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth].split(".", 1)[0] == name:
-                    del stack[depth:]
+        if closing:
+            while still_open[name]:
+                last = stack.pop()[0]
+                still_open[last] -= 1
+                if last == name:
                     break
         else:
             ends = CLOSES.get(name, {"p"} if name in ENDS_P else set())
-            while stack and stack[-1].split(".", 1)[0] in ends:
-                stack.pop()
-            marks = " ".join(x.strip("\"'") for x in NAMED.findall(tag[4])).lower()
-            element = ".".join([name, *sorted(set(re.findall(r"[a-z0-9]+", marks)))])
-            opened["/".join([*stack, element])] += 1
-            if name not in VOID and not tag[4].endswith("/"):
-                stack.append(element)
-        path = "/".join(stack)
+            while stack and (stack[-1][0] in ends or len(stack) >= DEEPEST):
+                still_open[stack.pop()[0]] -= 1
+            # numbers in names tell pages of a site apart, not elements
+            marks = " ".join(x.strip("\"'") for x in NAMED.findall(attributes)).lower()
+            element = ".".join([name.replace(".", ""), *sorted(set(re.findall(r"[a-z]+", marks)))])
+            own = f"{stack[-1][1]}/{element}" if stack else element
+            opened[own] += 1
+            if name not in VOID and not attributes.endswith("/"):
+                stack.append((name, own))
+                still_open[name] += 1
+        path = stack[-1][1] if stack else ""
     if at < len(page):
         text.append(page[at:])
     close_block()
     return blocks, opened
 
 
-def _is_aside(elements: list[str]) -> bool:
-    """Whether a path leaves the article. A header inside an article belongs to it."""
+def parts_above(path: str) -> list[str]:
+    """A path and the paths of all elements around it, outermost first."""
+    return [path[:at] for at, char in enumerate(path) if char == "/"] + [path] if path else []
+
+
+def _is_aside(path: str, kept: set[str]) -> bool:
+    """Whether a path leaves the article. A header inside an article belongs to it, and the
+    classes of elements in `kept` don't count."""
     inside = False
-    for element in elements:
-        name, *words = element.split(".")
-        if name in ASIDE_ELEMENTS and not (inside and name == "header") or ASIDE_WORDS & set(words) and name not in ("html", "body"):
+    for part in parts_above(path):
+        name, *words = part.rpartition("/")[2].split(".")
+        if name in ASIDE_ELEMENTS and not (inside and name == "header"):
+            return True
+        if ASIDE_WORDS & set(words) and name not in ("html", "body", "main") and part not in kept:
             return True
         inside = inside or name in ARTICLE
     return False
@@ -169,8 +191,9 @@ def site_templates(pages: DataFrame) -> DataFrame:
     same = Window.partitionBy("site", "vector")
     return (
         elements.join(sizes, "site")
+        .filter(F.col("pages") >= COMMON * F.col("of"))
         .withColumn("alike", F.count("*").over(same))
-        .filter((F.col("pages") >= COMMON * F.col("of")) & ((F.col("alike") > 1) | (F.col("pages") == F.col("of"))))
+        .filter((F.col("alike") > 1) | (F.col("pages") == F.col("of")))
         .groupBy("site")
         .agg(F.sort_array(F.collect_list(F.struct("path", "chars", "links", "fixed"))).alias("template"))
     )
@@ -187,23 +210,21 @@ class Template:
             above = path.rpartition("/")[0]
             if not above or above in self.slots:
                 self.slots[path] = held[path]
-        # characters of text and links in each container and all within it, whether it has a
-        # heading, and whether its text differs between pages
+        # characters of text and links in each container and all within it, and whether its text
+        # differs between pages
         self.held: dict[str, list[int]] = {}
         for path, use in self.slots.items():
-            around, heading = container(path), path.rpartition("/")[2].split(".", 1)[0] in HEADINGS
+            around = container(path)
             while around:
-                sums = self.held.setdefault(around, [0, 0, 0, 0])
+                sums = self.held.setdefault(around, [0, 0, 0])
                 sums[0] += use["chars"]
                 sums[1] += use["links"]
-                sums[2] |= heading and use["chars"] > 0
-                sums[3] |= use["chars"] > 0 and not use["fixed"]
+                sums[2] |= use["chars"] > 0 and not use["fixed"]
                 around = around.rpartition("/")[0]
         # pages that are all alike don't tell the site's text from the article's
         filled = {p: x for p, x in self.slots.items() if x["chars"] > 0}
-        named = [x for p, x in filled.items() if not _is_aside(p.split("/"))]
+        named = [x for p, x in filled.items() if not _is_aside(p, set())]
         self.differ = any(not x["fixed"] for x in named or filled.values())
-        self.most = max((x["chars"] - x["links"] for p, x in self.slots.items() if not _is_aside(p.split("/"))), default=0)
 
     def slot(self, path: str) -> str:
         """The innermost template element that a path leads through."""
@@ -212,40 +233,45 @@ class Template:
         return path
 
     def is_fixed(self, path: str) -> bool:
-        """Whether a path's container says the same on every page of a site whose pages differ."""
-        return self.differ and path in self.slots and not self.held.get(container(path), (0, 0, 0, 1))[3]
+        """Whether a path's container says the same on every page of a site whose pages differ.
 
-    def is_main(self, slot: str) -> bool:
-        """Whether a slot outside any marked article holds text rather than links.
+        Text that stands in a container itself, not in a paragraph or the like, counts alone.
+        """
+        if not self.differ or path not in self.slots:
+            return False
+        around = container(path)
+        return self.slots[path]["fixed"] if around == path else not self.held.get(around, (0, 0, 1))[2]
+
+    def is_main(self, path: str) -> bool:
+        """Whether the slot that a path leads to holds text rather than links.
 
-        Headings, quotes and the like are short beside the paragraphs, so the text of the
-        container around them counts; a linked heading is judged by its container's links too.
+        A linked heading is judged by the links of the container around it.
         """
+        slot = self.slot(path)
         use = self.slots.get(slot)
         if use is None:
             return True
-        chars, links, heading, _ = self.held.get(container(slot), (use["chars"], use["links"], 0, 0))
-        linked = use["links"] > LINKED * use["chars"]
-        if slot.rpartition("/")[2].split(".", 1)[0] in HEADINGS:
-            linked = linked and links > LINKED * chars
-        return not linked and (heading or 20 * (chars - links) >= self.most)
+        chars, links = use["chars"], use["links"]
+        if slot.rpartition("/")[2].split(".", 1)[0] in HEADINGS and links > LINKED * chars:
+            chars, links, _ = self.held.get(container(slot), (chars, links, 0))
+        return links <= LINKED * chars
 
     def main_text(self, page: str) -> str:
         """The main text of one page of the site."""
         blocks, opened = blocks_of(page)
-        paths = {path: path.split("/") if path else [] for path, _, _ in blocks}
-        sizes: Counter = Counter()
-        for path, text, linked in blocks:
-            sizes[path] += max(0, len(text) - linked)
-        own = {path for path in paths if not self.is_fixed(path)}
-        named = {path for path in own if not _is_aside(paths[path])}
-        marked = {path for path in named if any(x.split(".", 1)[0] in ARTICLE for x in paths[path])}
-        other = {path for path in named - marked if self.is_main(self.slot(path))}
-        main = marked
-        if sum(sizes[x] for x in other) > sum(sizes[x] for x in marked):
-            # several short articles beside a longer text are teasers for other pages
-            cards = sum(n for path, n in opened.items() if path.rpartition("/")[2].split(".", 1)[0] == "article") > 1
-            main = other if cards else marked | other
+        own = {path for path, _, _ in blocks if not self.is_fixed(path)}
+        articles = {path: n for path, n in opened.items() if path.rpartition("/")[2].split(".", 1)[0] == "article"}
+        outer = [x for x in articles if not any(y in articles for y in parts_above(x)[:-1])]
+        # classes say little about what holds the page's own title, or about its only article
+        kept = {part for path in own if path.rpartition("/")[2].split(".", 1)[0] == "h1" for part in parts_above(path)}
+        if len(outer) == 1 and articles[outer[0]] == 1:
+            kept.add(outer[0])
+        named = {path for path in own if not _is_aside(path, kept)}
+        # several articles side by side are teasers for other pages, unless there is no other text
+        teasers = {x for x in outer if len(outer) > 1 or articles[x] > 1}
+        cards = {path for path in named if teasers.intersection(parts_above(path))}
+        marked = {path for path in named - cards if any(x.split(".", 1)[0] in ARTICLE for x in path.split("/"))}
+        main = marked or {path for path in named - cards if self.is_main(path)} or cards
         if not main and self.differ:
             # the names mislead where the only text that differs between pages is in such elements
             main = {path for path in own if path in self.slots and self.is_main(path)}
@@ -275,8 +301,18 @@ def extract_text(pages: DataFrame) -> DataFrame:
             columns = [batch.column(0), batch.column(1), pa.array(texts, pa.string()), lengths]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
+    # a large site's pages are dealt over several tasks, each with a copy of its template
+    sizes = own.groupBy("site").agg(F.count("*").alias("of"))
+    total = F.broadcast(sizes.agg(F.sum("of").alias("total")))
+    share = F.least(F.col("of") * LARGE_SITES / F.col("total"), F.col("of") / TASK_PAGES)
+    large = sizes.join(total).filter(F.col("of") * LARGE_SITES >= F.col("total")).select("site", F.ceil(share).cast("int").alias("tasks"))
+    dealt = own.join(F.broadcast(large), "site", "left").withColumn(
+        "part", F.pmod(F.xxhash64("page_id", "url"), F.coalesce("tasks", F.lit(1))).cast("int")
+    )
+    templates = site_templates(own).join(F.broadcast(large), "site", "left")
+    copies = templates.select("site", "template", F.explode(F.sequence(F.lit(0), F.coalesce("tasks", F.lit(1)) - 1)).alias("part"))
     return (
-        own.join(site_templates(own), "site", "left")
+        dealt.join(copies, ["site", "part"], "left")
         .select("page_id", "url", "html", "site", "template")
         .mapInArrow(extract, "page_id long, url string, text string, n_chars long")
     )

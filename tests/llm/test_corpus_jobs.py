@@ -6,6 +6,7 @@ from __future__ import annotations
 import html
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -386,6 +387,32 @@ def test_the_template_outweighs_element_names(spark):
         assert row.text == f"Title {row.page_id}\n\n{text(row.page_id)}", row.url
 
 
+def test_main_text_whatever_its_length_classes_and_quotes(spark):
+    text = lambda i: f"word{i} " * 999 + "end"
+    lead = "<div><p>Lead {0}</p></div><div><h1>Title {0}</h1><p>{1}</p></div>"
+    sites = {
+        "lead": f"<body>{lead}<div>About us</div></body>",
+        "open": "<body><div>We sell {0} things</div><article class='post comments-open'><p>Lead {0}</p><h1>Title {0}</h1><p>{1}</p></article></body>",
+        "div": "<body><div class='post-{0} comments-open'><p>Lead {0}</p><h1>Title {0}</h1><p>{1}</p></div><div class=comments><p>Me {0}</p></div></body>",
+        "quote": "<body>" + lead.replace("Lead", "<a title=\"5\" tall\">Lead</a>") + "</body>",
+    }
+    rows = [(i, f"http://{site}.example/", page.format(i, text(i))) for site, page in sites.items() for i in range(4)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    clashing = frame.selectExpr("*", "'x' as site", "1 as part", "2 as template", "3 as of", "4 as tasks", "5 as text")
+    for row in pages.extract_text(clashing).collect():
+        assert row.text == f"Lead {row.page_id}\n\nTitle {row.page_id}\n\n{text(row.page_id)}", row.url
+    assert pages.extract_text(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<div>", "<script ", "</x", "<!", "<p a='", '<p a="', "<!--", "</p>", "<a =", "<svg/>", "<li><b>x"])
+def test_broken_tags_take_linear_time(broken):
+    page = "<p>First</p>" + broken * (1_000_000 // len(broken))
+    start = time.monotonic()
+    blocks, _ = pages.blocks_of(page)
+    assert blocks[0][1] == "First"
+    assert time.monotonic() - start < 20
+
+
 def test_articles_of_the_test_pages(spark):
     folder = data_dir("sf0.001")
     sources = {r.page_id: r.html for r in spark.read.parquet(f"{folder}/pages.parquet").collect()}
