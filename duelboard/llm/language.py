@@ -18,14 +18,18 @@ from pyspark.sql.window import Window
 
 from duelboard.llm.columns import in_share, row_runs, table, utf8
 from duelboard.llm.words import mix
+from duelboard.session import cut_lineage
 
-# Filter rows: every executor holds them, and the driver gathers at most one mask for each.
-FILTER_ROWS = 1 << 20
 HASHES = 3
+# Filter rows for each sequence of the language with the most, at the least.
+ROWS_PER_GRAM = 16
 BITS = 63
 # A sequence counts as typical of a language if it is at least this common there against the
 # language where it is most common.
 TYPICAL = 0.2
+# ... and if it is at least this part of all the language's sequences. So no language has more than
+# two million, however large the corpus, and the filter has 2^25 rows at most.
+RAREST = 2.0**-21
 UNKNOWN = "und"
 
 _letters: list[np.ndarray] = []
@@ -86,10 +90,10 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own[0])), *own], ["lang", "gram", "n"])
 
 
-def filter_rows(grams: np.ndarray) -> np.ndarray:
-    """The filter rows of every trigram, one line per hash function."""
+def filter_rows(grams: np.ndarray, size: int) -> np.ndarray:
+    """The rows of every trigram in a filter of `size` rows, a power of two, one line per hash function."""
     first, step = mix(grams), mix(grams ^ np.uint64(0x5851F42D4C957F2D)) | np.uint64(1)
-    shift = np.uint64(64 - (FILTER_ROWS - 1).bit_length())
+    shift = np.uint64(64 - (size - 1).bit_length())
     return np.stack([((first + np.uint64(i) * step) >> shift).astype(np.int64) for i in range(HASHES)])
 
 
@@ -103,7 +107,7 @@ class LanguageFilter:
 
     def shares(self, grams: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
         """Per row and language, how many trigrams the language has beyond false positives."""
-        places = filter_rows(grams)
+        places = filter_rows(grams, self.masks.shape[1])
         total = np.bincount(rows, minlength=count)
         out = np.zeros((count, len(self.langs)))
         for block, masks in enumerate(self.masks):
@@ -121,30 +125,33 @@ def learn_languages(labelled: DataFrame) -> LanguageFilter:
     counts = known.mapInArrow(_count_trigrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     langs = [x.lang for x in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()]
     if not langs:
-        return LanguageFilter([], np.zeros((0, FILTER_ROWS), np.uint64))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
-    typical = (
-        counts.withColumn("share", share)
+        return LanguageFilter([], np.zeros((0, 2), np.uint64))
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    typical = cut_lineage(
+        counts.join(totals, "lang")
+        .withColumn("share", F.col("n") / F.col("total"))
         .withColumn("most", F.max("share").over(Window.partitionBy("gram")))
-        .filter(F.col("share") >= TYPICAL * F.col("most"))
+        .filter((F.col("share") >= TYPICAL * F.col("most")) & (F.col("share") >= RAREST))
+        .select("lang", "gram")
     )
+    most = typical.groupBy("lang").count().agg(F.max("count")).first()[0] or 1
+    size = 1 << (ROWS_PER_GRAM * most - 1).bit_length()
     number = {lang: i for i, lang in enumerate(langs)}
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbers = np.array([number[x] for x in batch.column(0).to_pylist()], np.int64)
-            rows = filter_rows(batch.column(1).to_numpy().astype(np.uint64)).ravel()
+            rows = filter_rows(batch.column(1).to_numpy().astype(np.uint64), size).ravel()
             columns = [rows, np.tile(numbers // BITS, HASHES), np.tile(np.int64(1) << (numbers % BITS), HASHES)]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["row", "block", "mask"])
 
     rows = (
-        typical.select("lang", "gram")
-        .mapInArrow(place, "row long, block long, mask long")
+        typical.mapInArrow(place, "row long, block long, mask long")
         .groupBy("row", "block")
         .agg(F.bit_or("mask").alias("mask"))
         .toPandas()
     )
-    masks = np.zeros((-(-len(langs) // BITS), FILTER_ROWS), np.uint64)
+    masks = np.zeros((-(-len(langs) // BITS), size), np.uint64)
     masks[rows["block"], rows["row"]] = rows["mask"].to_numpy().astype(np.uint64)
     return LanguageFilter(langs, masks)
 
