@@ -79,6 +79,15 @@ def test_held_out_languages(spark, odd, empty):
     assert {r.lang_pred for r in language.predict_language(odd, nothing).collect()} == {"und"}
 
 
+def test_language_filter_grows_with_the_sequences(spark):
+    rng = np.random.default_rng(5)
+    letters = lambda first, n: "".join(map(chr, first + rng.integers(0, 8000, n)))
+    rows = [(letters(0x4E00, 20_000), "a") for _ in range(20)] + [(letters(0x7000, 500), "b")]
+    model = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert model.masks.shape[1] >= 16 * 390_000
+    assert model.false.max() < 0.01
+
+
 # ---- quality
 
 def test_held_out_quality(spark, odd, empty):
@@ -277,6 +286,30 @@ def test_contamination_equals_a_direct_search(spark, odd):
     assert decontamination.contamination(odd, benchmark.limit(0)).filter("contaminated").count() == 0
 
 
+def test_proximity_matches_equal_a_direct_search(spark):
+    rng, slack, size = random.Random(4), 2, 6
+    words = [f"w{i}" for i in range(9)]
+    items = [(i, " ".join(rng.choices(words, k=n))) for i, n in enumerate([9, 12, 6, 4])]
+    docs = [(i, " ".join(rng.choices(words, k=rng.randrange(90)))) for i in range(60)]
+    docs += [(100 + i, " ".join(["x"] * i + items[0][1].split()[::-1] + ["y"])) for i in range(4)] + [(200, items[1][1]), (201, None)]
+    want = set()
+    for key, text in docs:
+        own = (text or "").split()
+        for item, phrase in items:
+            for first in range(max(1, len(phrase.split()) - size + 1)):
+                part = phrase.split()[first : first + size]
+                for start in range(len(own) + slack):
+                    exact = own[start : start + len(part)] == part
+                    near = len(part) == size and all(x in own[max(0, start + i - slack) : start + i + slack + 1] for i, x in enumerate(part))
+                    if exact or near:
+                        want.add((key, start, len(part), str(item), exact))
+    found = decontamination.find_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), size, slack
+    )
+    assert {(r.doc_id, r.start, r.length, item, r.exact) for r in found.collect() for item in r["items"]} == want
+    assert {x[-1] for x in want} == {True, False}
+
+
 # ---- tokens, files and packing
 
 def test_token_files_hold_the_tokenizers_ids(spark, odd, empty, vocabulary, tmp_path):
