@@ -6,7 +6,7 @@ records) and aggregated with map-side combining; ratios are always ratios of sum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duelboard.operators.matches import side_records
@@ -152,3 +152,27 @@ def rating_vs_cost(
         "organization",
         "license",
     )
+
+
+def needless_energy(matches: DataFrame) -> DataFrame:
+    """Per model its matches and energy, and the energy beyond its opponent's in matches that it
+    didn't win (needless_kwh), also as a part of all its energy.
+
+    Takes matches between two different models whose energy is known on both sides. The part is
+    NULL for a model without any energy.
+    """
+    a, b = F.col("total_conv_a_kwh"), F.col("total_conv_b_kwh")
+    known = [(x >= 0) & (x < float("inf")) for x in (a, b)]
+
+    def side(name: str, own: Column, other: Column, won: int) -> Column:
+        wasted = F.when((F.col("score") != won) & (own > other), own - other).otherwise(0.0)
+        return F.struct(F.col(name).alias("model_name"), own.alias("kwh"), wasted.alias("needless"))
+
+    sides = matches.where((F.col("model_a") != F.col("model_b")) & known[0] & known[1]).select(
+        F.inline(F.array(side("model_a", a, b, 2), side("model_b", b, a, 0)))
+    )
+    return (
+        sides.groupBy("model_name")
+        .agg(F.count("*").alias("n_matches"), F.sum("kwh").alias("total_kwh"), F.sum("needless").alias("needless_kwh"))
+        .withColumn("needless_share", F.when(F.col("total_kwh") > 0, F.col("needless_kwh") / F.col("total_kwh")))
+    )

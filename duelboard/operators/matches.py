@@ -18,20 +18,22 @@ from duelboard.sources.arena import pair_attributes
 VOTE_KEEP = ["id", "timestamp", "model_a_name", "model_b_name", "chosen_model_name", "both_equal"]
 
 
-def vote_dedup(votes: DataFrame) -> DataFrame:
-    """First vote of each pair by (timestamp, id), chosen before any validity check.
+def vote_dedup(votes: DataFrame, *others: str) -> DataFrame:
+    """First vote of each pair by (timestamp, id), chosen before any validity check, with
+    `others` as further columns.
 
     Written as `min(struct(timestamp, id, ...))` rather than a row_number window: the
     aggregate runs partially on the map side, so repeated copies and busy pairs collapse
     before the shuffle and no pair's rows are ever sorted in one task.
     """
     # struct fields compare left to right: timestamp first, then id
-    order_first = ["timestamp", "id"] + [c for c in VOTE_KEEP if c not in ("timestamp", "id")]
+    keep = [*VOTE_KEEP, *others]
+    order_first = ["timestamp", "id"] + [c for c in keep if c not in ("timestamp", "id")]
     first = F.min(F.struct(*[F.col(c) for c in order_first])).alias("v")
     return (
         votes.groupBy("conversation_pair_id")
         .agg(first)
-        .select("conversation_pair_id", *[F.col(f"v.{c}").alias(c) for c in VOTE_KEEP])
+        .select("conversation_pair_id", *[F.col(f"v.{c}").alias(c) for c in keep])
     )
 
 

@@ -144,6 +144,11 @@ def energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.model_energy(matches(spark, data_dir))
 
 
+def wasted_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy that models spent beyond their opponent's without being preferred."""
+    return C.needless_energy(matches(spark, data_dir))
+
+
 def log_cost(spark: SparkSession, data_dir: str, mean_how: str = "token") -> DataFrame:
     return C.normalized_log_cost(energy(spark, data_dir), mean_how)
 
@@ -670,3 +675,19 @@ FROM ({CLOSED_FORM_RATINGS_SQL}) r
 JOIN ({ENERGY_SQL}) e USING (model_name)
 JOIN model_catalog c USING (model_name)
 """
+
+WASTED_ENERGY_SQL = f"""
+WITH m AS (
+  SELECT *, total_conv_a_kwh AS a, total_conv_b_kwh AS b FROM ({MATCH_TABLE_SQL})
+  WHERE model_a <> model_b AND isfinite(total_conv_a_kwh) AND isfinite(total_conv_b_kwh)
+    AND total_conv_a_kwh >= 0 AND total_conv_b_kwh >= 0
+),
+s AS (
+  SELECT model_a AS model_name, a AS kwh, CASE WHEN score < 2 THEN greatest(a - b, 0) ELSE 0 END AS needless FROM m
+  UNION ALL
+  SELECT model_b, b, CASE WHEN score > 0 THEN greatest(b - a, 0) ELSE 0 END FROM m
+)
+SELECT model_name, count(*) AS n_matches, sum(kwh) AS total_kwh, sum(needless) AS needless_kwh,
+       CASE WHEN sum(kwh) > 0 THEN sum(needless) / sum(kwh) END AS needless_share
+FROM s GROUP BY model_name
+"""

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from duelboard.operators import bootstrap as BS
 from duelboard.operators import bradley_terry as BT
 from duelboard.operators import elo as E
+from duelboard.operators import matches as M
 from duelboard.operators import netscores as N
 from duelboard.operators import cost as C
 from duelboard.operators import pairwise as P
+from duelboard.operators.backtest import rating_backtest
 from duelboard.operators.frontier import frugal_frontier
-from duelboard.operators.length_effect import length_adjusted_ratings
+from duelboard.operators.length_effect import flag_effects, length_adjusted_ratings
 from duelboard.operators.period_elo import period_elo
 from duelboard.plans import basic
 from duelboard.plans.common import known_reactions, match_table, shared_match_table, tables
@@ -91,6 +93,20 @@ def length_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_adjusted_ratings(match_table(tables(spark, data_dir)))
 
 
+def flag_worth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each feedback flag is worth to voters in rating points, at equal strength."""
+    t = tables(spark, data_dir)
+    flags = [f"conv_{flag}_{side}" for flag in schemas.FEEDBACK_FLAGS for side in "ab"]
+    first = M.vote_dedup(t.votes(), *flags)
+    matches = M.vote_matches(first, t.pairs()).join(first.select("conversation_pair_id", *flags), "conversation_pair_id")
+    return flag_effects(matches, schemas.FEEDBACK_FLAGS)
+
+
+def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well daily Elo and Bradley-Terry predict each month's winners from earlier months."""
+    return rating_backtest(match_table(tables(spark, data_dir)))
+
+
 def frugal_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which models are worth their energy, and a more frugal, equally good one for the others."""
     m = shared_match_table(tables(spark, data_dir))
