@@ -21,11 +21,13 @@ class Rater:
 
     `rate` takes matches (model_a, model_b, score, draw, and the columns named in its second
     argument) and returns one row (those columns, model_name, rating) per group and model. It
-    is written as DataFrame operations, so all replicates are rated in one job.
+    is written as DataFrame operations, so all replicates are rated in one job. A rule with
+    `in_runs` takes the draws packed into runs instead, see `bootstrap_resample`.
     """
 
     rate: Callable[[DataFrame, Sequence[str]], DataFrame]
     default: float
+    in_runs: bool = False
 
 
 def points_share(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -40,8 +42,8 @@ def points_share(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def elo(draws: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Elo ratings of matches replayed in draw order."""
-    return E.elo_ratings(draws, by=list(by), order=["draw"])
+    """Elo ratings of runs of matches replayed in draw order."""
+    return E.elo_from_runs(draws, by)
 
 
 def bradley_terry(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +53,7 @@ def bradley_terry(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 POINTS = Rater(points_share, 0.5)
 BRADLEY_TERRY = Rater(bradley_terry, BS.DEFAULT_START)
-ELO = Rater(elo, BS.DEFAULT_START)
+ELO = Rater(elo, BS.DEFAULT_START, in_runs=True)
 
 
 def rater_summary(matches: DataFrame, rater: Rater, replicates: int = 100, seed: int = 0) -> DataFrame:
@@ -59,6 +61,6 @@ def rater_summary(matches: DataFrame, rater: Rater, replicates: int = 100, seed:
 
     The draws depend on the seed alone, so different raters are compared on the same replicates.
     """
-    draws = BS.bootstrap_resample(matches, replicates, seed)
+    draws = BS.bootstrap_resample(matches, replicates, seed, in_runs=rater.in_runs)
     ratings = cut_lineage(rater.rate(draws, ["replicate"]).select("replicate", "model_name", "rating"))
     return BS.rank_intervals(BS.bootstrap_fill(ratings, replicates, default=rater.default))
