@@ -58,37 +58,40 @@ def prompt_dedup(votes: DataFrame) -> DataFrame:
     )
 
 
-def _stop_array(stop_words: Sequence[str]) -> Column:
-    return F.array(*[F.lit(w) for w in stop_words])
-
-
 def stopword_removal(prompts: DataFrame, stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> DataFrame:
     """Split on runs of white space, drop empty pieces and stop words, rejoin with spaces."""
-    stops = _stop_array(stop_words)
     pieces = F.split(F.col("opening_msg"), WHITESPACE)
-    kept = F.filter(pieces, lambda p: (p != F.lit("")) & ~F.array_contains(stops, p))
+    kept = F.filter(pieces, lambda p: (p != F.lit("")) & ~p.isin(*stop_words))
     return prompts.select("id", "opening_msg", F.array_join(kept, " ").alias("cleaned"))
 
 
 def tokens(text_lower: Column, stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> Column:
     """Maximal runs of two or more letters or digits, stop words removed, in order."""
-    stops = _stop_array(stop_words)
     found = F.regexp_extract_all(text_lower, F.lit(TOKEN), 1)
-    return F.filter(found, lambda t: ~F.array_contains(stops, t))
+    return F.filter(found, lambda t: ~t.isin(*stop_words))
 
 
 def ngrams(toks: Column, max_n: int = MAX_NGRAM) -> Column:
-    """Every run of 1 to max_n consecutive tokens, joined by one space."""
-    size = F.size(toks)
-    parts = []
-    for n in range(1, max_n + 1):
-        grams = F.transform(
-            F.sequence(F.lit(1), size - F.lit(n - 1)), lambda i: F.array_join(F.slice(toks, i, n), " ")
-        )
-        parts.append(F.when(size >= n, grams).otherwise(F.array().cast("array<string>")))
+    """Every run of 1 to max_n consecutive tokens, joined by one space.
+
+    Runs of n come from those of n - 1 and the tokens after them, in time linear in the prompt.
+    """
+    toks = F.coalesce(toks, F.array().cast("array<string>"))
+    parts = [toks]
+    for n in range(2, max_n + 1):
+        count = F.greatest(F.size(toks) - F.lit(n - 1), F.lit(0))
+        parts.append(F.zip_with(F.slice(parts[-1], 1, count), F.slice(toks, n, count), lambda a, b: F.concat_ws(" ", a, b)))
     return F.flatten(F.array(*parts))
 
 
+def placed_ngrams(toks: Column, max_n: int = MAX_NGRAM) -> Column:
+    """The n-grams of `ngrams` with the place of their first token: structs of begin (from 1) and term."""
+    places = F.flatten(
+        F.array(*[F.when(F.size(toks) >= n, F.sequence(F.lit(1), F.size(toks) - F.lit(n - 1))).otherwise(F.array().cast("array<int>")) for n in range(1, max_n + 1)])
+    )
+    return F.arrays_zip(places.alias("begin"), ngrams(toks, max_n).alias("term"))
+
+
 def category_topics(prompts: DataFrame, pairs: DataFrame, vocab: DataFrame) -> DataFrame:
     """Topic labels from the pair's first category: its vocabulary position - 1, or -1 when
     the label is missing or unknown, the pair is unknown, or the id is a multiple of ten
@@ -340,21 +343,38 @@ def outliers_by_distribution(
     with every topic by term-weight cosine; summing over windows gives the prompt's topic
     distribution. The prompt moves to its strongest topic when that topic's mean window
     similarity reaches `threshold`.
+
+    A cosine is linear in the window's unit vector, so the unit vectors of a prompt's windows are
+    added up first, and topics are met once per prompt and term instead of once per window.
     """
     idf = weights.select("term", "idf").distinct()
-    toks = F.col("_all_toks")
-    n = F.size(toks)
-    starts = F.when(n > window, F.sequence(F.lit(1), n - F.lit(window - 1))).otherwise(F.array(F.lit(1)))
-    windows = (
-        with_tokens(labelled.where(F.col("topic") == -1), ["id"], stop_words)
-        .withColumnRenamed("_toks", "_all_toks")
-        .select("id", F.posexplode(F.transform(starts, lambda i: F.slice(toks, i, window))).alias("win", "_toks"))
+    toks = with_tokens(labelled.where(F.col("topic") == -1), ["id"], stop_words).withColumn(
+        "windows", F.greatest(F.size("_toks") - F.lit(window - 1), F.lit(1))
+    )
+    begin, size = F.col("begin"), F.size(F.split("term", " "))
+    # an n-gram is in the windows that begin no later than it does and end no earlier
+    inside = F.sequence(F.greatest(begin + size - window, F.lit(1)), F.least(begin, F.col("windows")))
+    unit = F.col("value") / F.sqrt(F.sum(F.col("value") * F.col("value")).over(Window.partitionBy("id", "win")))
+    added = (
+        toks.select("id", "windows", F.inline(placed_ngrams(F.col("_toks"), min(MAX_NGRAM, window))))
+        .join(idf, "term")
+        .repartition("id")  # serves every grouping up to the next join
+        .select("id", "windows", "term", "idf", F.explode(inside).alias("win"))
+        .groupBy("id", "windows", "win", "term", "idf")
+        .agg((F.count(F.lit(1)) * F.col("idf")).alias("value"))
+        .select("id", "windows", "term", unit.alias("value"))
+        .groupBy("id", "windows", "term")
+        .agg(F.sum("value").alias("value"))
+    )
+    topic_vec = weights.where(F.col("topic") >= 0).select("topic", "term", "weight")
+    norms = topic_vec.groupBy("topic").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    dist = (
+        added.join(topic_vec, "term")
+        .groupBy("id", "windows", "topic")
+        .agg(F.sum(F.col("value") * F.col("weight")).alias("dot"))
+        .join(F.broadcast(norms), "topic")
+        .select("id", "topic", (F.col("dot") / F.col("norm")).alias("_s"), F.col("windows").alias("_nw"))
     )
-    win_terms = windows.select("id", "win", F.explode(ngrams(F.col("_toks"))).alias("term"))
-    values = _doc_term_values(win_terms, ["id", "win"], idf)
-    cos = _cosine_to_topics(values, weights, ["id", "win"])
-    n_windows = windows.groupBy("id").agg(F.count(F.lit(1)).alias("_nw"))
-    dist = cos.groupBy("id", "topic").agg(F.sum("cosine").alias("_s")).join(n_windows, "id")
     best = dist.groupBy("id").agg(
         F.max(F.struct((F.col("_s") / F.col("_nw")).alias("score"), (-F.col("topic")).alias("_neg"))).alias("_b")
     )
