@@ -286,6 +286,20 @@ def test_contamination_equals_a_direct_search(spark, odd):
     assert decontamination.contamination(odd, benchmark.limit(0)).filter("contaminated").count() == 0
 
 
+def test_the_search_is_dealt_by_the_size_of_the_texts(spark, monkeypatch):
+    indexes, search = [], decontamination.near_starts
+    monkeypatch.setattr(decontamination, "near_starts", lambda index, *more: indexes.append(index) or search(index, *more))
+    monkeypatch.setattr(decontamination, "PART_BYTES", 200)
+    phrase = " ".join(f"w{i}" for i in range(10))
+    docs = spark.createDataFrame([(i // 2, phrase) for i in range(200)], "doc_id long, text string").coalesce(1)
+    found = decontamination.find_passages(docs, spark.createDataFrame([(1, phrase)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.start, r.length) for r in found.collect()) == [(i, 0, 10) for i in range(100)]
+    # one file's documents are searched in many tasks, and rows that share a doc_id in one
+    places = indexes[0].select("doc_id", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(places) == 100
+    assert len({r.task for r in places}) > 10
+
+
 def test_proximity_matches_equal_a_direct_search(spark):
     rng, slack, size = random.Random(4), 2, 6
     words = [f"w{i}" for i in range(9)]
