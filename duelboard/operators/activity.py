@@ -102,13 +102,16 @@ def rating_drift(periodic: DataFrame, period: str = "month", by: Sequence[str] =
 
     `periodic` holds (by..., period, model_name, median, p2_5, p97_5), one row per model and
     period. `intervals_overlap` is true when the two [p2_5, p97_5] intervals meet, so the
-    move is within the resampling spread; it is NULL for a model's first period.
+    move is within the resampling spread; it is NULL for a model's first period. A period whose
+    median is NULL is not rated: it is compared with none, and none with it.
     """
     by = list(by)
-    w = Window.partitionBy(*by, "model_name").orderBy(period)
+    earlier = Window.partitionBy(*by, "model_name").orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    rated = F.col("median").isNotNull()
+    last = F.last(F.when(rated, F.struct(period, "median", "p2_5", "p97_5")), ignorenulls=True).over(earlier)
 
     def prev(c: str):
-        return F.lag(c).over(w)
+        return F.when(rated, last[c])
 
     return periodic.select(
         *by,

@@ -86,6 +86,14 @@ def test_rating_drift_against_previous_rated_month(spark):
     }
 
 
+def test_rating_drift_passes_over_unrated_months(spark):
+    schema = "month date, model_name string, median double, p2_5 double, p97_5 double"
+    jan, feb, mar = dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)
+    rows = [(jan, "m1", 1000.0, 990.0, 1010.0), (feb, "m1", None, None, None), (mar, "m1", 1100.0, 1060.0, 1140.0)]
+    got = {r.month: (r.prev_month, r.median_change, r.intervals_overlap) for r in A.rating_drift(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {jan: (None, None, None), feb: (None, None, None), mar: (jan, 100.0, False)}
+
+
 def test_monthly_rating_drift_follows_the_monthly_leaderboard(spark):
     folder = data_dir("sf0.001")
     got = AP.monthly_rating_drift(spark, folder, replicates=20)
