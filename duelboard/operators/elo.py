@@ -49,7 +49,7 @@ def elo_rule(k: float = DEFAULT_K, scale: float = DEFAULT_SCALE, start: float =
     """
 
     def play(state: dict[str, list], names: Sequence[str], a: np.ndarray, b: np.ndarray, score: np.ndarray) -> None:
-        own = [state.setdefault(name, [start, 0]) for name in names]
+        own = [state.get(name, [start, 0]) for name in names]
         rating, games = [x[0] for x in own], [x[1] for x in own]
         for i, j, points in zip(a.tolist(), b.tolist(), (score / 2.0).tolist()):
             ra, rb = rating[i], rating[j]
@@ -71,8 +71,9 @@ def elo_rule(k: float = DEFAULT_K, scale: float = DEFAULT_SCALE, start: float =
             rating[j] -= delta
         if not tiered:
             games = (np.array(games) + np.bincount(a, minlength=len(own)) + np.bincount(b, minlength=len(own))).tolist()
-        for x, *new in zip(own, rating, games):
-            x[:] = new
+        for name, *new in zip(names, rating, games):
+            if new[1] or name in state:  # a run may name models that none of its matches has
+                state[name] = new
 
     return play
 
