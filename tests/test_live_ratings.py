@@ -14,7 +14,7 @@ from duelboard.operators import pairwise as P
 from duelboard.plans import rankings
 from duelboard.sources import schemas
 from duelboard.sources.arena import ArenaTables
-from duelboard.streaming.live_ratings import current_ratings, follow_feedback
+from duelboard.streaming.live_ratings import current_ratings, deciding_feedback, follow_feedback, matches_of_pairs
 
 
 def rounded(ratings):
@@ -64,3 +64,14 @@ def test_late_feedback_takes_back_matches(spark, tmp_path):
         assert rounded(got) == rounded(BT.bt_ratings(P.pair_counts(whole)))
     assert rounded(current_ratings(spark, str(tmp_path / "state"))) == {"p": (None, 1), "q": (None, 1)}
     assert spark.read.parquet(str(tmp_path / "state/ratings")).select("updated_at").distinct().count() == 3
+
+
+def test_pairs_are_taken_in_without_a_python_call_for_each(spark):
+    tables = ArenaTables(spark, data_dir("sf0.001"))
+    logs = [log.union(log.limit(50)) for log in (tables.votes(), tables.reactions())]
+    matches = matches_of_pairs(deciding_feedback(*logs), tables.pairs())
+    plan = matches._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+    whole = M.all_matches(tables.votes(), tables.reactions(), tables.pairs())
+    got = matches.select("conversation_pair_id", F.inline("matches"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, whole.select(*got.columns).collect()))
