@@ -250,7 +250,10 @@ def elo_shuffle_mean(
     permutation is an independent replay, so the permutations run in parallel. They are sorted as
     runs in pair-id order with a key of four bytes per match.
     """
-    runs = R.pack_matches(matches, ["conversation_pair_id"], carry="conversation_pair_id").repartition("part", "run")
+    # runs are small but make much work, so their tasks are not to be joined by size
+    parts = int(matches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = R.pack_matches(matches, ["conversation_pair_id"], carry="conversation_pair_id")
+    runs = packed.repartition(parts, "part", "run")
     copies = runs.mapInPandas(_shuffle_keys(permutations), f"{R.RUNS}, perm int, keys binary")
 
     def shuffled(perm: int, n: int, keys: np.ndarray) -> Iterator[np.ndarray]:

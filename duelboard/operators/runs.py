@@ -95,6 +95,7 @@ def rearrange(copies: DataFrame, group: str, places: Callable[[int, int, np.ndar
                 row = {group: value, "part": 0, "run": run, "n": len(at), "models": models, "outcomes": outcomes[at].tobytes()}
                 yield pd.DataFrame([row])
 
+    # dealt out in turn: by hash, some tasks would get several groups and others none
     parts = int(copies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = copies.repartition(parts, group).sortWithinPartitions(group, "part", "run")
+    placed = copies.repartitionById(parts, group).sortWithinPartitions(group, "part", "run")
     return placed.select(group, "models", "outcomes", "keys").mapInPandas(moved, f"{group} int, {RUNS}")

@@ -75,3 +75,10 @@ def test_no_matches_give_no_ratings(spark):
     none = made_up_matches(spark, 0)
     assert BS.bootstrap_elo(BS.bootstrap_resample(none, 3, 0, in_runs=True)).count() == 0
     assert E.elo_ratings(none).count() == 0 and E.elo_shuffle_mean(none, 2).count() == 0
+
+
+def test_replicates_and_permutations_are_spread_evenly_over_the_tasks(spark):
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    runs = BS.bootstrap_resample(made_up_matches(spark, 100), 2 * parts, 0, in_runs=True)
+    tasks = runs.groupBy(F.spark_partition_id()).agg(F.countDistinct("replicate").alias("n")).collect()
+    assert [r.n for r in tasks] == [2] * parts
