@@ -20,6 +20,10 @@ import pandas as pd
 from pyspark.ml.feature import IDF, PCA, HashingTF, Normalizer
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -409,10 +413,25 @@ def prompt_vectors(prompts: DataFrame, num_features: int = 1024, stop_words: Seq
     return model.transform(tf).select("id", "features")
 
 
+def _rows_of_same_covariance(vectors: DataFrame) -> DataFrame:
+    """Two rows per dimension whose covariance is that of all the vectors (their only column)."""
+    column = vectors.columns[0]
+    squares = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors, column)).computeGramianMatrix().toArray()
+    found = vectors.select(Summarizer.metrics("mean", "count").summary(F.col(column)).alias("found")).first()["found"]
+    n, mean = found["count"], found["mean"].toArray()
+    spread, axes = np.linalg.eigh((squares - n * np.outer(mean, mean)) / max(n - 1, 1))
+    half = (axes * np.sqrt(np.maximum(spread, 0) * (2 * len(mean) - 1) / 2)).T
+    return vectors.sparkSession.createDataFrame([(Vectors.dense(x),) for x in np.concatenate([half, -half])], [column])
+
+
 def vector_reduction(vectors: DataFrame, k: int = 10) -> DataFrame:
-    """Unit-length vectors reduced to k dimensions by PCA (cosine neighbourhoods kept)."""
+    """Unit-length vectors reduced to k dimensions by PCA (cosine neighbourhoods kept).
+
+    Spark's PCA fills in the zeros of every vector to find the covariance. Here it comes from sums
+    over the few terms a prompt has, and the PCA is fitted to as many rows as keep that covariance.
+    """
     unit = Normalizer(inputCol="features", outputCol="unit", p=2.0).transform(vectors)
-    model = PCA(k=k, inputCol="unit", outputCol="reduced").fit(unit)
+    model = PCA(k=k, inputCol="unit", outputCol="reduced").fit(_rows_of_same_covariance(unit.select("unit")))
     return model.transform(unit).select("id", vector_to_array("reduced").alias("reduced"))
 
 

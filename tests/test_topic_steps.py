@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import PCA
+from pyspark.ml.linalg import Vectors
 
 from duelboard.operators import topics as TP
 
@@ -42,3 +45,16 @@ def test_vectors_read_stored_term_counts(spark, capsys):
     vectors.explain()
     assert "regexp_extract_all" not in capsys.readouterr().out
     assert {r.id: r.features.numNonzeros() > 0 for r in vectors.collect()} == {1: True, 2: False}
+
+
+def test_reduction_fits_few_rows_and_equals_a_fit_to_all_vectors(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    rows = [(i, Vectors.sparse(12, sorted(draw.choice(12, 3, replace=False).tolist()), (draw.random(3) + 0.1).tolist())) for i in range(300)]
+    unit = [(i, Vectors.sparse(12, v.indices, v.values / np.linalg.norm(v.values))) for i, v in rows]
+    whole = PCA(k=3, inputCol="unit", outputCol="reduced").fit(spark.createDataFrame(unit, ["id", "unit"])).pc.toArray()
+    fitted, fit = [], PCA.fit
+    monkeypatch.setattr(PCA, "fit", lambda self, data: fitted.append(data.count()) or fit(self, data))
+    got = {r.id: r.reduced for r in TP.vector_reduction(spark.createDataFrame(rows, ["id", "features"]), 3).collect()}
+    assert fitted == [24]
+    # an axis may point either way
+    assert np.abs([got[i] for i, _ in unit]) == pytest.approx(np.abs([v.toArray() @ whole for _, v in unit]), abs=1e-9)
