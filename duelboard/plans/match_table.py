@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 from duelboard.operators import matches as M
 from duelboard.plans import basic
 from duelboard.plans.common import tables
-from duelboard.session import fresh_dir
+from duelboard.session import cut_lineage, fresh_dir
 from duelboard.sources import schemas
 from duelboard.sources.pointer import VersionPointer
 
@@ -152,42 +152,45 @@ class MatchTableStore:
         names = [status.getPath().getName() for status in self._fs.listStatus(folder)]
         return {dt.date.fromisoformat(n[len(prefix):]) for n in names if n.startswith(prefix)}
 
-    def _write(self, version: str, parts: dict[str, DataFrame], keep: list, funnel: DataFrame | None) -> None:
-        """Write the changed months of each part, then the manifest, then commit.
+    def _write_part(self, version: str, part: str, rows: DataFrame) -> list:
+        """Write the changed months of a part and give their manifest entries.
 
-        `keep` lists the manifest entries of earlier versions that stay valid. A leftover
-        folder of a failed attempt at this version is cleared (static overwrite), never read.
+        A leftover folder of a failed attempt at this version is cleared (static overwrite),
+        never read.
         """
-        entries = list(keep)
-        for part, df in parts.items():
-            key = PART_KEYS[part]
-            df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key).parquet(
-                self._dir(version, part)
-            )
-            entries += [(part, month, version) for month in sorted(self._written_months(version, part))]
-        if funnel is not None:
-            funnel.write.mode("overwrite").parquet(self._dir(version, "match_funnel"))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(PART_KEYS[part]).parquet(self._dir(version, part))
+        return [(part, month, version) for month in sorted(self._written_months(version, part))]
+
+    def _write_state(self, version: str, votes: DataFrame, reactions: DataFrame, created: DataFrame) -> list:
+        """Write first votes and reactions, of known pairs only, each once: the join that finds a
+        pair's month drops the unknown ones."""
+        heads = M.vote_dedup(votes).select(*HEAD_COLUMNS).join(created, "conversation_pair_id")
+        rows = reactions.select(*REACTION_COLUMNS).dropDuplicates(["id"]).where(F.col("model_pos").isNotNull())
+        entries = self._write_part(version, "vote_heads", heads)
+        return entries + self._write_part(version, "reaction_rows", rows.join(created, "conversation_pair_id"))
+
+    def _commit(self, version: str, entries: list) -> None:
         self.spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
             self._dir(version, "manifest")
         )
         self._pointer.write(version)
 
     def build(self, votes: DataFrame, reactions: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Full rebuild from raw votes, reactions and pairs; returns the stored table."""
-        known_votes = votes.join(pairs.select("conversation_pair_id"), "conversation_pair_id", "left_semi")
-        heads = M.vote_dedup(known_votes).select(*HEAD_COLUMNS)
-        rows = M.known_reactions(reactions, pairs).where(F.col("model_pos").isNotNull()).select(
-            *REACTION_COLUMNS
-        )
-        matches = M.vote_matches(heads, pairs).unionByName(M.reaction_matches(rows, pairs))
-        funnel = M.match_funnel(votes, reactions, pairs, matches)
-        created = pair_months(pairs)
-        parts = {
-            "matches": with_month(matches),
-            "vote_heads": heads.join(created, "conversation_pair_id"),
-            "reaction_rows": rows.join(created, "conversation_pair_id"),
-        }
-        self._write(self._next_version(), parts, [], funnel)
+        """Full rebuild from raw votes, reactions and pairs; returns the stored table.
+
+        The state is written first and the matches are made from it, so that the raw logs are
+        deduplicated once.
+        """
+        version = self._next_version()
+        entries = self._write_state(version, votes, reactions, pair_months(pairs))
+        heads = self._read(entries, "vote_heads", HEAD_SCHEMA)
+        rows = self._read(entries, "reaction_rows", ROW_SCHEMA)
+        matches = M.vote_matches(heads, pairs).unionByName(M.known_reaction_matches(rows, pairs))
+        entries += self._write_part(version, "matches", with_month(matches))
+        stored = self._read(entries, "matches", schemas.MATCHES)
+        M.match_funnel(votes, reactions, pairs, stored).write.mode("overwrite").parquet(self._dir(version, "match_funnel"))
+        self._commit(version, entries)
         return self.matches()
 
     def upsert(self, new_votes: DataFrame, new_reactions: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -196,27 +199,26 @@ class MatchTableStore:
         Reads and rewrites only the state months of the touched pairs and the match months
         their matches leave or enter.
         """
-        manifest = self.manifest()
+        manifest, version = self.manifest(), self._next_version()
         created = pair_months(pairs)
-        pair_ids = pairs.select("conversation_pair_id")
-        inc_votes = new_votes.join(pair_ids, "conversation_pair_id", "left_semi").select(*HEAD_COLUMNS)
-        inc_rows = (
-            new_reactions.join(pair_ids, "conversation_pair_id", "left_semi")
-            .where(F.col("model_pos").isNotNull())
-            .select(*REACTION_COLUMNS)
-        )
-        touched_v = inc_votes.select("conversation_pair_id").distinct()
-        touched_r = inc_rows.select("conversation_pair_id").distinct()
-        state_months = _months(
-            touched_v.unionByName(touched_r).join(created, "conversation_pair_id"), "pair_month"
+        landed = new_votes.select("conversation_pair_id", F.lit("vote").alias("source")).unionByName(
+            new_reactions.where(F.col("model_pos").isNotNull()).select("conversation_pair_id", F.lit("reaction").alias("source"))
         )
+        touched = cut_lineage(landed.distinct().join(created, "conversation_pair_id"))
+        state_months = _months(touched, "pair_month")
+        touched_v, touched_r = (touched.where(F.col("source") == x).select("conversation_pair_id") for x in ("vote", "reaction"))
 
         old_heads = self._read(manifest, "vote_heads", HEAD_SCHEMA, state_months)
         old_rows = self._read(manifest, "reaction_rows", ROW_SCHEMA, state_months)
-        new_heads = M.vote_dedup(old_heads.unionByName(inc_votes)).select(*HEAD_COLUMNS)
-        new_rows = old_rows.unionByName(inc_rows).dropDuplicates(["id"])
-        vote_part = M.vote_matches(new_heads.join(touched_v, "conversation_pair_id", "left_semi"), pairs)
-        reaction_part = M.reaction_matches(new_rows.join(touched_r, "conversation_pair_id", "left_semi"), pairs)
+        state = self._write_state(
+            version,
+            old_heads.unionByName(new_votes.select(*HEAD_COLUMNS)),
+            old_rows.unionByName(new_reactions.select(*REACTION_COLUMNS)),
+            created,
+        )
+        new_heads = self._read(state, "vote_heads", HEAD_SCHEMA).join(touched_v, "conversation_pair_id", "left_semi")
+        new_rows = self._read(state, "reaction_rows", ROW_SCHEMA).join(touched_r, "conversation_pair_id", "left_semi")
+        changed = cut_lineage(M.vote_matches(new_heads, pairs).unionByName(M.known_reaction_matches(new_rows, pairs)))
 
         # where the touched pairs' matches were (from the old state) and where they now fall
         was_v = old_heads.join(touched_v, "conversation_pair_id", "left_semi").select(
@@ -228,29 +230,18 @@ class MatchTableStore:
             .agg(month_start(F.min("timestamp")).alias("m"))
             .select("m")
         )
-        now = vote_part.select(month_start(F.col("ts")).alias("m")).unionByName(
-            reaction_part.select(month_start(F.col("ts")).alias("m"))
-        )
+        now = changed.select(month_start(F.col("ts")).alias("m"))
         match_months = _months(was_v.unionByName(was_r).unionByName(now), "m")
 
-        touched = touched_v.withColumn("source", F.lit("vote")).unionByName(
-            touched_r.withColumn("source", F.lit("reaction"))
-        )
         stored = self._read(manifest, "matches", schemas.MATCHES, match_months)
         kept = stored.join(touched, ["conversation_pair_id", "source"], "left_anti").select(*schemas.MATCH_COLUMNS)
-        merged = kept.unionByName(vote_part).unionByName(reaction_part)
+        written = self._write_part(version, "matches", with_month(kept.unionByName(changed)))
         keep = [
-            (part, month, version)
-            for part, month, version in manifest
-            if not (part == "matches" and month in match_months)
-            and not (part != "matches" and month in state_months)
+            (part, month, old)
+            for part, month, old in manifest
+            if month not in (match_months if part == "matches" else state_months)
         ]
-        parts = {
-            "matches": with_month(merged),
-            "vote_heads": new_heads.join(created, "conversation_pair_id"),
-            "reaction_rows": new_rows.join(created, "conversation_pair_id"),
-        }
-        self._write(self._next_version(), parts, keep, None)
+        self._commit(version, keep + state + written)
         return self.matches()
 
 
