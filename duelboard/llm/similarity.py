@@ -236,7 +236,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     links = compare(pairs, texts, size).filter(is_link).select("a", "b")
     groups = components(links)
 
-    rest = _likely(_cross_pairs(members, groups, sketches, percent), sketches, percent)
+    rest = cut_lineage(_cross_pairs(members, groups, sketches, percent))
     more = compare(rest, texts, size).filter(is_link).select("a", "b")
     groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
@@ -261,8 +261,8 @@ def _may_link(percent: int) -> Column:
     return sum(cells[1:], cells[0]) <= _allowed(percent)
 
 
-def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that sizes and full sketches allow to link."""
+def _likely_sets(percent: int) -> Column:
+    """Whether the sizes and full sketches of sets x and y allow a link."""
 
     def laid_over(one: Column, two: Column) -> Column:
         return F.zip_with(one, two, lambda x, y: x.bitwiseXOR(y))
@@ -276,28 +276,35 @@ def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     small, large = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
     cells = laid_over(halved("x.full", "y.full"), halved("y.full", "x.full"))
     differ = F.aggregate(cells, F.lit(0), lambda total, x: total + F.bit_count(x))
+    return (small * 100 >= large * percent) & (differ <= _allowed(percent))
+
+
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that sizes and full sketches allow to link."""
     one, two = sketches.drop("short").alias("x"), sketches.drop("short").alias("y")
     both = pairs.join(one, F.col("a") == F.col("x.id")).join(two, F.col("b") == F.col("y.id"))
-    return cut_lineage(both.filter((small * 100 >= large * percent) & (differ <= _allowed(percent))).select("a", "b"))
+    return cut_lineage(both.filter(_likely_sets(percent)).select("a", "b"))
 
 
 def _cross_pairs(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of one entry that may still link two groups: a, b.
 
     Members of an entry have been compared with its first text only. Those outside that text's
-    group are strays, and may link to each other or to any member of another group.
+    group are strays, and may link to each other or to any member of another group. Common
+    phrases bring together ever more texts that are not alike, so the full sketches are compared
+    right where two of them meet: those pairs are never written.
     """
     own, first = (groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}")) for x in ("b", "a"))
     placed = members.join(own, "b", "left").join(first, "a", "left")
     placed = placed.select("entry", "b", F.coalesce("group_b", "b").alias("own"), F.coalesce("group_a", "a").alias("main"))
     placed = cut_lineage(placed)
-    small = sketches.select(F.col("id").alias("b"), "n", "short")
+    small = sketches.select(F.col("id").alias("b"), "n", "short", "full")
     strays = placed.filter("own <> main")
     members = placed.join(strays.select("entry").distinct(), "entry", "left_semi").join(small, "b").alias("x")
     strays = strays.join(small, "b").alias("y")
     # two strays meet once, a stray and a member of the first text's group always
     once = (F.col("x.own") == F.col("x.main")) | (F.col("x.b") < F.col("y.b"))
-    apart = (F.col("x.own") != F.col("y.own")) & once & _may_link(percent)
+    apart = (F.col("x.own") != F.col("y.own")) & once & _may_link(percent) & _likely_sets(percent)
     return (
         members.join(strays, (F.col("x.entry") == F.col("y.entry")) & apart)
         .select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))

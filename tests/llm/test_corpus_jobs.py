@@ -149,6 +149,15 @@ def test_near_duplicates_among_texts_that_share_a_notice(spark):
     assert got == groups(rows, 5, 80)
 
 
+def test_texts_that_only_share_an_entry_make_no_pairs(spark):
+    # made-up sketches: all short ones are equal, but the full one of 3 is far from the others
+    full = {2: [0] * 16, 3: [-1] * 16, 4: [1] + [0] * 15}
+    sketches = spark.createDataFrame([(i, 1000, [0] * 8, x) for i, x in full.items()], "id long, n long, short array<long>, full array<long>")
+    members = spark.createDataFrame([(7, 1, i) for i in full], "entry long, a long, b long")
+    groups = spark.createDataFrame([], "node long, component long")
+    assert [tuple(x) for x in similarity._cross_pairs(members, groups, sketches, 80).collect()] == [(2, 4)]
+
+
 def test_near_duplicates_of_nothing(empty):
     assert similarity.similar_groups(empty).count() == 0
 
