@@ -98,7 +98,9 @@ def assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = cut_lineage(clustered_prompts(deduplicated_prompts(spark, data_dir)))
-    return TP.topic_hierarchy(TP.term_weights(TP.ngram_counts(labelled)))
+    # both are read several times: the terms are counted once
+    counts = cut_lineage(TP.ngram_counts(labelled))
+    return TP.topic_hierarchy(cut_lineage(TP.term_weights(counts)))
 
 
 def outliers_by_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
