custom_rater_bootstrap: sort and store only the match columns that draws return

Symptom: every resampled match was sorted and stored with its categories, energy and token figures, which no draw returns.
Evidence: on the small tables (0.01 GB) the query wrote 77 MB and read 96 MB of shuffle data.
Fix: the matches are cut down to the sort key and the returned columns before they are sorted and numbered, so the join with the pair table carries no attributes either.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4098 -> 3052 s, shuffle 7.62 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.47 GB, longest task 187 -> 143 s, peak JVM execution memory of a task 541 -> 541 MB; at 6 GB of input CPU 19979 -> 15472 s, shuffle 47.89 -> 40.51 GB, spill 17.63 -> 17.68 GB, read 5.10 -> 2.79 GB, longest task 1142 -> 772 s, peak JVM execution memory of a task 1116 -> 1116 MB; with hot keys, at 1 GB of input CPU 3151 -> 3952 s, shuffle 7.64 -> 6.40 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.46 GB, longest task 156 -> 214 s, peak JVM execution memory of a task 541 -> 541 MB.

@@ -80,13 +80,14 @@ def bootstrap_resample(
     """B replicates of n draws with replacement, in draw order: one row per (replicate, draw).
 
     Draw k of replicate r takes match number md5-prefix(seed:r:k) mod n. The draws are
-    generated by `range` in parallel and equi-joined to the numbered matches. With `in_runs` the
-    result holds models and scores only, packed into runs (see `duelboard.operators.runs`).
+    generated by `range` in parallel and equi-joined to the numbered matches, of which only
+    `order` and `columns` are sorted and stored. With `in_runs` the result holds models and scores
+    only, packed into runs (see `duelboard.operators.runs`).
     """
     if in_runs:
         return _runs_of_draws(matches, replicates, seed, order)
     spark = matches.sparkSession
-    indexed, n = index_in_order(matches, order)
+    indexed, n = index_in_order(matches.select(*dict.fromkeys([*order, *columns])), order)
     if n == 0:
         schema = T.StructType(
             [T.StructField("replicate", T.IntegerType()), T.StructField("draw", T.LongType())]
