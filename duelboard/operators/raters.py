@@ -22,12 +22,14 @@ class Rater:
     `rate` takes matches (model_a, model_b, score, draw, and the columns named in its second
     argument) and returns one row (those columns, model_name, rating) per group and model. It
     is written as DataFrame operations, so all replicates are rated in one job. A rule with
-    `in_runs` takes the draws packed into runs instead, see `bootstrap_resample`.
+    `in_runs` takes the draws packed into runs instead, see `bootstrap_resample`. A rule that reads
+    few of a match's `columns` can name them, so that the others are not stored.
     """
 
     rate: Callable[[DataFrame, Sequence[str]], DataFrame]
     default: float
     in_runs: bool = False
+    columns: Sequence[str] = BS.DRAWN_COLUMNS
 
 
 def points_share(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -51,8 +53,9 @@ def bradley_terry(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return BT.bt_ratings(P.pair_counts(matches, *by), by)
 
 
-POINTS = Rater(points_share, 0.5)
-BRADLEY_TERRY = Rater(bradley_terry, BS.DEFAULT_START)
+OUTCOME = ("model_a", "model_b", "score")
+POINTS = Rater(points_share, 0.5, columns=OUTCOME)
+BRADLEY_TERRY = Rater(bradley_terry, BS.DEFAULT_START, columns=OUTCOME)
 ELO = Rater(elo, BS.DEFAULT_START, in_runs=True)
 
 
@@ -61,6 +64,6 @@ def rater_summary(matches: DataFrame, rater: Rater, replicates: int = 100, seed:
 
     The draws depend on the seed alone, so different raters are compared on the same replicates.
     """
-    draws = BS.bootstrap_resample(matches, replicates, seed, in_runs=rater.in_runs)
+    draws = BS.bootstrap_resample(matches, replicates, seed, columns=rater.columns, in_runs=rater.in_runs)
     ratings = cut_lineage(rater.rate(draws, ["replicate"]).select("replicate", "model_name", "rating"))
     return BS.rank_intervals(BS.bootstrap_fill(ratings, replicates, default=rater.default))

@@ -178,7 +178,7 @@ def test_bootstrap_resample_is_seeded_and_complete(spark):
     assert {(r.replicate, r.draw) for r in a} == {(i, j) for i in range(1, 6) for j in range(len(triples))}
 
 
-def test_draws_sort_and_store_only_what_they_return(spark, monkeypatch):
+def test_draws_store_only_what_they_return(spark, monkeypatch):
     # made-up matches, one without a pair, one without a model
     rows = match_rows([("p", "q", 2), ("q", None, 0), ("r", "p", 1)])
     rows[0] = (None, *rows[0][1:])
@@ -186,7 +186,7 @@ def test_draws_sort_and_store_only_what_they_return(spark, monkeypatch):
     stored, store = [], B.cut_lineage
     monkeypatch.setattr(B, "cut_lineage", lambda x: stored.append(x.columns) or store(x))
     wide = B.bootstrap_resample(df.withColumn("categories", F.array(F.lit("coding"))), replicates=4, seed=3)
-    assert stored == [["ts", "conversation_pair_id", "source", "model_a", "model_b", "score"]]
+    assert stored == [["conversation_pair_id", "source", "model_a", "model_b", "score"]]
     ordered = sorted(rows, key=lambda r: (r[2], r[0] or "", r[1]))
     for r in wide.collect():
         at = int(hashlib.md5(f"3:{r.replicate}:{r.draw}".encode()).hexdigest()[:8], 16) % 3
